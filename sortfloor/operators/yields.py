@@ -220,3 +220,41 @@ def restrict_to_batch(rows: DataFrame, batch: DataFrame) -> DataFrame:
     lots = batch.select("lot").distinct()
     products = batch.select("product_type").distinct()
     return rows.join(lots, "lot", "left_semi").join(products, "product_type", "left_semi")
+
+
+def rollup_offsets(dies: DataFrame, stats: DataFrame) -> DataFrame:
+    """Unrounded lot, wafer and site yields of ``dies`` with each scope's limit
+    and offset; ``stats`` is the limit table in force before this load."""
+    roll = yield_rollup(dies, rounded=False)
+    with_limit = attach_limit(roll, stats)
+    return with_limit.withColumn("offset", F.col("limit") - F.col("yield"))
+
+
+def rebuild_limits(rollup: DataFrame, prior: DataFrame | None, family: str = "A1G") -> DataFrame:
+    """A new limit table from unrounded scope yields.
+
+    Eligible rows only, mean and spread of unit means, 6 or 7 sigma plus 1 %
+    of the mean, raised to the scope floor.  Engineer overrides of the prior
+    table are carried forward on the same key.
+    """
+    stats = baseline_stats(baseline_eligible(rollup))
+    scope = F.col("scope")
+    default = default_upper_bound(F.col("mean"), F.col("std"), scope)
+    out = stats.withColumns({
+        "family": F.lit(family),
+        "default_ub_formula": formula_text(scope),
+        "default_ub": default,
+        "min_ub": F.greatest(default, floor_of(scope)),
+    })
+    keys = ["product_type", "scope", "insertion", "sbin"]
+    if prior is not None:
+        overrides = prior.where(F.col("custom_ub").isNotNull()).groupBy(*keys).agg(
+            F.max("custom_ub").alias("custom_ub"))
+        out = out.join(overrides, keys, "left")
+    else:
+        out = out.withColumn("custom_ub", F.lit(None).cast("double"))
+    return out.select(
+        "family", "product_type", "scope", "insertion", "sbin",
+        round5("mean").alias("mean"), round5("std").alias("std"), "default_ub_formula",
+        round5("default_ub").alias("default_ub"), round5("min_ub").alias("min_ub"),
+        round5("custom_ub").alias("custom_ub"))
