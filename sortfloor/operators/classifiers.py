@@ -193,6 +193,13 @@ def boosted_probability(models: list, df: DataFrame, vec: str = "vec") -> DataFr
         F.lit(1.0 / len(models)))).alias("prob"))
 
 
+ROWS_PER_PARTITION = 20_000
+
+
+def training_partitions(df: DataFrame) -> int:
+    return max(1, math.ceil(df.count() / ROWS_PER_PARTITION))
+
+
 # ----------------------------------------------------------- vote model ---
 
 RETEST_MEMBERS = ("knn", "forest", "mlp")
@@ -221,7 +228,9 @@ class VoteModel:
         width = len(feature_names)
         mean, std = fit_scaler(train, "features", width)
         scaled = train.select("row_id", scale(F.col("features"), mean, std).alias("vec"), "y")
-        scaled = scaled.checkpoint()
+        # Iterative learners run one Spark job per step, so the training set
+        # is held in as few partitions as its size allows.
+        scaled = scaled.coalesce(training_partitions(train)).checkpoint()
         n_classes = len(labels)
         jobs = {}
         with ThreadPoolExecutor(max_workers=threads) as pool:

@@ -39,16 +39,17 @@ def stratified_rank(df: DataFrame, label: str, keys: list[str], seed: int = 42,
 
 
 def stratified_split(df: DataFrame, label: str, keys: list[str], seed: int = 42,
-                     test_share: float = 0.2) -> DataFrame:
+                     test_share: float = 0.2, buckets: int = BUCKETS) -> DataFrame:
     """Add ``split``: within each label, floor(test_share * n + 0.5) rows
     (in seeded order) are 'test', the rest 'train'."""
-    r = stratified_rank(df, label, keys, seed)
+    r = stratified_rank(df, label, keys, seed, buckets)
     n_test = F.floor(F.lit(test_share) * F.col("_n") + F.lit(0.5))
     return r.withColumn("split", F.when(F.col("_rank") <= n_test, "test").otherwise("train")).drop("_rank", "_n")
 
 
-def assign_folds(df: DataFrame, label: str, keys: list[str], folds: int = 5, seed: int = 42) -> DataFrame:
+def assign_folds(df: DataFrame, label: str, keys: list[str], folds: int = 5, seed: int = 42,
+                 buckets: int = BUCKETS) -> DataFrame:
     """Add ``fold``: rows of each label dealt round-robin to folds in seeded
     order, so fold sizes within a label differ by at most one."""
-    r = stratified_rank(df, label, keys, seed)
+    r = stratified_rank(df, label, keys, seed, buckets)
     return r.withColumn("fold", ((F.col("_rank") - 1) % folds).cast("int")).drop("_rank", "_n")

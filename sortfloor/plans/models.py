@@ -66,10 +66,15 @@ def labelled_maps(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.valid_maps(read_table(spark, base_dir, "wafer_maps"))
 
 
+def pattern_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled maps with their split, before any feature is computed."""
+    maps = labelled_maps(spark, base_dir).where(F.col("label").isNotNull())
+    return sampling.stratified_split(maps, "label", ["map_id"], SEED)
+
+
 def pattern_training_set(spark: SparkSession, base_dir: str, feature_set: str = "polar") -> DataFrame:
     """(row_id = map_id, features, y, label, split) of the labelled maps."""
-    maps = labelled_maps(spark, base_dir).where(F.col("label").isNotNull())
-    maps = sampling.stratified_split(maps, "label", ["map_id"], SEED)
+    maps = pattern_keys(spark, base_dir)
     labels = PATTERN_LABELS if feature_set == "polar" else GRID_PATTERN_LABELS
     if feature_set == "polar":
         feats = polar_feature_vectors(maps.select("map_id", "label", "n_rows", "n_cols", "cells"))
@@ -86,10 +91,10 @@ def pattern_training_set(spark: SparkSession, base_dir: str, feature_set: str =
         .where(F.col("y") >= 0)
 
 
-def fingerprint(rows: DataFrame) -> str:
+def fingerprint(keys: DataFrame, key: str, label: str) -> str:
     """A short digest of a training set's keys, labels and splits."""
-    r = rows.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.xxhash64("row_id", "y", "split") % F.lit(1_000_000_007)).alias("h")).first()
+    r = keys.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.xxhash64(key, label, "split") % F.lit(1_000_000_007)).alias("h")).first()
     return f"n{r['n']}h{r['h']}"
 
 
@@ -117,7 +122,8 @@ def cross_validate_rows(kind: str, train: DataFrame, labels: list, names: list[s
         return sorted(pool.map(one, range(folds)), key=lambda r: r["fold"])
 
 
-def _train(kind: str, rows: DataFrame, labels: list, names: list[str], params: dict) -> tuple[VoteModel, dict]:
+def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
+           params: dict) -> tuple[VoteModel, dict, DataFrame]:
     rows = rows.checkpoint()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
@@ -127,18 +133,23 @@ def _train(kind: str, rows: DataFrame, labels: list, names: list[str], params: d
         cv = cv_job.result()
     accs = [f["accuracy"] for f in cv]
     test_count = test.count()
+    names_arr = F.array(*[F.lit(str(v)) for v in labels])
+    held = model.predict(test.select("row_id", "features")).join(test.select("row_id", "y"), "row_id").select(
+        "row_id", F.element_at(names_arr, F.col("y") + 1).alias("actual"),
+        F.element_at(names_arr, F.col("predicted") + 1).alias("predicted"), "prob").checkpoint()
+    test_acc = held.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double"))).first()[0]
     metrics = {
         "cv_accuracy_mean": statistics.fmean(accs),
         "cv_accuracy_std": statistics.pstdev(accs),
         "train_accuracy": accuracy_of(model, train),
-        "test_accuracy": accuracy_of(model, test) if test_count else 0.0,
+        "test_accuracy": float(test_acc) if test_acc is not None else 0.0,
         "test_rows": float(test_count),
         "folds": cv,
     }
     if kind == "retest":
         shares = test.groupBy("y").count().collect()
         metrics["majority_share"] = max(r["count"] for r in shares) / test_count if test_count else 0.0
-    return model, metrics
+    return model, metrics, held
 
 
 def trained(spark: SparkSession, base_dir: str, kind: str) -> tuple[VoteModel, dict, DataFrame]:
@@ -150,23 +161,33 @@ def trained(spark: SparkSession, base_dir: str, kind: str) -> tuple[VoteModel, d
         rows, labels, names, params = retest_training_set(spark, base_dir), RETEST_LABELS, \
             RETEST_FEATURE_NAMES, RETEST_PARAMS
         stem, model_type = "retest_samples", "retest_vote"
+        tag = fingerprint(rows, "row_id", "y")
     else:
         polar = kind == "pattern"
         rows = pattern_training_set(spark, base_dir, "polar" if polar else "grid")
         labels = PATTERN_LABELS if polar else GRID_PATTERN_LABELS
         names, params = FEATURE_NAMES, PATTERN_PARAMS
         stem, model_type = ("PR_polar", "pattern_vote") if polar else ("PR_grid", "grid_pattern_vote")
-    tag = fingerprint(rows)
+        tag = fingerprint(pattern_keys(spark, base_dir), "map_id", "label")
     found = registry.newest(store, model_type, tag)
     if found is not None:
         return registry.load_model(found["path"]), registry.load_metrics(store, found["path"]), rows
-    model, metrics = _train(kind if kind == "retest" else "pattern", rows, labels, names, params)
+    model, metrics, held = _train(kind if kind == "retest" else "pattern", rows, labels, names, params)
     product, version = (("retest", "samples") if kind == "retest" else (None, None))
     registry.register(store, model, f"{stem}_{tag}", model_type, metrics["test_accuracy"], product, version,
-                      metrics)
+                      metrics, {"test_predictions": held})
     return model, metrics, rows
 
 
+def held_out(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    """Stored predictions of the held-out rows: (row_id, actual, predicted, prob)."""
+    trained(spark, base_dir, kind)
+    store = store_for(spark, base_dir)
+    model_type = {"retest": "retest_vote", "pattern": "pattern_vote", "grid_pattern": "grid_pattern_vote"}[kind]
+    found = registry.newest(store, model_type)
+    return registry.load_extra(store, found["path"], "test_predictions")
+
+
 def newest_model(spark: SparkSession, base_dir: str, kind: str) -> VoteModel:
     """The newest registered model of a kind, trained first if there is none."""
     return trained(spark, base_dir, kind)[0]
@@ -293,13 +314,7 @@ def predict_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def test_predictions(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     """(row_id, actual, predicted) label names of the held-out rows."""
-    model, _, rows = trained(spark, base_dir, kind)
-    test = rows.where(F.col("split") == "test")
-    pred = model.predict(test.select("row_id", "features"))
-    names = F.array(*[F.lit(str(v)) for v in model.labels])
-    return pred.join(test.select("row_id", "y"), "row_id").select(
-        "row_id", F.element_at(names, F.col("y") + 1).alias("actual"),
-        F.element_at(names, F.col("predicted") + 1).alias("predicted"))
+    return held_out(spark, base_dir, kind).select("row_id", "actual", "predicted")
 
 
 def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:

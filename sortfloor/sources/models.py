@@ -38,12 +38,16 @@ def registry(store: Store) -> DataFrame:
 
 
 def register(store: Store, model: VoteModel, stem: str, model_type: str, accuracy: float,
-             product: str | None, version: str | None, metrics: dict | None = None) -> DataFrame:
-    """Save ``model`` under a new folder and append its three registry rows;
+             product: str | None, version: str | None, metrics: dict | None = None,
+             extras: dict | None = None) -> DataFrame:
+    """Save ``model`` (and any ``extras`` tables, such as its held-out
+    predictions) under a new folder and append its three registry rows;
     returns the rows added."""
     spark = store.spark
     folder = f"{store.path('models')}/{stem}-{uuid.uuid4().hex}"
     model.save(f"{folder}/model")
+    for name, df in (extras or {}).items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
     write_text(spark, f"{folder}/scaler/scaler.json", json.dumps({"mean": model.mean, "std": model.std}))
     write_text(spark, f"{folder}/header/header.csv", ";".join(model.feature_names))
     write_text(spark, f"{folder}/metrics.json", json.dumps(metrics or {}))
@@ -81,6 +85,10 @@ def load_header(store: Store, path: str) -> list[str]:
     return read_text(store.spark, f"{path}/header.csv").split(";")
 
 
+def load_extra(store: Store, model_path: str, name: str) -> DataFrame:
+    return store.spark.read.parquet(model_path.rsplit("/", 1)[0] + f"/{name}")
+
+
 def load_metrics(store: Store, model_path: str) -> dict:
     text = read_text(store.spark, model_path.rsplit("/", 1)[0] + "/metrics.json")
     return json.loads(text) if text else {}
