@@ -123,20 +123,23 @@ def cross_validate_rows(kind: str, train: DataFrame, labels: list, names: list[s
 
 
 def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
-           params: dict) -> tuple[VoteModel, dict, DataFrame]:
+           params: dict, with_cv: bool = True) -> tuple[VoteModel, dict, DataFrame]:
     rows = rows.checkpoint()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     with ThreadPoolExecutor(max_workers=2) as pool:
-        cv_job = pool.submit(cross_validate_rows, kind, train, labels, names, params)
+        cv_job = pool.submit(cross_validate_rows, kind, train, labels, names, params) if with_cv else None
         model = VoteModel.fit(kind, train, labels, names, params)
-        cv = cv_job.result()
-    accs = [f["accuracy"] for f in cv]
+        cv = cv_job.result() if cv_job else []
+    accs = [f["accuracy"] for f in cv] or [float("nan")]
     test_count = test.count()
     names_arr = F.array(*[F.lit(str(v)) for v in labels])
     held = model.predict(test.select("row_id", "features")).join(test.select("row_id", "y"), "row_id").select(
         "row_id", F.element_at(names_arr, F.col("y") + 1).alias("actual"),
-        F.element_at(names_arr, F.col("predicted") + 1).alias("predicted"), "prob").checkpoint()
+        F.element_at(names_arr, F.col("predicted") + 1).alias("predicted"), "prob")
+    for member in (("forest", "mlp") if kind == "retest" else ("boosted",)):
+        held = held.join(_member_scores(model, test, member).withColumnRenamed("prob", f"{member}_prob"), "row_id")
+    held = held.checkpoint()
     test_acc = held.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double"))).first()[0]
     metrics = {
         "cv_accuracy_mean": statistics.fmean(accs),
@@ -172,7 +175,10 @@ def trained(spark: SparkSession, base_dir: str, kind: str) -> tuple[VoteModel, d
     found = registry.newest(store, model_type, tag)
     if found is not None:
         return registry.load_model(found["path"]), registry.load_metrics(store, found["path"]), rows
-    model, metrics, held = _train(kind if kind == "retest" else "pattern", rows, labels, names, params)
+    # The grid model only labels die-data maps; it is evaluated on its
+    # held-out maps but not cross-validated.
+    model, metrics, held = _train(kind if kind == "retest" else "pattern", rows, labels, names, params,
+                                  with_cv=kind != "grid_pattern")
     product, version = (("retest", "samples") if kind == "retest" else (None, None))
     registry.register(store, model, f"{stem}_{tag}", model_type, metrics["test_accuracy"], product, version,
                       metrics, {"test_predictions": held})
@@ -228,24 +234,21 @@ def _member_scores(model: VoteModel, rows: DataFrame, member: str) -> DataFrame:
     return ml_probability(model.members[member], x)
 
 
-def _binary_output(prob: DataFrame, rows: DataFrame) -> DataFrame:
-    p = F.col("prob")[1]
-    return prob.join(rows.select("row_id", "label"), "row_id").select(
-        "row_id", F.col("label").cast("int"), p.alias("p_pass"), F.when(p > 0.5, 1).otherwise(0).alias("predicted"))
+def _member_output(spark: SparkSession, base_dir: str, member: str) -> DataFrame:
+    held = held_out(spark, base_dir, "retest")
+    p = F.col(f"{member}_prob")[1]
+    return held.select(F.col("row_id"), F.col("actual").cast("int").alias("label"), p.alias("p_pass"),
+                       F.when(p > 0.5, 1).otherwise(0).alias("predicted"))
 
 
 def random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out retest rows scored by the 100-tree forest of the retest model."""
-    model, _, rows = trained(spark, base_dir, "retest")
-    test = rows.where(F.col("split") == "test")
-    return _binary_output(_member_scores(model, test, "forest"), test)
+    return _member_output(spark, base_dir, "forest")
 
 
 def mlp_classify(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out retest rows scored by the 64-32 perceptron of the retest model."""
-    model, _, rows = trained(spark, base_dir, "retest")
-    test = rows.where(F.col("split") == "test")
-    return _binary_output(_member_scores(model, test, "mlp"), test)
+    return _member_output(spark, base_dir, "mlp")
 
 
 def _labelled(prob_col, labels):
@@ -254,12 +257,10 @@ def _labelled(prob_col, labels):
 
 def boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out maps scored by the nine-class boosted trees of the pattern model."""
-    model, _, rows = trained(spark, base_dir, "pattern")
-    test = rows.where(F.col("split") == "test")
-    prob = _member_scores(model, test, "boosted")
-    return prob.join(test.select("row_id", "label"), "row_id").select(
-        F.col("row_id").alias("map_id"), "label", _labelled(F.col("prob"), model.labels).alias("predicted"),
-        F.array_max("prob").alias("p_max"))
+    held = held_out(spark, base_dir, "pattern")
+    return held.select(F.col("row_id").alias("map_id"), F.col("actual").alias("label"),
+                       _labelled(F.col("boosted_prob"), PATTERN_LABELS).alias("predicted"),
+                       F.array_max("boosted_prob").alias("p_max"))
 
 
 # ----------------------------------------------------- train and predict ---
@@ -450,8 +451,13 @@ def wafer_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Defect pattern of every die-data failure map, from its grid features,
     by the grid pattern model; maps under 5 rows or columns get null."""
     from sortfloor.sources.tables import read_die_export
+    return wafer_signatures_of(spark, base_dir, read_die_export(spark, base_dir))
+
+
+def wafer_signatures_of(spark: SparkSession, base_dir: str, dies: DataFrame) -> DataFrame:
+    """(lot, wafer, sbin, signature) of the failure maps of ``dies``."""
     model = newest_model(spark, base_dir, "grid_pattern")
-    masks = M.failure_mask(read_die_export(spark, base_dir))
+    masks = M.failure_mask(dies)
     feats = grid_feature_vectors(masks).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
     pred = model.predict(feats.where(F.col("features").isNotNull()).select("row_id", "features"))
     sig = pred.select("row_id", _labelled(F.col("prob"), model.labels).alias("signature"))
