@@ -149,49 +149,67 @@ def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
         "test_rows": float(test_count),
         "folds": cv,
     }
+    if kind == "pattern":
+        metrics["feature_importance"] = model.feature_importance()
     if kind == "retest":
         shares = test.groupBy("y").count().collect()
         metrics["majority_share"] = max(r["count"] for r in shares) / test_count if test_count else 0.0
     return model, metrics, held
 
 
-def trained(spark: SparkSession, base_dir: str, kind: str) -> tuple[VoteModel, dict, DataFrame]:
-    """The registered model of ``kind`` ('retest', 'pattern' or 'grid_pattern')
-    for this folder's training set, training and registering it first when
-    none matches.  Returns (model, metrics, training rows)."""
-    store = store_for(spark, base_dir)
+MODEL_TYPES = {"retest": "retest_vote", "pattern": "pattern_vote", "grid_pattern": "grid_pattern_vote"}
+
+
+def _setup(spark: SparkSession, base_dir: str, kind: str):
     if kind == "retest":
-        rows, labels, names, params = retest_training_set(spark, base_dir), RETEST_LABELS, \
-            RETEST_FEATURE_NAMES, RETEST_PARAMS
-        stem, model_type = "retest_samples", "retest_vote"
-        tag = fingerprint(rows, "row_id", "y")
-    else:
-        polar = kind == "pattern"
-        rows = pattern_training_set(spark, base_dir, "polar" if polar else "grid")
-        labels = PATTERN_LABELS if polar else GRID_PATTERN_LABELS
-        names, params = FEATURE_NAMES, PATTERN_PARAMS
-        stem, model_type = ("PR_polar", "pattern_vote") if polar else ("PR_grid", "grid_pattern_vote")
-        tag = fingerprint(pattern_keys(spark, base_dir), "map_id", "label")
-    found = registry.newest(store, model_type, tag)
+        rows = retest_training_set(spark, base_dir)
+        return rows, RETEST_LABELS, RETEST_FEATURE_NAMES, RETEST_PARAMS, "retest_samples", \
+            lambda: fingerprint(rows, "row_id", "y")
+    polar = kind == "pattern"
+    rows = pattern_training_set(spark, base_dir, "polar" if polar else "grid")
+    labels = PATTERN_LABELS if polar else GRID_PATTERN_LABELS
+    return rows, labels, FEATURE_NAMES, PATTERN_PARAMS, ("PR_polar" if polar else "PR_grid"), \
+        lambda: fingerprint(pattern_keys(spark, base_dir), "map_id", "label")
+
+
+def registered(spark: SparkSession, base_dir: str, kind: str) -> dict:
+    """Registry row of the model of ``kind`` ('retest', 'pattern' or
+    'grid_pattern') trained on this folder's training set, training and
+    registering it first when none matches."""
+    store = store_for(spark, base_dir)
+    rows, labels, names, params, stem, digest = _setup(spark, base_dir, kind)
+    tag = digest()
+    found = registry.newest(store, MODEL_TYPES[kind], tag)
     if found is not None:
-        return registry.load_model(found["path"]), registry.load_metrics(store, found["path"]), rows
+        return found
     # The grid model only labels die-data maps; it is evaluated on its
     # held-out maps but not cross-validated.
     model, metrics, held = _train(kind if kind == "retest" else "pattern", rows, labels, names, params,
                                   with_cv=kind != "grid_pattern")
     product, version = (("retest", "samples") if kind == "retest" else (None, None))
-    registry.register(store, model, f"{stem}_{tag}", model_type, metrics["test_accuracy"], product, version,
-                      metrics, {"test_predictions": held})
-    return model, metrics, rows
+    registry.register(store, model, f"{stem}_{tag}", MODEL_TYPES[kind], metrics["test_accuracy"], product,
+                      version, metrics, {"test_predictions": held})
+    return registry.newest(store, MODEL_TYPES[kind], tag)
 
 
-def held_out(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
-    """Stored predictions of the held-out rows: (row_id, actual, predicted, prob)."""
-    trained(spark, base_dir, kind)
+def trained(spark: SparkSession, base_dir: str, kind: str) -> tuple[VoteModel, dict, DataFrame]:
+    """(model, metrics, training rows) of the registered model of ``kind``."""
+    found = registered(spark, base_dir, kind)
     store = store_for(spark, base_dir)
-    model_type = {"retest": "retest_vote", "pattern": "pattern_vote", "grid_pattern": "grid_pattern_vote"}[kind]
-    found = registry.newest(store, model_type)
-    return registry.load_extra(store, found["path"], "test_predictions")
+    rows = _setup(spark, base_dir, kind)[0]
+    return registry.load_model(found["path"]), registry.load_metrics(store, found["path"]), rows
+
+
+def metrics_of(spark: SparkSession, base_dir: str, kind: str) -> dict:
+    found = registered(spark, base_dir, kind)
+    return registry.load_metrics(store_for(spark, base_dir), found["path"])
+
+
+def held_out(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    """Stored predictions of the held-out rows: (row_id, actual, predicted,
+    prob and member probabilities)."""
+    found = registered(spark, base_dir, kind)
+    return registry.load_extra(store_for(spark, base_dir), found["path"], "test_predictions")
 
 
 def newest_model(spark: SparkSession, base_dir: str, kind: str) -> VoteModel:
@@ -271,21 +289,21 @@ def _metric_rows(spark: SparkSession, metrics: dict, names: list[str]) -> DataFr
 
 def train_retest_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train, cross-validate and register the retest vote model; its metrics."""
-    _, metrics, _ = trained(spark, base_dir, "retest")
+    metrics = metrics_of(spark, base_dir, "retest")
     return _metric_rows(spark, metrics, ["cv_accuracy_mean", "cv_accuracy_std", "train_accuracy",
                                          "test_accuracy", "majority_share"])
 
 
 def train_pattern_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train, cross-validate and register the pattern vote model; its metrics."""
-    _, metrics, _ = trained(spark, base_dir, "pattern")
+    metrics = metrics_of(spark, base_dir, "pattern")
     return _metric_rows(spark, metrics, ["cv_accuracy_mean", "cv_accuracy_std", "train_accuracy",
                                          "test_accuracy"])
 
 
 def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-fold stratified accuracy of the retest vote model on its training rows."""
-    _, metrics, _ = trained(spark, base_dir, "retest")
+    metrics = metrics_of(spark, base_dir, "retest")
     return spark.createDataFrame([(f["fold"], f["rows"], float(f["accuracy"])) for f in metrics["folds"]],
                                  "fold int, rows bigint, accuracy double")
 
@@ -390,8 +408,7 @@ def per_class_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_features(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The k most important polar features of the boosted trees."""
-    model = newest_model(spark, base_dir, "pattern")
-    imp = model.feature_importance()
+    imp = metrics_of(spark, base_dir, "pattern")["feature_importance"]
     order = sorted(range(len(imp)), key=lambda i: (-imp[i], i))[:k]
     return spark.createDataFrame([(r + 1, FEATURE_NAMES[i], float(imp[i])) for r, i in enumerate(order)],
                                  "rank int, feature string, importance double")
@@ -405,7 +422,7 @@ def evaluate_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = []
     out = f"{store.path('evaluation')}"
     for name in ("pattern", "retest"):
-        _, metrics, _ = trained(spark, base_dir, name)
+        metrics = metrics_of(spark, base_dir, name)
         for metric in ("cv_accuracy_mean", "cv_accuracy_std", "train_accuracy", "test_accuracy", "test_rows"):
             rows.append((name, metric, float(metrics[metric])))
         pred = test_predictions(spark, base_dir, name)
