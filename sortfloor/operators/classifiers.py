@@ -287,7 +287,7 @@ class VoteModel:
     # ---- persistence
 
     def save(self, path: str) -> None:
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         for name, m in self.members.items():
             if isinstance(m, DataFrame):
                 m.write.mode("overwrite").parquet(f"{path}/{name}")
@@ -300,7 +300,7 @@ class VoteModel:
 
     @classmethod
     def load(cls, path: str) -> "VoteModel":
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
         members = {}
         for name in meta["members"]:

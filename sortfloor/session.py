@@ -54,15 +54,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def storage_root(spark: SparkSession) -> str:
     """Root folder of the stored tables (lot_info, lot_data, lot_stats, ...).
 
-    ``sortfloor.storage.dir`` wins; otherwise the tables live beside the
-    checkpoints in the cluster's shared checkpoint folder.
+    ``sortfloor.storage.dir`` wins; otherwise the tables live in the
+    cluster's shared checkpoint folder.
     """
     root = spark.conf.get(STORAGE_CONF, None)
     if root:
         return root.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
-    # The checkpoint dir Spark reports is a per-application subfolder.
-    return f"{base}/sortfloor-tables"
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or \
+        spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        # The configured folder itself, not the per-application subfolder
+        # Spark checkpoints into, so that stored tables and registered
+        # models outlive the session.
+        return f"{configured.rstrip('/')}/sortfloor-tables"
+    return f"{checkpoint_dir(spark).rstrip('/')}/sortfloor-tables"
 
 
 def table_path(base_dir: str, name: str) -> str:

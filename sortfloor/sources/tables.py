@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sortfloor.schemas import DIE_EXPORT_SCHEMA
 from sortfloor.session import table_path
@@ -29,10 +30,79 @@ def read_die_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(DIE_EXPORT_SCHEMA).parquet(table_path(base_dir, "die_export"))
 
 
+# Columns an export lists after the other metadata.
+TRAILING_COLUMNS = ["lbin_p", "lbin_p_name", "hbin", "sbin", "site_no"]
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Lower-case the column names, cut each at its first ``;`` (``vmin;V``
+    becomes ``vmin``) and move the bin and site columns last.  Names that
+    collide after cutting are refused rather than silently merged."""
+    names = [c.split(";", 1)[0].strip().lower() for c in df.columns]
+    dupes = sorted({n for n in names if names.count(n) > 1})
+    if dupes:
+        raise ValueError(f"columns collide after normalising headers: {dupes}")
+    renamed = df.toDF(*names)
+    head = [c for c in names if c not in TRAILING_COLUMNS]
+    tail = [c for c in TRAILING_COLUMNS if c in names]
+    return renamed.select(*[F.col(f"`{c}`") for c in head + tail])
+
+
+def conform(df: DataFrame, schema=DIE_EXPORT_SCHEMA) -> DataFrame:
+    """Cast to the declared export schema; absent columns are null and
+    text that does not fit a numeric column becomes null."""
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def read_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Comma-separated tester exports with a header, read with the declared
-    schema; header names are matched case-insensitively."""
-    return spark.read.schema(DIE_EXPORT_SCHEMA).option("header", True).option("enforceSchema", False).csv(paths)
+    """Comma-separated tester exports with a header, every column read as
+    text, headers normalised, then cast to the declared schema.  Files with
+    different headers are read separately and stacked by name."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    parts = [conform(normalize_headers(spark.read.option("header", True).option("inferSchema", False).csv(p)))
+             for p in paths]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema, sep: str = ",", encoding: str = "UTF-8",
+                   header: bool = True) -> DataFrame:
+    """A CSV extract read with a declared schema, separator and encoding
+    (feature headers are ``;``-separated ISO-8859-1 text)."""
+    return spark.read.schema(schema).option("header", header).option("sep", sep) \
+        .option("encoding", encoding).csv(path)
+
+
+def read_query(spark: SparkSession, base_dir: str, sql: str, args: dict | None = None,
+               tables: list[str] | None = None) -> DataFrame:
+    """Run SQL with named parameters (``:name``) over the folder's tables,
+    registered as temporary views under their names."""
+    import os
+    names = tables or sorted(f[: -len(".parquet")] for f in os.listdir(base_dir) if f.endswith(".parquet"))
+    for n in names:
+        read_table(spark, base_dir, n).createOrReplaceTempView(n)
+    return spark.sql(sql, args=args or {})
+
+
+def write_extract(df: DataFrame, path: str) -> None:
+    """Write a CSV extract with a header (one folder of part files)."""
+    df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict, batch_size: int = 10_000,
+                partitions: int | None = None) -> None:
+    """Append rows to a database table over JDBC in batches of
+    ``batch_size``, from at most ``partitions`` concurrent connections."""
+    out = df if partitions is None else df.coalesce(partitions)
+    out.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=properties)
 
 
 def _jvm_fs(spark: SparkSession, path: str):
