@@ -40,6 +40,9 @@ RETEST_LABELS = [0, 1]
 RETEST_FEATURE_NAMES = [f"param_{i + 1}" for i in range(RETEST_FEATURES)]
 SEED = 42
 FOLDS = 5
+# Part of every training fingerprint: raise it when feature or model code
+# changes so that models trained by older code are not reused.
+MODEL_VERSION = 1
 
 
 # ------------------------------------------------------------ row sets ---
@@ -95,7 +98,7 @@ def fingerprint(keys: DataFrame, key: str, label: str) -> str:
     """A short digest of a training set's keys, labels and splits."""
     r = keys.agg(F.count(F.lit(1)).alias("n"),
                  F.sum(F.xxhash64(key, label, "split") % F.lit(1_000_000_007)).alias("h")).first()
-    return f"n{r['n']}h{r['h']}"
+    return f"v{MODEL_VERSION}n{r['n']}h{r['h']}"
 
 
 # ------------------------------------------------------------ training ---
