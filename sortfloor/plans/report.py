@@ -30,13 +30,22 @@ REPORT_COLUMNS = ["task_id", "product_type", "lot", "wafer", "sbin", "insertion"
                   "root_cause", "retest", "wafer_signature"]
 
 
-def report_rows(new_dies: DataFrame, prior_stats: DataFrame, signatures: DataFrame | None, task_id: int) -> DataFrame:
-    """Report rows of one load; ``new_dies`` are raw export rows."""
+def report_rows(new_dies: DataFrame, prior_stats: DataFrame, signatures: DataFrame | None, task_id: int,
+                recoverable: DataFrame | None = None) -> DataFrame:
+    """Report rows of one load; ``new_dies`` are raw export rows.
+
+    ``recoverable`` (lot, wafer, insertion, sbin, recoverable) replaces the
+    observed retest recoveries with predicted ones when a retest model for
+    the dies' measurements is available."""
     wafer_rows = yields.wafer_yield(new_dies)
     cands = yields.review_candidates(yields.limit_offset(wafer_rows, prior_stats))
     sites = D.failing_site_list(yields.site_yield(new_dies), prior_stats)
     causes = D.root_cause(cands, prior_stats, sites).select(*D.WAFER_BIN, "root_cause")
-    rec = D.observed_recovery(new_dies).select(*D.WAFER_BIN, F.col("recovered").alias("_rec"))
+    if recoverable is None:
+        rec = D.observed_recovery(new_dies).select(*D.WAFER_BIN, F.col("recovered").alias("_rec"))
+    else:
+        keys = cands.select("product_type", "lot", "wafer", "insertion", "sbin").distinct()
+        rec = keys.join(recoverable.withColumnRenamed("recoverable", "_rec"), ["lot", "wafer", "insertion", "sbin"])
     proj = D.projected_good_dies(new_dies).select("product_type", "lot", "wafer", "insertion",
                                                   F.col("projected_good").alias("_proj"))
     j = cands.join(causes, D.WAFER_BIN, "left").join(rec, D.WAFER_BIN, "left") \
