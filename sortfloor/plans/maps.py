@@ -44,10 +44,12 @@ def grid_density(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.grid_density(M.failure_mask(read_die_export(spark, base_dir)))
 
 
-def grid_feature_vectors(masks: DataFrame) -> DataFrame:
+def grid_feature_vectors(masks: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Failure maps with their 59 grid features as one array (null for maps
-    under 5 rows or columns)."""
-    return M.spread(masks, *M.MAP_KEY).select(*M.MAP_KEY, "n_rows", "n_cols", I.grid_features_udf(*I.map_args()).alias("features"))
+    under 5 rows or columns); ``keys`` name a map (lot, wafer, sbin by default)."""
+    keys = keys or M.MAP_KEY
+    return M.spread(masks, *keys).select(*keys, "n_rows", "n_cols",
+                                         I.grid_features_udf(*I.map_args()).alias("features"))
 
 
 def grid_radon(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,10 +113,12 @@ def polar_radon(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.select("map_id", F.slice("_r", 1, 20).alias("radon_mean"), F.slice("_r", 21, 20).alias("radon_std"))
 
 
-def polar_feature_vectors(maps: DataFrame) -> DataFrame:
+def polar_feature_vectors(maps: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Maps with their 59 polar features as one array, computed in a single
-    Arrow-batched pass over the map rows (no shuffle)."""
-    return maps.select("map_id", "label", I.polar_features_udf(*I.map_args()).alias("features"))
+    Arrow-batched pass over the map rows (no shuffle); ``keys`` are carried
+    along (map_id and label by default)."""
+    keys = keys or ["map_id", "label"]
+    return maps.select(*keys, I.polar_features_udf(*I.map_args()).alias("features"))
 
 
 def polar_features(spark: SparkSession, base_dir: str) -> DataFrame:

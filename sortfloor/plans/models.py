@@ -79,17 +79,13 @@ def pattern_training_set(spark: SparkSession, base_dir: str, feature_set: str =
     """(row_id = map_id, features, y, label, split) of the labelled maps."""
     maps = pattern_keys(spark, base_dir)
     labels = PATTERN_LABELS if feature_set == "polar" else GRID_PATTERN_LABELS
+    keys = ["map_id", "label", "split"]
     if feature_set == "polar":
-        feats = polar_feature_vectors(maps.select("map_id", "label", "n_rows", "n_cols", "cells"))
+        feats = polar_feature_vectors(maps, keys)
     else:
-        masks = maps.select(F.col("map_id"), "label", "n_rows", "n_cols", "cells").withColumn(
-            "lot", F.lit(None).cast("string")).withColumn("wafer", F.col("map_id").cast("string")).withColumn(
-            "sbin", F.lit(1))
-        feats = grid_feature_vectors(masks.select("lot", "wafer", "sbin", "n_rows", "n_cols", "cells")) \
-            .select(F.col("wafer").cast("long").alias("map_id"), "features")
-        feats = feats.join(maps.select("map_id", "label"), "map_id")
+        feats = grid_feature_vectors(maps, keys)
     y = (F.array_position(F.array(*[F.lit(v) for v in labels]), F.col("label")) - 1).cast("int")
-    out = feats.join(maps.select("map_id", "split"), "map_id").where(F.col("features").isNotNull())
+    out = feats.where(F.col("features").isNotNull())
     return out.select(F.col("map_id").alias("row_id"), "features", y.alias("y"), "label", "split") \
         .where(F.col("y") >= 0)
 
