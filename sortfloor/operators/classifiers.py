@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest reference set (rows x features x 8 bytes) shipped whole to every
+# Largest block of labelled rows (rows x features x 8 bytes) shipped to every
 # executor for nearest-neighbour search; larger sets are searched in blocks.
 KNN_BROADCAST_BYTES = 256 * 1024 * 1024
 
@@ -96,20 +96,20 @@ def _vote_weights(nd: Column, ny: Column, n_classes: int) -> Column:
     return F.array(*[class_weight(c) / total for c in range(n_classes)])
 
 
-def knn_predict(query: DataFrame, reference: DataFrame, n_classes: int, k: int = 5,
+def knn_predict(query: DataFrame, labelled: DataFrame, n_classes: int, k: int = 5,
                 exclude_self: bool = False, max_bytes: int = KNN_BROADCAST_BYTES) -> DataFrame:
     """Exact k-nearest-neighbour class probabilities.
 
-    ``query`` has (row_id, vec); ``reference`` has (row_id, vec, y) with y a
+    ``query`` has (row_id, vec); ``labelled`` has (row_id, vec, y) with y a
     class index.  Distances are Euclidean; ties at the k-th place go to the
-    smaller row_id.  The reference set is shipped to executors in blocks of
+    smaller row_id.  The labelled rows are shipped to executors in blocks of
     at most ``max_bytes``; each block yields k candidates per query row, and
     the candidates of all blocks are merged per query row (at most k per
-    block), so the result is exact for any reference size.
+    block), so the result is exact for any number of labelled rows.
     """
     spark = query.sparkSession
     sc = spark.sparkContext
-    ref = reference.select("row_id", "vec", "y")
+    ref = labelled.select("row_id", "vec", "y")
     n = ref.count()
     width = len(ref.first()["vec"]) if n else 1
     blocks = max(1, math.ceil(n * width * 8 / max_bytes))

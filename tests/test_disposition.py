@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_same
 from sortfloor.plans import disposition as P
-from sortfloor.plans.reference_sql import statement
+from sortfloor.plans.statements import statement
 
 JOBS = ["failing_site_list", "root_cause", "observed_recovery", "projected_good_dies", "failing_dies",
         "batch_zscore", "resolve_model", "align_features", "latest_models", "model_history", "model_key_parts"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same
 from sortfloor.operators import ingest
 from sortfloor.plans import load as L
-from sortfloor.plans.reference_sql import statement
+from sortfloor.plans.statements import statement
 
 JOBS = ["clean_dies", "drop_empty_columns", "new_records", "next_task_id", "lot_summary", "latest_task",
         "table_profile", "die_quarantine", "lot_info_table", "lot_data_table", "lot_stats_table"]

@@ -8,7 +8,7 @@ import pytest
 from oracle import assert_same
 from sortfloor.operators import image as I
 from sortfloor.plans import maps as P
-from sortfloor.plans.reference_sql import statement
+from sortfloor.plans.statements import statement
 
 JOBS = ["wafer_extent", "wafer_map", "failure_mask", "grid_density", "disc_fail_share", "radial_density",
         "sector_density"]

@@ -116,6 +116,6 @@ def test_vote_model_survives_save_and_load(spark, tmp_path):
 def test_scaling_and_neighbours_match_sql(spark, sf001):
     from oracle import assert_same
     from sortfloor.plans import models as P
-    from sortfloor.plans.reference_sql import statement
+    from sortfloor.plans.statements import statement
     assert_same(P.standard_scale(spark, sf001), sf001, statement("standard_scale"))
     assert_same(P.knn_classify(spark, sf001), sf001, statement("knn_classify"))

@@ -2,7 +2,7 @@ import pytest
 
 from oracle import assert_same
 from sortfloor.plans import yields as Y
-from sortfloor.plans.reference_sql import statement
+from sortfloor.plans.statements import statement
 
 JOBS = ["lot_yield", "wafer_yield", "site_yield", "yield_rollup", "baseline_eligible", "baseline_stats",
         "upper_limits", "limit_offset", "review_candidates", "out_of_limit_bins", "attach_product",
