@@ -130,7 +130,7 @@ def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
         cv_job = pool.submit(cross_validate_rows, kind, train, labels, names, params) if with_cv else None
         model = VoteModel.fit(kind, train, labels, names, params)
         cv = cv_job.result() if cv_job else []
-    accs = [f["accuracy"] for f in cv] or [float("nan")]
+    accs = [f["accuracy"] for f in cv]
     test_count = test.count()
     names_arr = F.array(*[F.lit(str(v)) for v in labels])
     held = model.predict(test.select("row_id", "features")).join(test.select("row_id", "y"), "row_id").select(
@@ -141,8 +141,8 @@ def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
     held = held.checkpoint()
     test_acc = held.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double"))).first()[0]
     metrics = {
-        "cv_accuracy_mean": statistics.fmean(accs),
-        "cv_accuracy_std": statistics.pstdev(accs),
+        "cv_accuracy_mean": statistics.fmean(accs) if accs else None,
+        "cv_accuracy_std": statistics.pstdev(accs) if accs else None,
         "train_accuracy": accuracy_of(model, train),
         "test_accuracy": float(test_acc) if test_acc is not None else 0.0,
         "test_rows": float(test_count),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import uuid
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,11 @@ REGISTRY_SCHEMA = T.StructType([
 ])
 
 
+# Appends to one Parquet folder from concurrent jobs would share its
+# temporary folder, so registrations of one process are serialised.
+_REGISTRY_LOCK = threading.Lock()
+
+
 def registry(store: Store) -> DataFrame:
     spark = store.spark
     if not store.exists("model_registry"):
@@ -59,7 +65,8 @@ def register(store: Store, model: VoteModel, stem: str, model_type: str, accurac
          list(model.feature_names)),
     ]
     added = spark.createDataFrame(rows, REGISTRY_SCHEMA)
-    added.coalesce(1).write.mode("append").parquet(store.path("model_registry"))
+    with _REGISTRY_LOCK:
+        added.coalesce(1).write.mode("append").parquet(store.path("model_registry"))
     return added
 
 
