@@ -118,3 +118,24 @@ def test_sectors_follow_atan2_on_odd_and_even_sides():
             # the exact rule decides those, so compare elsewhere.
             off = ~np.isclose(np.abs(dx), np.abs(dy)) & (dx != 0) & (dy != 0)
             assert np.array_equal(secs[k][off], expect[off])
+
+
+def test_feature_tables_have_named_columns(spark, sf0001):
+    from sortfloor.schemas import FEATURE_NAMES
+    polar = P.polar_features(spark, sf0001)
+    assert polar.columns == ["map_id", "label", *FEATURE_NAMES] and len(FEATURE_NAMES) == 59
+    grid = P.grid_features(spark, sf0001)
+    assert grid.columns == ["lot", "wafer", "sbin", *FEATURE_NAMES]
+    assert polar.count() == P.labelled_maps(spark, sf0001).count()
+
+
+def test_small_maps_get_null_grid_features(spark):
+    from sortfloor.operators import maps as M
+    from sortfloor.plans.maps import grid_feature_vectors
+    rows = [("L", "1", 5, 4, 4, [1] * 16), ("L", "2", 5, 5, 6, [0, 1] * 15)]
+    masks = spark.createDataFrame(rows, "lot string, wafer string, sbin int, n_rows int, n_cols int, "
+                                        "cells array<tinyint>")
+    got = {r.wafer: r.features for r in grid_feature_vectors(masks).collect()}
+    assert got["1"] is None and len(got["2"]) == 59
+    dens = {r.wafer: r.density for r in M.grid_density(masks).collect()}
+    assert dens["1"] is None and len(dens["2"]) == 13
