@@ -302,16 +302,20 @@ class VoteModel:
     def load(cls, path: str) -> "VoteModel":
         spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
-        members = {}
-        for name in meta["members"]:
+
+        def one(name):
             if name == "knn":
-                members[name] = spark.read.parquet(f"{path}/{name}")
-            elif name == "forest":
-                members[name] = RandomForestClassificationModel.load(f"{path}/{name}")
-            elif name == "mlp":
-                members[name] = MultilayerPerceptronClassificationModel.load(f"{path}/{name}")
-            else:
-                members[name] = GBTClassificationModel.load(f"{path}/{name}")
+                return spark.read.parquet(f"{path}/{name}")
+            if name == "forest":
+                return RandomForestClassificationModel.load(f"{path}/{name}")
+            if name == "mlp":
+                return MultilayerPerceptronClassificationModel.load(f"{path}/{name}")
+            return GBTClassificationModel.load(f"{path}/{name}")
+
+        # Members are independent artefacts; reading them concurrently hides
+        # the per-file latency of the many small tree tables.
+        with ThreadPoolExecutor(max_workers=12) as pool:
+            members = dict(zip(meta["members"], pool.map(one, meta["members"])))
         return cls(meta["kind"], meta["labels"], meta["feature_names"], meta["mean"], meta["std"], members,
                    meta["params"])
 

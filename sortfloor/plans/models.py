@@ -91,10 +91,11 @@ def pattern_training_set(spark: SparkSession, base_dir: str, feature_set: str =
 
 
 def fingerprint(keys: DataFrame, key: str, label: str) -> str:
-    """A short digest of a training set's keys, labels and splits."""
+    """A short digest of a training set's keys and labels; the split is a
+    function of these and the seed, so it needs no part of its own."""
     r = keys.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.xxhash64(key, label, "split") % F.lit(1_000_000_007)).alias("h")).first()
-    return f"v{MODEL_VERSION}n{r['n']}h{r['h']}"
+                 F.sum(F.xxhash64(key, label) % F.lit(1_000_000_007)).alias("h")).first()
+    return f"v{MODEL_VERSION}s{SEED}n{r['n']}h{r['h']}"
 
 
 # ------------------------------------------------------------ training ---
@@ -162,13 +163,14 @@ MODEL_TYPES = {"retest": "retest_vote", "pattern": "pattern_vote", "grid_pattern
 def _setup(spark: SparkSession, base_dir: str, kind: str):
     if kind == "retest":
         rows = retest_training_set(spark, base_dir)
+        keys = retest_rows(spark, base_dir).where(F.col("label").isNotNull())
         return rows, RETEST_LABELS, RETEST_FEATURE_NAMES, RETEST_PARAMS, "retest_samples", \
-            lambda: fingerprint(rows, "row_id", "y")
+            lambda: fingerprint(keys, "row_id", "label")
     polar = kind == "pattern"
     rows = pattern_training_set(spark, base_dir, "polar" if polar else "grid")
     labels = PATTERN_LABELS if polar else GRID_PATTERN_LABELS
     return rows, labels, FEATURE_NAMES, PATTERN_PARAMS, ("PR_polar" if polar else "PR_grid"), \
-        lambda: fingerprint(pattern_keys(spark, base_dir), "map_id", "label")
+        lambda: fingerprint(labelled_maps(spark, base_dir).where(F.col("label").isNotNull()), "map_id", "label")
 
 
 def registered(spark: SparkSession, base_dir: str, kind: str) -> dict:

@@ -80,8 +80,16 @@ def newest(store: Store, model_type: str, tag: str | None = None) -> dict | None
     return None if row is None else row.asDict()
 
 
+_LOADED: dict[str, VoteModel] = {}
+
+
 def load_model(path: str) -> VoteModel:
-    return VoteModel.load(path)
+    """Load a registered model; registered artefacts never change, so each
+    path is read from storage once per process."""
+    with _REGISTRY_LOCK:
+        if path not in _LOADED:
+            _LOADED[path] = VoteModel.load(path)
+        return _LOADED[path]
 
 
 def load_scaler(store: Store, path: str) -> dict:
