@@ -10,6 +10,7 @@ replaces its own partitions.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,21 @@ LOT_DATA_COLUMNS = ["task_id", "scope", "product_type", "lot", "wafer", "site",
 
 
 def store_for(spark: SparkSession, base_dir: str) -> Store:
-    """The store that holds what jobs over ``base_dir`` write."""
-    tag = re.sub(r"[^A-Za-z0-9.]+", "_", base_dir.rstrip("/").split("/")[-1])
-    digest = hashlib.sha1(base_dir.encode()).hexdigest()[:8]
+    """The store that holds what jobs over ``base_dir`` write; a local
+    folder reached through a link shares the store of its target."""
+    key = base_dir if "://" in base_dir else os.path.realpath(base_dir)
+    tag = re.sub(r"[^A-Za-z0-9.]+", "_", key.rstrip("/").split("/")[-1])
+    digest = hashlib.sha1(key.encode()).hexdigest()[:8]
     return Store(spark, f"{storage_root(spark)}/{tag}-{digest}")
 
 
+def model_store(spark: SparkSession) -> Store:
+    """The store of the model registry, shared by all table folders: a
+    model is found by the fingerprint of its training set, so folders with
+    the same training data share it."""
+    return Store(spark, f"{storage_root(spark)}/registry")
+
+
 # ---------------------------------------------------------------- queries ---
 
 def clean_dies(spark: SparkSession, base_dir: str) -> DataFrame:

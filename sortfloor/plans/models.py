@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sortfloor.operators import sampling
 from sortfloor.operators.classifiers import VoteModel, argmax, fit_scaler, knn_predict, scale
-from sortfloor.plans.load import store_for
+from sortfloor.plans.load import model_store, store_for
 from sortfloor.plans.maps import grid_feature_vectors, polar_feature_vectors
 from sortfloor.operators import maps as M
 from sortfloor.schemas import FEATURE_NAMES, GRID_PATTERN_LABELS, PATTERN_LABELS, RETEST_FEATURES
@@ -177,7 +177,7 @@ def registered(spark: SparkSession, base_dir: str, kind: str) -> dict:
     """Registry row of the model of ``kind`` ('retest', 'pattern' or
     'grid_pattern') trained on this folder's training set, training and
     registering it first when none matches."""
-    store = store_for(spark, base_dir)
+    store = model_store(spark)
     rows, labels, names, params, stem, digest = _setup(spark, base_dir, kind)
     tag = digest()
     found = registry.newest(store, MODEL_TYPES[kind], tag)
@@ -196,21 +196,21 @@ def registered(spark: SparkSession, base_dir: str, kind: str) -> dict:
 def trained(spark: SparkSession, base_dir: str, kind: str) -> tuple[VoteModel, dict, DataFrame]:
     """(model, metrics, training rows) of the registered model of ``kind``."""
     found = registered(spark, base_dir, kind)
-    store = store_for(spark, base_dir)
+    store = model_store(spark)
     rows = _setup(spark, base_dir, kind)[0]
     return registry.load_model(found["path"]), registry.load_metrics(store, found["path"]), rows
 
 
 def metrics_of(spark: SparkSession, base_dir: str, kind: str) -> dict:
     found = registered(spark, base_dir, kind)
-    return registry.load_metrics(store_for(spark, base_dir), found["path"])
+    return registry.load_metrics(model_store(spark), found["path"])
 
 
 def held_out(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     """Stored predictions of the held-out rows: (row_id, actual, predicted,
     prob and member probabilities)."""
     found = registered(spark, base_dir, kind)
-    return registry.load_extra(store_for(spark, base_dir), found["path"], "test_predictions")
+    return registry.load_extra(model_store(spark), found["path"], "test_predictions")
 
 
 def newest_model(spark: SparkSession, base_dir: str, kind: str) -> VoteModel:
