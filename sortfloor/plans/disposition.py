@@ -4,7 +4,6 @@ out-of-limit bins, retest recovery, and the model-ready failing dies."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sortfloor.operators import disposition as D
 from sortfloor.operators import registry as R

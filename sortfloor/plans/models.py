@@ -32,7 +32,7 @@ from sortfloor.plans.maps import grid_feature_vectors, polar_feature_vectors
 from sortfloor.operators import maps as M
 from sortfloor.schemas import FEATURE_NAMES, GRID_PATTERN_LABELS, PATTERN_LABELS, RETEST_FEATURES
 from sortfloor.sources import models as registry
-from sortfloor.sources.tables import Store, read_table, write_text
+from sortfloor.sources.tables import read_table, write_text
 
 RETEST_PARAMS = {"neighbours": 5, "trees": 100, "depth": 10, "hidden": [64, 32], "iterations": 300}
 PATTERN_PARAMS = {"rounds": 150, "depth": 5, "rate": 0.1, "hidden": [128, 64, 32], "iterations": 500}

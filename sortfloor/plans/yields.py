@@ -8,7 +8,6 @@ and returns a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sortfloor.operators import ingest, yields
 from sortfloor.sources.tables import read_die_export, read_table
@@ -80,6 +79,3 @@ def restrict_to_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wafer yields of the lots and products of the newest load task."""
     batch = ingest.latest_task(read_table(spark, base_dir, "lot_info"))
     return yields.restrict_to_batch(yields.wafer_yield(read_die_export(spark, base_dir)), batch)
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]

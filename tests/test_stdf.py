@@ -3,7 +3,7 @@ import struct
 import pytest
 
 from sortfloor.sources import stdf
-from sortfloor.sources.stdf_layout import LAYOUTS, RECORD_NAMES
+from sortfloor.sources.stdf_layout import RECORD_NAMES
 
 
 def rec(typ, sub, body, little=True):
