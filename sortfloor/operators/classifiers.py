@@ -37,9 +37,9 @@ def fit_scaler(df: DataFrame, col: str, width: int) -> tuple[list[float], list[f
     for i in range(width):
         aggs += [F.avg(F.col(col)[i]).alias(f"m{i}"), F.stddev_pop(F.col(col)[i]).alias(f"s{i}")]
     row = df.agg(*aggs).first()
-    mean = [float(row[f"m{i}"]) for i in range(width)]
-    std = [float(row[f"s{i}"]) for i in range(width)]
-    return mean, [s if s and s > 0 and not math.isnan(s) else 1.0 for s in std]
+    mean = [float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0 for i in range(width)]
+    std = [float(row[f"s{i}"]) if row[f"s{i}"] is not None else 1.0 for i in range(width)]
+    return mean, [s if s > 0 and not math.isnan(s) else 1.0 for s in std]
 
 
 def scale(col: Column, mean: list[float], std: list[float]) -> Column:
@@ -157,20 +157,28 @@ def argmax(prob: Column) -> Column:
 
 # ------------------------------------------------------- Spark ML members ---
 
-def _ml_input(df: DataFrame, vec: str = "vec", y: str = "y") -> DataFrame:
-    return df.select(array_to_vector(vec).alias("features"), F.col(y).cast("double").alias("label"))
+def _label(col, n_classes: int):
+    """A label column that declares its number of classes, so a training
+    set that lacks a class still gets a model over all classes."""
+    meta = {"ml_attr": {"type": "nominal", "num_vals": n_classes, "name": "label"}}
+    return col.cast("double").alias("label", metadata=meta)
 
 
-def fit_forest(df: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42):
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(_ml_input(df))
+def _ml_input(df: DataFrame, n_classes: int, vec: str = "vec", y: str = "y") -> DataFrame:
+    return df.select(array_to_vector(vec).alias("features"), _label(F.col(y), n_classes))
+
+
+def fit_forest(df: DataFrame, n_classes: int, trees: int = 100, depth: int = 10, seed: int = 42):
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(_ml_input(df, n_classes))
 
 
 def fit_mlp(df: DataFrame, layers: list[int], iterations: int, seed: int = 42):
-    return MultilayerPerceptronClassifier(layers=layers, maxIter=iterations, seed=seed).fit(_ml_input(df))
+    return MultilayerPerceptronClassifier(layers=layers, maxIter=iterations, seed=seed).fit(
+        _ml_input(df, layers[-1]))
 
 
 def fit_boosted_class(df: DataFrame, cls: int, rounds: int, depth: int, rate: float, seed: int = 42):
-    d = df.select(array_to_vector("vec").alias("features"), (F.col("y") == cls).cast("double").alias("label"))
+    d = df.select(array_to_vector("vec").alias("features"), _label(F.col("y") == cls, 2))
     return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed).fit(d)
 
 
@@ -235,7 +243,7 @@ class VoteModel:
         jobs = {}
         with ThreadPoolExecutor(max_workers=threads) as pool:
             if kind == "retest":
-                jobs["forest"] = pool.submit(fit_forest, scaled, params["trees"], params["depth"])
+                jobs["forest"] = pool.submit(fit_forest, scaled, n_classes, params["trees"], params["depth"])
                 jobs["mlp"] = pool.submit(fit_mlp, scaled, [width, *params["hidden"], n_classes],
                                           params["iterations"])
             else:

@@ -114,9 +114,14 @@ def cross_validate_rows(kind: str, train: DataFrame, labels: list, names: list[s
     dealt = sampling.assign_folds(train, "y", ["row_id"], folds, SEED).checkpoint()
 
     def one(f):
-        model = VoteModel.fit(kind, dealt.where(F.col("fold") != f), labels, names, params)
+        fit_rows = dealt.where(F.col("fold") != f)
         held = dealt.where(F.col("fold") == f)
-        return {"fold": f, "rows": held.count(), "accuracy": accuracy_of(model, held)}
+        n_held = held.count()
+        # A fold with nothing to score, or nothing left to fit on, has no accuracy.
+        if n_held == 0 or fit_rows.isEmpty():
+            return {"fold": f, "rows": n_held, "accuracy": None}
+        model = VoteModel.fit(kind, fit_rows, labels, names, params)
+        return {"fold": f, "rows": n_held, "accuracy": accuracy_of(model, held)}
 
     with ThreadPoolExecutor(max_workers=folds) as pool:
         return sorted(pool.map(one, range(folds)), key=lambda r: r["fold"])
@@ -131,7 +136,7 @@ def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
         cv_job = pool.submit(cross_validate_rows, kind, train, labels, names, params) if with_cv else None
         model = VoteModel.fit(kind, train, labels, names, params)
         cv = cv_job.result() if cv_job else []
-    accs = [f["accuracy"] for f in cv]
+    accs = [f["accuracy"] for f in cv if f["accuracy"] is not None]
     test_count = test.count()
     names_arr = F.array(*[F.lit(str(v)) for v in labels])
     held = model.predict(test.select("row_id", "features")).join(test.select("row_id", "y"), "row_id").select(
@@ -145,7 +150,7 @@ def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
         "cv_accuracy_mean": statistics.fmean(accs) if accs else None,
         "cv_accuracy_std": statistics.pstdev(accs) if accs else None,
         "train_accuracy": accuracy_of(model, train),
-        "test_accuracy": float(test_acc) if test_acc is not None else 0.0,
+        "test_accuracy": float(test_acc) if test_acc is not None else None,
         "test_rows": float(test_count),
         "folds": cv,
     }
@@ -153,7 +158,7 @@ def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
         metrics["feature_importance"] = model.feature_importance()
     if kind == "retest":
         shares = test.groupBy("y").count().collect()
-        metrics["majority_share"] = max(r["count"] for r in shares) / test_count if test_count else 0.0
+        metrics["majority_share"] = max(r["count"] for r in shares) / test_count if test_count else None
     return model, metrics, held
 
 
@@ -188,7 +193,7 @@ def registered(spark: SparkSession, base_dir: str, kind: str) -> dict:
     model, metrics, held = _train(kind if kind == "retest" else "pattern", rows, labels, names, params,
                                   with_cv=kind != "grid_pattern")
     product, version = (("retest", "samples") if kind == "retest" else (None, None))
-    registry.register(store, model, f"{stem}_{tag}", MODEL_TYPES[kind], metrics["test_accuracy"], product,
+    registry.register(store, model, f"{stem}_{tag}", MODEL_TYPES[kind], metrics["test_accuracy"] or 0.0, product,
                       version, metrics, {"test_predictions": held})
     return registry.newest(store, MODEL_TYPES[kind], tag)
 
@@ -284,8 +289,12 @@ def boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------- train and predict ---
 
+def _value(v):
+    return None if v is None else float(v)
+
+
 def _metric_rows(spark: SparkSession, metrics: dict, names: list[str]) -> DataFrame:
-    return spark.createDataFrame([(n, float(metrics[n])) for n in names], "metric string, value double")
+    return spark.createDataFrame([(n, _value(metrics.get(n))) for n in names], "metric string, value double")
 
 
 def train_retest_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -305,7 +314,7 @@ def train_pattern_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-fold stratified accuracy of the retest vote model on its training rows."""
     metrics = metrics_of(spark, base_dir, "retest")
-    return spark.createDataFrame([(f["fold"], f["rows"], float(f["accuracy"])) for f in metrics["folds"]],
+    return spark.createDataFrame([(f["fold"], f["rows"], _value(f["accuracy"])) for f in metrics["folds"]],
                                  "fold int, rows bigint, accuracy double")
 
 
@@ -425,7 +434,7 @@ def evaluate_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
     for name in ("pattern", "retest"):
         metrics = metrics_of(spark, base_dir, name)
         for metric in ("cv_accuracy_mean", "cv_accuracy_std", "train_accuracy", "test_accuracy", "test_rows"):
-            rows.append((name, metric, float(metrics[metric])))
+            rows.append((name, metric, _value(metrics.get(metric))))
         pred = test_predictions(spark, base_dir, name)
         labels = PATTERN_LABELS if name == "pattern" else [str(v) for v in RETEST_LABELS]
         report_of(pred).coalesce(1).write.mode("overwrite").json(f"{out}/{name}/classification_report")

@@ -119,3 +119,15 @@ def test_scaling_and_neighbours_match_sql(spark, sf001):
     from sortfloor.plans.statements import statement
     assert_same(P.standard_scale(spark, sf001), sf001, statement("standard_scale"))
     assert_same(P.knn_classify(spark, sf001), sf001, statement("knn_classify"))
+
+
+def test_cross_validation_with_empty_folds(spark):
+    from sortfloor.plans.models import cross_validate_rows
+    from sortfloor.session import checkpoint_dir
+    checkpoint_dir(spark)
+    rows = [(i, [float(i % 3), float(i)], i % 2) for i in range(6)]
+    df = spark.createDataFrame(rows, "row_id long, features array<double>, y int")
+    params = {"neighbours": 2, "trees": 3, "depth": 2, "hidden": [3], "iterations": 5}
+    folds = cross_validate_rows("retest", df, [0, 1], ["a", "b"], params)
+    assert [f["rows"] for f in folds] == [2, 2, 2, 0, 0]
+    assert [f["accuracy"] is None for f in folds] == [False, False, False, True, True]
