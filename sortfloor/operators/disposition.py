@@ -167,3 +167,24 @@ def recoverable_dies(second_run: DataFrame) -> DataFrame:
 def select_scope(rows: DataFrame, scope: str) -> DataFrame:
     """Rows of one scope ('lot', 'wafer' or 'site') of a stacked yield table."""
     return rows.where(F.col("scope") == scope)
+
+
+def die_id(*cols: str) -> Column:
+    """A stable 64-bit id of a die row from its keys and measurement text."""
+    return F.xxhash64(*[F.col(c) for c in cols])
+
+
+def retest_training_rows(export: DataFrame) -> DataFrame:
+    """First-pass failing rows of dies that were retested, labelled 1 when a
+    retest row of the die passed: (row_id, product_type, testprgrev,
+    features array of the 24 measurements, label)."""
+    first = export.where((F.col("submeasstep") == "A") & F.col("sbin").isNotNull() & (F.col("sbin") != 0)
+                         & F.col("wafer").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull())
+    rows = first.select(
+        die_id("lot", "wafer", "producttype", "measstep", "x", "y", "sbin", "testprgrev", *MEASUREMENTS)
+        .alias("row_id"),
+        product_code("producttype").alias("product_type"), "lot", "wafer", F.col("measstep").alias("insertion"),
+        "x", "y", "testprgrev", F.array(*[measure_or_zero(m) for m in MEASUREMENTS]).alias("features"))
+    outcome = die_passes(export).where(F.col("retested") == 1).select(*DIE, F.col("retest_good").alias("label"))
+    return rows.join(outcome, DIE).dropDuplicates(["row_id"]).select(
+        "row_id", "product_type", "testprgrev", "features", F.col("label").cast("int"))

@@ -162,10 +162,25 @@ def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
     return model, metrics, held
 
 
-MODEL_TYPES = {"retest": "retest_vote", "pattern": "pattern_vote", "grid_pattern": "grid_pattern_vote"}
+MODEL_TYPES = {"retest": "retest_vote", "pattern": "pattern_vote", "grid_pattern": "grid_pattern_vote",
+               "die_retest": "die_retest_vote"}
+
+
+def die_retest_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(row_id, features, y, label, split) of retested first-pass failing dies."""
+    from sortfloor.operators.disposition import retest_training_rows
+    from sortfloor.sources.tables import read_die_export
+    rows = retest_training_rows(read_die_export(spark, base_dir))
+    rows = rows.select("row_id", "features", F.col("label").alias("y"), "label")
+    return sampling.stratified_split(rows, "label", ["row_id"], SEED)
 
 
 def _setup(spark: SparkSession, base_dir: str, kind: str):
+    if kind == "die_retest":
+        from sortfloor.schemas import MEASUREMENTS
+        rows = die_retest_training_set(spark, base_dir)
+        return rows, RETEST_LABELS, list(MEASUREMENTS), RETEST_PARAMS, "die_retest", \
+            lambda: fingerprint(rows, "row_id", "label")
     if kind == "retest":
         rows = retest_training_set(spark, base_dir)
         keys = retest_rows(spark, base_dir).where(F.col("label").isNotNull())
@@ -188,10 +203,10 @@ def registered(spark: SparkSession, base_dir: str, kind: str) -> dict:
     found = registry.newest(store, MODEL_TYPES[kind], tag)
     if found is not None:
         return found
-    # The grid model only labels die-data maps; it is evaluated on its
-    # held-out maps but not cross-validated.
-    model, metrics, held = _train(kind if kind == "retest" else "pattern", rows, labels, names, params,
-                                  with_cv=kind != "grid_pattern")
+    # The grid and die retest models only serve the report; they are
+    # evaluated on their held-out rows but not cross-validated.
+    model, metrics, held = _train("retest" if kind in ("retest", "die_retest") else "pattern", rows, labels,
+                                  names, params, with_cv=kind not in ("grid_pattern", "die_retest"))
     product, version = (("retest", "samples") if kind == "retest" else (None, None))
     registry.register(store, model, f"{stem}_{tag}", MODEL_TYPES[kind], metrics["test_accuracy"] or 0.0, product,
                       version, metrics, {"test_predictions": held})

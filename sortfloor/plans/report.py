@@ -7,9 +7,14 @@ bin that passes or is beyond its prior limit gets a report row:
 * ``root_cause``: ``NA`` for the pass bin, ``new`` when the prior limit
   table has no site limit for the bin, ``unknown`` when no tester site is out
   of its site limit, else the failing sites with their die counts;
-* ``retest``: for a failing bin, the dies of that bin that passed when
-  retested; for the pass bin of a wafer with failing rows, the wafer's
-  projected good dies (first-pass passes plus all recoveries);
+* ``retest``: for a failing bin, the first-pass failing dies of that bin
+  the retest model predicts to pass on retest (a vote model trained on the
+  folder's own retested dies, features = the 24 measurements); without any
+  retested die to learn from, the dies that did pass when retested.  For
+  the pass bin of a wafer with failing rows: the wafer's projected good dies
+  (first-pass passes plus observed recoveries);
+* ``retest_observed``: for a failing bin, the dies that did pass when
+  retested (null on the pass bin);
 * ``wafer_signature``: the defect pattern the grid pattern model assigns to
   the bin's failure map ('' for the pass bin, null for maps too small).
 
@@ -27,7 +32,7 @@ from sortfloor.plans.load import store_for, task_for
 from sortfloor.sources.tables import read_die_export, read_table
 
 REPORT_COLUMNS = ["task_id", "product_type", "lot", "wafer", "sbin", "insertion", "yield", "offset", "pf",
-                  "root_cause", "retest", "wafer_signature"]
+                  "root_cause", "retest", "retest_observed", "wafer_signature"]
 
 
 def report_rows(new_dies: DataFrame, prior_stats: DataFrame, signatures: DataFrame | None, task_id: int,
@@ -41,27 +46,48 @@ def report_rows(new_dies: DataFrame, prior_stats: DataFrame, signatures: DataFra
     cands = yields.review_candidates(yields.limit_offset(wafer_rows, prior_stats))
     sites = D.failing_site_list(yields.site_yield(new_dies), prior_stats)
     causes = D.root_cause(cands, prior_stats, sites).select(*D.WAFER_BIN, "root_cause")
+    observed = D.observed_recovery(new_dies).select(*D.WAFER_BIN, F.col("recovered").alias("_obs"))
     if recoverable is None:
-        rec = D.observed_recovery(new_dies).select(*D.WAFER_BIN, F.col("recovered").alias("_rec"))
+        rec = observed.withColumnRenamed("_obs", "_rec")
     else:
         keys = cands.select("product_type", "lot", "wafer", "insertion", "sbin").distinct()
         rec = keys.join(recoverable.withColumnRenamed("recoverable", "_rec"), ["lot", "wafer", "insertion", "sbin"])
     proj = D.projected_good_dies(new_dies).select("product_type", "lot", "wafer", "insertion",
                                                   F.col("projected_good").alias("_proj"))
     j = cands.join(causes, D.WAFER_BIN, "left").join(rec, D.WAFER_BIN, "left") \
-        .join(proj, ["product_type", "lot", "wafer", "insertion"], "left")
+        .join(observed, D.WAFER_BIN, "left").join(proj, ["product_type", "lot", "wafer", "insertion"], "left")
     any_fail = F.max((F.col("sbin") != 0).cast("int")).over(Window.partitionBy("product_type", "lot", "wafer",
                                                                                  "insertion"))
     retest = F.when(F.col("sbin") != 0, F.coalesce(F.col("_rec"), F.lit(0))) \
         .when(any_fail == 1, F.col("_proj"))
-    j = j.withColumn("retest", retest.cast("bigint"))
+    j = j.withColumn("retest", retest.cast("bigint")).withColumn(
+        "retest_observed", F.when(F.col("sbin") != 0, F.coalesce(F.col("_obs"), F.lit(0))).cast("bigint"))
     if signatures is not None:
         j = j.join(signatures.select("lot", "wafer", "sbin", "signature"), ["lot", "wafer", "sbin"], "left")
     else:
         j = j.withColumn("signature", F.lit(None).cast("string"))
     sig = F.when(F.col("sbin") == 0, F.lit("")).otherwise(F.col("signature"))
     return j.select(F.lit(task_id).cast("bigint").alias("task_id"), "product_type", "lot", "wafer", "sbin",
-                    "insertion", "yield", "offset", "pf", "root_cause", "retest", sig.alias("wafer_signature"))
+                    "insertion", "yield", "offset", "pf", "root_cause", "retest", "retest_observed",
+                    sig.alias("wafer_signature"))
+
+
+def predicted_recoveries(spark: SparkSession, base_dir: str, new_dies: DataFrame) -> DataFrame | None:
+    """Recoverable dies per wafer, insertion and first-run bin, predicted by
+    the die retest model; None when the folder has no retested die to learn
+    from."""
+    from sortfloor.plans.models import die_retest_training_set, newest_model
+    if die_retest_training_set(spark, base_dir).where(F.col("split") == "train").isEmpty():
+        return None
+    model = newest_model(spark, base_dir, "die_retest")
+    failing = D.failing_dies(new_dies.where(F.col("submeasstep") == "A")) \
+        .withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
+    feats = F.array(*[F.col(n) if n in failing.columns else F.lit(0.0) for n in model.feature_names])
+    scored = model.predict(failing.select("row_id", feats.alias("features"))) \
+        .select("row_id", F.col("prob")[1].alias("p_pass"))
+    second = D.predicted_second_run(failing.select("row_id", "lot", "wafer", "insertion", "x", "y", "sbin_run1"),
+                                    scored)
+    return D.recoverable_dies(second)
 
 
 def ordered(report: DataFrame) -> DataFrame:
@@ -79,7 +105,8 @@ def disposition_report(spark: SparkSession, base_dir: str, signatures: bool = Tr
     new = ingest.uncovered_dies(export, history).drop("product_type", "test_mode", "test_program",
                                                        "begin_ts", "end_ts").checkpoint()
     sigs = wafer_signatures_of(spark, base_dir, new) if signatures else None
-    rows = report_rows(new, read_table(spark, base_dir, "lot_stats"), sigs, task)
+    recoverable = predicted_recoveries(spark, base_dir, new)
+    rows = report_rows(new, read_table(spark, base_dir, "lot_stats"), sigs, task, recoverable)
     store = store_for(spark, base_dir)
     store.write_task_partition(rows, "lot_analysis")
     stored = spark.read.parquet(f"{store.path('lot_analysis')}/task_id={task}").withColumn(

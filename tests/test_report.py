@@ -79,3 +79,23 @@ def test_predicted_recoveries_feed_the_report(spark):
     assert [(r.sbin, r.recoverable) for r in rec.collect()] == [(5, 2)]
     rows = {r.sbin: r for r in report_rows(dies, empty, None, 1, recoverable=rec).collect()}
     assert rows[5].retest == 2
+
+
+def test_retested_dies_are_labelled_by_their_retest(spark):
+    names = DIE_EXPORT_SCHEMA.fieldNames()
+    spec = [  # (x, submeasstep, sbin): made-up probes of three dies
+        (1, "A", 5), (1, "B", 0),      # failed, passed on retest -> 1
+        (2, "A", 7), (2, "B", 7),      # failed, failed again -> 0
+        (3, "A", 5),                   # never retested -> not a training row
+        (4, "A", 0), (4, "B", 0),      # passed first -> not a training row
+    ]
+    rows = []
+    for x, sub, sbin in spec:
+        d = dict.fromkeys(names)
+        d.update(lot="L1", wafer="1", producttype="PRODUCT0000", measstep="S1", submeasstep=sub,
+                 meascategory="PRODUCTIVE", testprgname="P", testprgrev="1.0", site_no=1, sbin=sbin, hbin=1,
+                 x=x, y=0, idd_static=str(x))
+        rows.append(tuple(d[k] for k in names))
+    got = {r.features[0]: r.label for r in D.retest_training_rows(spark.createDataFrame(rows, DIE_EXPORT_SCHEMA))
+           .collect()}
+    assert got == {1.0: 1, 2.0: 0}
