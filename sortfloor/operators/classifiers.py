@@ -50,31 +50,65 @@ def scale(col: Column, mean: list[float], std: list[float]) -> Column:
 
 # ----------------------------------------------------- nearest neighbours ---
 
-def _knn_batches(ref_ids, ref_vecs, ref_y, k, n_classes, exclude_self):
+def _exact_top(q, vecs, ids, ys, qid, k, exclude_self):
+    """Exact k nearest rows of one query by explicit differences."""
+    d = np.sqrt(((vecs - q) ** 2).sum(axis=1))
+    if exclude_self:
+        d[ids == qid] = np.inf
+    order = np.lexsort((ids, d))[:k]
+    return d[order], ids[order], ys[order]
+
+
+def _knn_batches(ref_ids, ref_vecs, ref_y, k, n_classes, exclude_self, margin=16):
+    """Per Arrow batch of query rows: the k nearest labelled rows, exactly.
+
+    Candidates come from squared distances by matrix product (fast, with
+    rounding error); the best k + margin candidates are re-ranked by exact
+    distances computed from differences, ties broken by smaller id.  A row
+    whose last candidate is not clearly farther than its k-th neighbour is
+    searched exhaustively, so ties and copies are always resolved exactly."""
     def run(batches):
         ids_b, vecs_b, y_b = ref_ids.value, ref_vecs.value, ref_y.value
+        n_ref = len(ids_b)
+        kk = min(k, n_ref - (1 if exclude_self else 0)) if n_ref else 0
+        rr = (vecs_b * vecs_b).sum(axis=1)
         for pdf in batches:
             if pdf.empty:
                 continue
             q = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
-            qid = pdf["row_id"].to_numpy()
-            rows = max(1, int(4_000_000 // max(1, vecs_b.size)))
+            qid = pdf["row_id"].to_numpy().astype(np.int64)
             best_d = np.full((len(q), k), np.inf)
             best_id = np.full((len(q), k), np.iinfo(np.int64).max, dtype=np.int64)
             best_y = np.full((len(q), k), -1, dtype=np.int64)
-            for s in range(0, len(q), rows):
-                diff = q[s:s + rows, None, :] - vecs_b[None, :, :]
-                d = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+            if kk <= 0:
+                yield pd.DataFrame({"row_id": qid, "nd": list(best_d), "nid": list(best_id), "ny": list(best_y)})
+                continue
+            m = min(n_ref, kk + margin + (1 if exclude_self else 0))
+            step = max(1, int(8_000_000 // max(1, n_ref)))
+            for s0 in range(0, len(q), step):
+                qc = q[s0:s0 + step]
+                d2 = (qc * qc).sum(axis=1)[:, None] + rr[None, :] - 2.0 * (qc @ vecs_b.T)
+                if exclude_self:
+                    d2[qid[s0:s0 + step, None] == ids_b[None, :]] = np.inf
+                cand = np.argpartition(d2, m - 1, axis=1)[:, :m] if m < n_ref else np.tile(np.arange(n_ref),
+                                                                                              (len(qc), 1))
+                diff = qc[:, None, :] - vecs_b[cand]
+                exact = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
                 if exclude_self:
-                    d[qid[s:s + rows, None] == ids_b[None, :]] = np.inf
-                kk = min(k, d.shape[1])
-                kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
-                for r in range(d.shape[0]):
-                    cand = np.flatnonzero(d[r] <= kth[r])
-                    order = cand[np.lexsort((ids_b[cand], d[r, cand]))][:kk]
-                    best_d[s + r, :len(order)] = d[r, order]
-                    best_id[s + r, :len(order)] = ids_b[order]
-                    best_y[s + r, :len(order)] = y_b[order]
+                    exact[ids_b[cand] == qid[s0:s0 + step, None]] = np.inf
+                cid = ids_b[cand]
+                order = np.lexsort((cid, exact), axis=-1)
+                sd = np.take_along_axis(exact, order, axis=1)
+                sid = np.take_along_axis(cid, order, axis=1)
+                sy = np.take_along_axis(y_b[cand], order, axis=1)
+                scale = np.sqrt(np.maximum(d2.max(axis=1, where=np.isfinite(d2), initial=0.0), 1.0))
+                unsure = (m < n_ref) & (sd[:, -1] <= sd[:, kk - 1] + 1e-6 * scale)
+                best_d[s0:s0 + len(qc), :kk] = sd[:, :kk]
+                best_id[s0:s0 + len(qc), :kk] = sid[:, :kk]
+                best_y[s0:s0 + len(qc), :kk] = sy[:, :kk]
+                for r in np.flatnonzero(unsure):
+                    d, i, y = _exact_top(qc[r], vecs_b, ids_b, y_b, qid[s0 + r], kk, exclude_self)
+                    best_d[s0 + r, :kk], best_id[s0 + r, :kk], best_y[s0 + r, :kk] = d, i, y
             yield pd.DataFrame({"row_id": qid, "nd": list(best_d), "nid": list(best_id), "ny": list(best_y)})
     return run
 

@@ -98,6 +98,11 @@ def fingerprint(keys: DataFrame, key: str, label: str) -> str:
     return f"v{MODEL_VERSION}s{SEED}n{r['n']}h{r['h']}"
 
 
+def is_empty_set(tag: str) -> bool:
+    """Whether a fingerprint describes a training set without rows."""
+    return f"s{SEED}n0h" in tag
+
+
 # ------------------------------------------------------------ training ---
 
 def accuracy_of(model: VoteModel, rows: DataFrame) -> float:
@@ -166,12 +171,16 @@ MODEL_TYPES = {"retest": "retest_vote", "pattern": "pattern_vote", "grid_pattern
                "die_retest": "die_retest_vote"}
 
 
-def die_retest_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(row_id, features, y, label, split) of retested first-pass failing dies."""
+def die_retest_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retested first-pass failing dies with their retest outcome, unsplit."""
     from sortfloor.operators.disposition import retest_training_rows
     from sortfloor.sources.tables import read_die_export
-    rows = retest_training_rows(read_die_export(spark, base_dir))
-    rows = rows.select("row_id", "features", F.col("label").alias("y"), "label")
+    return retest_training_rows(read_die_export(spark, base_dir))
+
+
+def die_retest_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(row_id, features, y, label, split) of retested first-pass failing dies."""
+    rows = die_retest_rows(spark, base_dir).select("row_id", "features", F.col("label").alias("y"), "label")
     return sampling.stratified_split(rows, "label", ["row_id"], SEED)
 
 
@@ -180,7 +189,7 @@ def _setup(spark: SparkSession, base_dir: str, kind: str):
         from sortfloor.schemas import MEASUREMENTS
         rows = die_retest_training_set(spark, base_dir)
         return rows, RETEST_LABELS, list(MEASUREMENTS), RETEST_PARAMS, "die_retest", \
-            lambda: fingerprint(rows, "row_id", "label")
+            lambda: fingerprint(die_retest_rows(spark, base_dir), "row_id", "label")
     if kind == "retest":
         rows = retest_training_set(spark, base_dir)
         keys = retest_rows(spark, base_dir).where(F.col("label").isNotNull())
@@ -193,13 +202,16 @@ def _setup(spark: SparkSession, base_dir: str, kind: str):
         lambda: fingerprint(labelled_maps(spark, base_dir).where(F.col("label").isNotNull()), "map_id", "label")
 
 
-def registered(spark: SparkSession, base_dir: str, kind: str) -> dict:
-    """Registry row of the model of ``kind`` ('retest', 'pattern' or
-    'grid_pattern') trained on this folder's training set, training and
-    registering it first when none matches."""
+def registered(spark: SparkSession, base_dir: str, kind: str) -> dict | None:
+    """Registry row of the model of ``kind`` ('retest', 'pattern',
+    'grid_pattern' or 'die_retest') trained on this folder's training set,
+    training and registering it first when none matches; None when the
+    folder has no training rows."""
     store = model_store(spark)
     rows, labels, names, params, stem, digest = _setup(spark, base_dir, kind)
     tag = digest()
+    if is_empty_set(tag):
+        return None
     found = registry.newest(store, MODEL_TYPES[kind], tag)
     if found is not None:
         return found
@@ -213,23 +225,30 @@ def registered(spark: SparkSession, base_dir: str, kind: str) -> dict:
     return registry.newest(store, MODEL_TYPES[kind], tag)
 
 
+def _required(spark: SparkSession, base_dir: str, kind: str) -> dict:
+    found = registered(spark, base_dir, kind)
+    if found is None:
+        raise ValueError(f"{base_dir} holds no training rows for the {kind} model")
+    return found
+
+
 def trained(spark: SparkSession, base_dir: str, kind: str) -> tuple[VoteModel, dict, DataFrame]:
     """(model, metrics, training rows) of the registered model of ``kind``."""
-    found = registered(spark, base_dir, kind)
+    found = _required(spark, base_dir, kind)
     store = model_store(spark)
     rows = _setup(spark, base_dir, kind)[0]
     return registry.load_model(found["path"]), registry.load_metrics(store, found["path"]), rows
 
 
 def metrics_of(spark: SparkSession, base_dir: str, kind: str) -> dict:
-    found = registered(spark, base_dir, kind)
+    found = _required(spark, base_dir, kind)
     return registry.load_metrics(model_store(spark), found["path"])
 
 
 def held_out(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     """Stored predictions of the held-out rows: (row_id, actual, predicted,
     prob and member probabilities)."""
-    found = registered(spark, base_dir, kind)
+    found = _required(spark, base_dir, kind)
     return registry.load_extra(model_store(spark), found["path"], "test_predictions")
 
 

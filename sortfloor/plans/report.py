@@ -76,10 +76,12 @@ def predicted_recoveries(spark: SparkSession, base_dir: str, new_dies: DataFrame
     """Recoverable dies per wafer, insertion and first-run bin, predicted by
     the die retest model; None when the folder has no retested die to learn
     from."""
-    from sortfloor.plans.models import die_retest_training_set, newest_model
-    if die_retest_training_set(spark, base_dir).where(F.col("split") == "train").isEmpty():
+    from sortfloor.plans.models import registered
+    from sortfloor.sources.models import load_model
+    found = registered(spark, base_dir, "die_retest")
+    if found is None:
         return None
-    model = newest_model(spark, base_dir, "die_retest")
+    model = load_model(found["path"])
     failing = D.failing_dies(new_dies.where(F.col("submeasstep") == "A")) \
         .withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
     feats = F.array(*[F.col(n) if n in failing.columns else F.lit(0.0) for n in model.feature_names])
