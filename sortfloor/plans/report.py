@@ -35,6 +35,18 @@ REPORT_COLUMNS = ["task_id", "product_type", "lot", "wafer", "sbin", "insertion"
                   "root_cause", "retest", "retest_observed", "wafer_signature"]
 
 
+def join_same(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` treating two nulls as the same value (a report row of
+    a wafer without a number still meets its own cause and counts)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def report_rows(new_dies: DataFrame, prior_stats: DataFrame, signatures: DataFrame | None, task_id: int,
                 recoverable: DataFrame | None = None) -> DataFrame:
     """Report rows of one load; ``new_dies`` are raw export rows.
@@ -54,8 +66,10 @@ def report_rows(new_dies: DataFrame, prior_stats: DataFrame, signatures: DataFra
         rec = keys.join(recoverable.withColumnRenamed("recoverable", "_rec"), ["lot", "wafer", "insertion", "sbin"])
     proj = D.projected_good_dies(new_dies).select("product_type", "lot", "wafer", "insertion",
                                                   F.col("projected_good").alias("_proj"))
-    j = cands.join(causes, D.WAFER_BIN, "left").join(rec, D.WAFER_BIN, "left") \
-        .join(observed, D.WAFER_BIN, "left").join(proj, ["product_type", "lot", "wafer", "insertion"], "left")
+    j = join_same(cands, causes, D.WAFER_BIN)
+    j = join_same(j, rec, D.WAFER_BIN)
+    j = join_same(j, observed, D.WAFER_BIN)
+    j = join_same(j, proj, ["product_type", "lot", "wafer", "insertion"])
     any_fail = F.max((F.col("sbin") != 0).cast("int")).over(Window.partitionBy("product_type", "lot", "wafer",
                                                                                  "insertion"))
     retest = F.when(F.col("sbin") != 0, F.coalesce(F.col("_rec"), F.lit(0))) \
@@ -63,7 +77,7 @@ def report_rows(new_dies: DataFrame, prior_stats: DataFrame, signatures: DataFra
     j = j.withColumn("retest", retest.cast("bigint")).withColumn(
         "retest_observed", F.when(F.col("sbin") != 0, F.coalesce(F.col("_obs"), F.lit(0))).cast("bigint"))
     if signatures is not None:
-        j = j.join(signatures.select("lot", "wafer", "sbin", "signature"), ["lot", "wafer", "sbin"], "left")
+        j = join_same(j, signatures.select("lot", "wafer", "sbin", "signature"), ["lot", "wafer", "sbin"])
     else:
         j = j.withColumn("signature", F.lit(None).cast("string"))
     sig = F.when(F.col("sbin") == 0, F.lit("")).otherwise(F.col("signature"))
