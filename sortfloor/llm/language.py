@@ -12,12 +12,11 @@ which the accepted documents reach the asked accuracy.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +84,7 @@ class LanguageModel:
 def train(counts: np.ndarray, labels: list[str], epochs: int = 8, rate: float = 2.0, batch: int = 16, seed: int = 1) -> LanguageModel:
     """Fit embeddings and softmax by SGD; every fifth row calibrates instead."""
     languages = sorted(set(labels))
-    y = np.array([languages.index(x) for x in labels])
+    y = np.array([languages.index(x) for x in labels], dtype=np.int64)
     random = np.random.default_rng(seed)
     held = np.arange(len(y)) % 5 == 4
     fit = np.flatnonzero(~held)
@@ -93,7 +92,7 @@ def train(counts: np.ndarray, labels: list[str], epochs: int = 8, rate: float =
         languages, random.normal(0, 0.3, (BUCKETS, SIZE)).astype(np.float32),
         np.zeros((SIZE, len(languages)), np.float32), np.zeros(len(languages), np.float32),
     )
-    for epoch in range(epochs):
+    for epoch in range(epochs if languages else 0):
         step = rate * (1 - epoch / epochs)
         for rows in np.array_split(random.permutation(fit), max(1, len(fit) // batch)):
             x = counts[rows] / counts[rows].sum(axis=1, keepdims=True)

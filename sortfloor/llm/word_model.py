@@ -103,7 +103,7 @@ class Vocabulary:
         taken = own.groupby("prefix")["n"].agg(["sum", "size"]).reindex(mass.index, fill_value=0)
         mass["n"] -= taken["sum"]
         mass["room"] -= taken["sum"] + taken["size"]
-        mass = mass.sort_values(["n"], ascending=False, kind="stable").sort_index(level=0).sort_values("n", ascending=False, kind="stable")
+        mass = mass.sort_index().sort_values("n", ascending=False, kind="stable")
         rest = len(own) + min(PREFIXES, len(mass))
         prefixes = np.full(1 << 16, rest, np.int16)
         prefixes[mass.index[:PREFIXES]] = np.arange(len(own), rest)
