@@ -130,9 +130,9 @@ def slices(texts: list[str]) -> Iterator[list[str]]:
 class Trie:
     """Forward unigram scores of sorted distinct pre-tokens.
 
-    Column d of each array belongs to the prefixes of d characters.  A prefix
-    that several pre-tokens share is computed once, in the row of the first;
-    `row` leads there.  `best` is the best score of the prefix, `second` the
+    Row d of each array belongs to the prefixes of d characters.  A prefix that
+    several pre-tokens share is computed once, in the place of the first; `row`
+    leads there.  `best` is the best score of the prefix, `second` the
     next best, `tokens` and `piece` the number of tokens and the last piece of
     the best segmentation (-1: a single unknown character).
     """
@@ -148,58 +148,58 @@ class Trie:
     def ends(self, values: np.ndarray) -> np.ndarray:
         """The value of each whole pre-token."""
         every = np.arange(len(self.size))
-        return values[self.row[every, self.size], self.size]
+        return values[self.size, self.row[self.size, every]]
 
 
 def forward(words: list[str], pieces: Pieces) -> Trie:
     """Insert sorted distinct pre-tokens of similar length in a trie and score every prefix once."""
     n, size = len(words), np.array([len(w) for w in words])
     width = int(size.max())
-    codes = np.array(words, f"<U{width}").view(np.uint32).reshape(n, width)
-    differs = np.ones((n, width), bool)
-    differs[1:] = np.logical_or.accumulate(codes[1:] != codes[:-1], axis=1)
-    differs &= np.arange(width) < size[:, None]
-    row = np.zeros((n, width + 1), np.int32)
-    row[:, 1:] = np.maximum.accumulate(np.where(differs, np.arange(n)[:, None], 0), axis=0)
-    hashes = np.zeros((n, width + 1), np.uint64)
+    codes = np.ascontiguousarray(np.array(words, f"<U{width}").view(np.uint32).reshape(n, width).T)
+    differs = np.ones((width, n), bool)
+    np.logical_or.accumulate(codes[:, 1:] != codes[:, :-1], axis=0, out=differs[:, 1:])
+    differs &= np.arange(width)[:, None] < size
+    row = np.zeros((width + 1, n), np.int32)
+    np.maximum.accumulate(np.where(differs, np.arange(n, dtype=np.int32), 0), axis=1, out=row[1:])
+    hashes = np.zeros((width + 1, n), np.uint64)
     for d in range(width):
-        hashes[:, d + 1] = hashes[:, d] * BASE + codes[:, d] + np.uint64(1)
+        hashes[d + 1] = hashes[d] * BASE + codes[d] + np.uint64(1)
     powers = np.cumprod(np.full(pieces.longest, BASE, np.uint64))
-    best, second = np.zeros((n, width + 1)), np.full((n, width + 1), -np.inf)
-    tokens, piece = np.zeros((n, width + 1), np.int32), np.full((n, width + 1), -1, np.int32)
+    best, second = np.zeros((width + 1, n)), np.full((width + 1, n), -np.inf)
+    tokens, piece = np.zeros((width + 1, n), np.int32), np.full((width + 1, n), -1, np.int32)
     for d in range(1, width + 1):
-        new = np.flatnonzero(differs[:, d - 1])
-        last = codes[new, d - 1]
-        before = row[new, d - 1]
+        new = np.flatnonzero(differs[d - 1])
+        last, before, whole = codes[d - 1, new], row[d - 1, new], hashes[d, new]
         utf8 = 1 + (last > 0x7F) + (last > 0x7FF) + (last > 0xFFFF)
-        top, count = best[before, d - 1] + pieces.unknown, tokens[before, d - 1] + utf8
-        runner, chosen = second[before, d - 1] + pieces.unknown, np.full(len(new), -1, np.int32)
+        top, count = best[d - 1, before] + pieces.unknown, tokens[d - 1, before] + utf8
+        runner, chosen = second[d - 1, before] + pieces.unknown, np.full(len(new), -1, np.int32)
         for length in range(1, min(d, pieces.longest) + 1):
-            at, ids = pieces.find(hashes[new, d] - hashes[new, d - length] * powers[length - 1])
+            start = d - length
+            at, ids = pieces.find(whole - hashes[start, new] * powers[length - 1])
             if not len(at):
                 continue
-            before = row[new[at], d - length]
-            score, other = best[before, d - length] + pieces.scores[ids], second[before, d - length] + pieces.scores[ids]
+            before = row[start, new[at]]
+            score, other = best[start, before] + pieces.scores[ids], second[start, before] + pieces.scores[ids]
             if length == 1:
                 # The piece replaces the unknown character.
-                top[at], runner[at], chosen[at], count[at] = score, other, ids, tokens[before, d - 1] + 1
+                top[at], runner[at], chosen[at], count[at] = score, other, ids, tokens[start, before] + 1
                 continue
             better = score > top[at]
             runner[at] = np.maximum(np.maximum(runner[at], other), np.where(better, top[at], score))
             up = at[better]
-            top[up], chosen[up], count[up] = score[better], ids[better], tokens[before[better], d - length] + 1
-        best[new, d], second[new, d], tokens[new, d], piece[new, d] = top, runner, count, chosen
+            top[up], chosen[up], count[up] = score[better], ids[better], tokens[start, before[better]] + 1
+        best[d, new], second[d, new], tokens[d, new], piece[d, new] = top, runner, count, chosen
     return Trie(words, size, row, best, second, tokens, piece)
 
 
 def tries(words: set[str], pieces: Pieces) -> Iterator[Trie]:
     """Tries of distinct pre-tokens, by length class, so that a very long one
     does not widen the arrays of the others."""
-    classes: dict[int, list[str]] = {}
-    for word in words:
-        classes.setdefault(max(len(word) - 1, 15).bit_length(), []).append(word)
-    for width, group in sorted(classes.items()):
-        step = max(1, (1 << 20) >> width)
-        group.sort()
+    left, width = sorted(words), 16
+    while left:
+        group = [w for w in left if len(w) <= width]
+        left = [w for w in left if len(w) > width]
+        step = max(1, (1 << 20) // width)
         for start in range(0, len(group), step):
             yield forward(group[start : start + step], pieces)
+        width *= 2

@@ -51,7 +51,7 @@ def test_counts_are_those_of_the_best_path(pieces):
 def test_shared_prefixes_score_as_alone(pieces):
     words = [SPACE + w for w in ("in", "inter", "internal", "internet", "intern", "other")]
     together = {w: s for trie in tries(set(words), pieces) for w, s in zip(trie.words, trie.ends(trie.best))}
-    assert together == {w: next(tries({w}, pieces)).best[0, len(w)] for w in words}
+    assert together == {w: next(tries({w}, pieces)).best[len(w), 0] for w in words}
 
 
 def test_round_trip(spark, pieces):
