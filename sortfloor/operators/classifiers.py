@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sortfloor.session import checkpointed
+
 # Largest block of labelled rows (rows x features x 8 bytes) shipped to every
 # executor for nearest-neighbour search; larger sets are searched in blocks.
 KNN_BROADCAST_BYTES = 256 * 1024 * 1024
@@ -272,7 +274,7 @@ class VoteModel:
         scaled = train.select("row_id", scale(F.col("features"), mean, std).alias("vec"), "y")
         # Iterative learners run one Spark job per step, so the training set
         # is held in as few partitions as its size allows.
-        scaled = scaled.coalesce(training_partitions(train)).checkpoint()
+        scaled = scaled.coalesce(training_partitions(train)).transform(checkpointed)
         n_classes = len(labels)
         jobs = {}
         with ThreadPoolExecutor(max_workers=threads) as pool:

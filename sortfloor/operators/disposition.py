@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortfloor.functions.columns import measure_or_zero, product_code
+from sortfloor.functions.columns import measure_or_zero, parse_time, product_code
 from sortfloor.operators import yields
 from sortfloor.schemas import MEASUREMENTS
 
@@ -188,3 +188,24 @@ def retest_training_rows(export: DataFrame) -> DataFrame:
     outcome = die_passes(export).where(F.col("retested") == 1).select(*DIE, F.col("retest_good").alias("label"))
     return rows.join(outcome, DIE).dropDuplicates(["row_id"]).select(
         "row_id", "product_type", "testprgrev", "features", F.col("label").cast("int"))
+
+
+def final_dies(export: DataFrame) -> DataFrame:
+    """Every die's result after all retests and insertions.
+
+    In each insertion the last test counts: the latest sub-step, then the
+    latest begin, then the largest sbin.  A die is good if it passed all its
+    insertions; else it has the sbin of the first insertion that it failed.
+    Rows without a wafer, position or sbin are ignored."""
+    placed = export.select(
+        product_code("producttype").alias("product_type"), "lot", "wafer", "x", "y", "measstep", "sbin",
+        F.struct("submeasstep", parse_time("begintimestamp").alias("begin"), "sbin").alias("test"),
+    ).where("wafer is not null and x is not null and y is not null and sbin is not null")
+    die = ["product_type", "lot", "wafer", "x", "y"]
+    steps = placed.groupBy(*die, "measstep").agg(F.max("test")["sbin"].alias("last"), F.bool_or(F.col("sbin") != 0).alias("failed"))
+    dies = steps.groupBy(*die).agg(
+        F.count("*").cast("int").alias("insertions"), F.bool_and(F.col("last") == 0).alias("good"),
+        F.min(F.when(F.col("last") != 0, F.struct("measstep", "last")))["last"].alias("first_failure"),
+        F.bool_or("failed").alias("failed"))
+    return dies.select(*die, "insertions", "good", F.coalesce("first_failure", F.lit(0)).alias("final_sbin"),
+                       (F.col("good") & F.col("failed")).alias("recovered"))

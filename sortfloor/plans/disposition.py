@@ -78,3 +78,8 @@ def model_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_key_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product, version and artefact parts of each registry name."""
     return R.key_parts(read_table(spark, base_dir, "model_registry"))
+
+
+def final_die_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final result of every die after all retests and insertions."""
+    return D.final_dies(read_die_export(spark, base_dir))

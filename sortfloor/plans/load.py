@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortfloor.operators import ingest, yields
-from sortfloor.functions.columns import round5
+from sortfloor.functions.columns import product_code, round5
 from sortfloor.schemas import LOT_INFO_COLUMNS
-from sortfloor.session import storage_root
-from sortfloor.sources.tables import Store, read_die_export, read_table
+from sortfloor.session import checkpointed, storage_root
+from sortfloor.sources.tables import Store, read_die_export, read_mixed_exports, read_table
 
 STORED_TABLES = ["die_export", "lot_info", "lot_stats", "model_registry", "wafer_maps", "retest_samples",
                  "stdf_files"]
@@ -85,14 +85,29 @@ def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def die_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export rows that cannot enter yield or map work, with the reason.
 
-    The rows are written to the store's ``die_quarantine`` table (replaced
-    per run) and read back from there."""
+    They are written to the store's ``die_quarantine`` table and the other
+    rows, unchanged, to ``accepted_dies``; both are replaced per run."""
     store = store_for(spark, base_dir)
-    _, held = ingest.split_quarantine(read_die_export(spark, base_dir))
+    passed, held = ingest.split_quarantine(read_die_export(spark, base_dir))
+    store.replace(passed, "accepted_dies")
     store.replace(held, "die_quarantine")
     return store.read("die_quarantine")
 
 
+def mixed_dies(store: Store, paths: list[str]) -> DataFrame:
+    """Die records of text exports whose measurements are not known beforehand.
+
+    The measurements that each file brought are listed in the store's table
+    ``export_measurements``."""
+    rows, brought = read_mixed_exports(store.spark, paths)
+    listed = [(path, name) for path, names in brought.items() for name in names]
+    store.replace(store.spark.createDataFrame(listed, "path string, measurement string"), "export_measurements")
+    numbers = [F.col(c).try_cast("int").alias(c) for c in ("site_no", "x", "y", "sbin", "hbin")]
+    return rows.select(
+        "lot", "wafer", product_code("producttype").alias("product_type"), F.col("measstep").alias("insertion"), "submeasstep",
+        "testprgname", "testprgrev", "begintimestamp", "endtimestamp", *numbers, "measurements")
+
+
 # ------------------------------------------------------------- load jobs ---
 
 def task_for(history: DataFrame) -> int:
@@ -103,16 +118,13 @@ def task_for(history: DataFrame) -> int:
 def load_history(store: Store, export: DataFrame, history: DataFrame, task_id: int) -> DataFrame | None:
     """Write the task's new dies, then its history rows; returns the history
     rows, or None when no die is new (nothing is written then)."""
-    dies = ingest.uncovered_dies(export, history).withColumn("task_id", F.lit(task_id).cast("bigint"))
-    kept = ingest.drop_empty_columns(dies)
-    store.write_task_partition(kept, "new_dies")
-    written = store.spark.read.parquet(f"{store.path('new_dies')}/task_id={task_id}")
-    rows = ingest.history_rows(written, F.lit(task_id))
-    if rows.isEmpty():
+    dies = checkpointed(ingest.uncovered_dies(export, history).withColumn("task_id", F.lit(task_id).cast("bigint")))
+    if dies.isEmpty():
         return None
+    store.write_task_partition(ingest.drop_empty_columns(dies), "new_dies")
+    rows = ingest.history_rows(dies, F.lit(task_id))
     store.write_task_partition(rows, "lot_info")
-    return store.spark.read.parquet(f"{store.path('lot_info')}/task_id={task_id}").withColumn(
-        "task_id", F.lit(task_id).cast("bigint")).select(*LOT_INFO_COLUMNS)
+    return store.read_task("lot_info", task_id, rows.schema)
 
 
 def lot_info_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,8 +159,7 @@ def lot_data_table(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = lot_data_rows(new, read_table(spark, base_dir, "lot_stats"), task)
     store = store_for(spark, base_dir)
     store.write_task_partition(rows, "lot_data")
-    return spark.read.parquet(f"{store.path('lot_data')}/task_id={task}").withColumn(
-        "task_id", F.lit(task).cast("bigint")).select(*LOT_DATA_COLUMNS)
+    return store.read_task("lot_data", task, rows.schema)
 
 
 def lot_stats_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import statistics
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from sortfloor.plans.load import model_store, store_for
 from sortfloor.plans.maps import grid_feature_vectors, polar_feature_vectors
 from sortfloor.operators import maps as M
 from sortfloor.schemas import FEATURE_NAMES, GRID_PATTERN_LABELS, PATTERN_LABELS, RETEST_FEATURES
+from sortfloor.session import checkpointed
 from sortfloor.sources import models as registry
 from sortfloor.sources.tables import read_table, write_text
 
@@ -90,12 +92,13 @@ def pattern_training_set(spark: SparkSession, base_dir: str, feature_set: str =
         .where(F.col("y") >= 0)
 
 
-def fingerprint(keys: DataFrame, key: str, label: str) -> str:
-    """A short digest of a training set's keys and labels; the split is a
-    function of these and the seed, so it needs no part of its own."""
+def fingerprint(keys: DataFrame, key: str, label: str, content: str, params: dict) -> str:
+    """A short digest of a training set's keys, labels and ``content`` (the
+    column that features come from) and of the training parameters; the split
+    is a function of these and the seed, so it needs no part of its own."""
     r = keys.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.xxhash64(key, label) % F.lit(1_000_000_007)).alias("h")).first()
-    return f"v{MODEL_VERSION}s{SEED}n{r['n']}h{r['h']}"
+                 F.sum(F.xxhash64(key, label, content) % F.lit(1_000_000_007)).alias("h")).first()
+    return f"v{MODEL_VERSION}s{SEED}n{r['n']}h{r['h']}p{zlib.crc32(repr(sorted(params.items())).encode())}"
 
 
 def is_empty_set(tag: str) -> bool:
@@ -116,7 +119,7 @@ def cross_validate_rows(kind: str, train: DataFrame, labels: list, names: list[s
                         folds: int = FOLDS) -> list[dict]:
     """Per fold: the vote model (with its own scaling) fitted on the other
     folds and scored on this one.  Folds are fitted concurrently."""
-    dealt = sampling.assign_folds(train, "y", ["row_id"], folds, SEED).checkpoint()
+    dealt = sampling.assign_folds(train, "y", ["row_id"], folds, SEED).transform(checkpointed)
 
     def one(f):
         fit_rows = dealt.where(F.col("fold") != f)
@@ -134,7 +137,7 @@ def cross_validate_rows(kind: str, train: DataFrame, labels: list, names: list[s
 
 def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
            params: dict, with_cv: bool = True) -> tuple[VoteModel, dict, DataFrame]:
-    rows = rows.checkpoint()
+    rows = rows.transform(checkpointed)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -149,7 +152,7 @@ def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
         F.element_at(names_arr, F.col("predicted") + 1).alias("predicted"), "prob")
     for member in (("forest", "mlp") if kind == "retest" else ("boosted",)):
         held = held.join(_member_scores(model, test, member).withColumnRenamed("prob", f"{member}_prob"), "row_id")
-    held = held.checkpoint()
+    held = held.transform(checkpointed)
     test_acc = held.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double"))).first()[0]
     metrics = {
         "cv_accuracy_mean": statistics.fmean(accs) if accs else None,
@@ -189,30 +192,31 @@ def _setup(spark: SparkSession, base_dir: str, kind: str):
         from sortfloor.schemas import MEASUREMENTS
         rows = die_retest_training_set(spark, base_dir)
         return rows, RETEST_LABELS, list(MEASUREMENTS), RETEST_PARAMS, "die_retest", \
-            lambda: fingerprint(die_retest_rows(spark, base_dir), "row_id", "label")
+            lambda: fingerprint(die_retest_rows(spark, base_dir), "row_id", "label", "features", RETEST_PARAMS)
     if kind == "retest":
         rows = retest_training_set(spark, base_dir)
         keys = retest_rows(spark, base_dir).where(F.col("label").isNotNull())
         return rows, RETEST_LABELS, RETEST_FEATURE_NAMES, RETEST_PARAMS, "retest_samples", \
-            lambda: fingerprint(keys, "row_id", "label")
+            lambda: fingerprint(keys, "row_id", "label", "features", RETEST_PARAMS)
     polar = kind == "pattern"
     rows = pattern_training_set(spark, base_dir, "polar" if polar else "grid")
     labels = PATTERN_LABELS if polar else GRID_PATTERN_LABELS
     return rows, labels, FEATURE_NAMES, PATTERN_PARAMS, ("PR_polar" if polar else "PR_grid"), \
-        lambda: fingerprint(labelled_maps(spark, base_dir).where(F.col("label").isNotNull()), "map_id", "label")
+        lambda: fingerprint(
+            labelled_maps(spark, base_dir).where(F.col("label").isNotNull()), "map_id", "label", "cells", PATTERN_PARAMS)
 
 
-def registered(spark: SparkSession, base_dir: str, kind: str) -> dict | None:
+def registered(spark: SparkSession, base_dir: str, kind: str, retrain: bool = False) -> dict | None:
     """Registry row of the model of ``kind`` ('retest', 'pattern',
     'grid_pattern' or 'die_retest') trained on this folder's training set,
-    training and registering it first when none matches; None when the
-    folder has no training rows."""
+    training and registering it first when none matches or ``retrain`` asks
+    for it; None when the folder has no training rows."""
     store = model_store(spark)
     rows, labels, names, params, stem, digest = _setup(spark, base_dir, kind)
     tag = digest()
     if is_empty_set(tag):
         return None
-    found = registry.newest(store, MODEL_TYPES[kind], tag)
+    found = None if retrain else registry.newest(store, MODEL_TYPES[kind], tag)
     if found is not None:
         return found
     # The grid and die retest models only serve the report; they are
@@ -225,8 +229,8 @@ def registered(spark: SparkSession, base_dir: str, kind: str) -> dict | None:
     return registry.newest(store, MODEL_TYPES[kind], tag)
 
 
-def _required(spark: SparkSession, base_dir: str, kind: str) -> dict:
-    found = registered(spark, base_dir, kind)
+def _required(spark: SparkSession, base_dir: str, kind: str, retrain: bool = False) -> dict:
+    found = registered(spark, base_dir, kind, retrain)
     if found is None:
         raise ValueError(f"{base_dir} holds no training rows for the {kind} model")
     return found
@@ -240,8 +244,8 @@ def trained(spark: SparkSession, base_dir: str, kind: str) -> tuple[VoteModel, d
     return registry.load_model(found["path"]), registry.load_metrics(store, found["path"]), rows
 
 
-def metrics_of(spark: SparkSession, base_dir: str, kind: str) -> dict:
-    found = _required(spark, base_dir, kind)
+def metrics_of(spark: SparkSession, base_dir: str, kind: str, retrain: bool = False) -> dict:
+    found = _required(spark, base_dir, kind, retrain)
     return registry.load_metrics(model_store(spark), found["path"])
 
 
@@ -277,7 +281,7 @@ def knn_classify(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = retest_rows(spark, base_dir, finite=False).where(F.col("label").isNotNull())
     mean, std = fit_scaler(rows, "features", RETEST_FEATURES)
     ref = rows.select("row_id", scale(F.col("features"), mean, std).alias("vec"),
-                      F.col("label").cast("long").alias("y")).checkpoint()
+                      F.col("label").cast("long").alias("y")).transform(checkpointed)
     pred = knn_predict(ref.select("row_id", "vec"), ref, 2, RETEST_PARAMS["neighbours"], exclude_self=True)
     out = pred.join(rows.select("row_id", "label"), "row_id")
     p = F.col("prob")[1]
@@ -333,14 +337,14 @@ def _metric_rows(spark: SparkSession, metrics: dict, names: list[str]) -> DataFr
 
 def train_retest_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train, cross-validate and register the retest vote model; its metrics."""
-    metrics = metrics_of(spark, base_dir, "retest")
+    metrics = metrics_of(spark, base_dir, "retest", retrain=True)
     return _metric_rows(spark, metrics, ["cv_accuracy_mean", "cv_accuracy_std", "train_accuracy",
                                          "test_accuracy", "majority_share"])
 
 
 def train_pattern_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train, cross-validate and register the pattern vote model; its metrics."""
-    metrics = metrics_of(spark, base_dir, "pattern")
+    metrics = metrics_of(spark, base_dir, "pattern", retrain=True)
     return _metric_rows(spark, metrics, ["cv_accuracy_mean", "cv_accuracy_std", "train_accuracy",
                                          "test_accuracy"])
 
@@ -491,7 +495,7 @@ def score_wafer_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     pattern.check(len(FEATURE_NAMES), PATTERN_LABELS)
     retest.check(RETEST_FEATURES, RETEST_LABELS)
     maps = labelled_maps(spark, base_dir)
-    feats = polar_feature_vectors(maps).select(F.col("map_id").alias("row_id"), "features").checkpoint()
+    feats = polar_feature_vectors(maps).select(F.col("map_id").alias("row_id"), "features").transform(checkpointed)
     pp = pattern.predict(feats).select("row_id", _labelled(F.col("prob"), pattern.labels).alias("pattern"))
     rp = retest.predict(feats.select("row_id", F.slice("features", 1, RETEST_FEATURES).alias("features"))) \
         .select("row_id", F.col("predicted").alias("retest_pass"))
@@ -519,7 +523,7 @@ def wafer_signatures_of(spark: SparkSession, base_dir: str, dies: DataFrame) ->
     """(lot, wafer, sbin, signature) of the failure maps of ``dies``."""
     model = newest_model(spark, base_dir, "grid_pattern")
     masks = M.failure_mask(dies)
-    feats = grid_feature_vectors(masks).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
+    feats = grid_feature_vectors(masks).withColumn("row_id", F.monotonically_increasing_id()).transform(checkpointed)
     pred = model.predict(feats.where(F.col("features").isNotNull()).select("row_id", "features"))
     sig = pred.select("row_id", _labelled(F.col("prob"), model.labels).alias("signature"))
     return feats.join(sig, "row_id", "left").select(*M.MAP_KEY, "signature")

@@ -24,6 +24,7 @@ from sortfloor.operators import ingest, yields
 from sortfloor.plans.load import lot_data_rows
 from sortfloor.plans.report import report_rows
 from sortfloor.schemas import LOT_INFO_COLUMNS, LOT_INFO_SCHEMA
+from sortfloor.session import checkpointed
 from sortfloor.sources.tables import Store
 
 
@@ -56,7 +57,7 @@ def load(spark: SparkSession, export: DataFrame, store: Store, seed_history: Dat
         committed = history.where(F.col("task_id") == task)
         if not committed.isEmpty():
             raise RuntimeError(f"task {task} is already committed")
-    dies = ingest.uncovered_dies(export, history).withColumn("task_id", F.lit(task).cast("bigint")).checkpoint()
+    dies = ingest.uncovered_dies(export, history).withColumn("task_id", F.lit(task).cast("bigint")).transform(checkpointed)
     if dies.isEmpty():
         return None
     store.write_task_partition(ingest.drop_empty_columns(dies), "new_dies")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from sortfloor.operators import disposition as D
 from sortfloor.operators import ingest, yields
 from sortfloor.plans.load import store_for, task_for
+from sortfloor.session import checkpointed
 from sortfloor.sources.tables import read_die_export, read_table
 
 REPORT_COLUMNS = ["task_id", "product_type", "lot", "wafer", "sbin", "insertion", "yield", "offset", "pf",
@@ -97,7 +98,7 @@ def predicted_recoveries(spark: SparkSession, base_dir: str, new_dies: DataFrame
         return None
     model = load_model(found["path"])
     failing = D.failing_dies(new_dies.where(F.col("submeasstep") == "A")) \
-        .withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
+        .withColumn("row_id", F.monotonically_increasing_id()).transform(checkpointed)
     feats = F.array(*[F.col(n) if n in failing.columns else F.lit(0.0) for n in model.feature_names])
     scored = model.predict(failing.select("row_id", feats.alias("features"))) \
         .select("row_id", F.col("prob")[1].alias("p_pass"))
@@ -119,7 +120,7 @@ def disposition_report(spark: SparkSession, base_dir: str, signatures: bool = Tr
     history = read_table(spark, base_dir, "lot_info")
     task = task_for(history)
     new = ingest.uncovered_dies(export, history).drop("product_type", "test_mode", "test_program",
-                                                       "begin_ts", "end_ts").checkpoint()
+                                                       "begin_ts", "end_ts").transform(checkpointed)
     sigs = wafer_signatures_of(spark, base_dir, new) if signatures else None
     recoverable = predicted_recoveries(spark, base_dir, new)
     rows = report_rows(new, read_table(spark, base_dir, "lot_stats"), sigs, task, recoverable)

@@ -22,8 +22,8 @@ def decoded(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     recs, errs = stdf.records(read_table(spark, base_dir, "stdf_files"))
     parts = recs.withColumn("reason", F.lit(None).cast("string")).unionByName(
         errs.select("path", "reason"), allowMissingColumns=True)
-    parts.write.mode("overwrite").parquet(store.path("stdf_records"))
-    all_rows = spark.read.parquet(store.path("stdf_records"))
+    store.replace(parts, "stdf_records")
+    all_rows = store.read("stdf_records")
     return (all_rows.where(F.col("reason").isNull()).drop("reason"),
             all_rows.where(F.col("reason").isNotNull()).select("path", "reason"))
 
@@ -32,16 +32,16 @@ def stdf_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per record of every decodable tester log, in file order.
 
     The typed table of every record type found and the error table are
-    written to the store beside the records."""
+    written to the store beside the records, as new versions: results of
+    earlier calls stay readable."""
     store = store_for(spark, base_dir)
     recs, errs = decoded(spark, base_dir)
-    errs.write.mode("overwrite").parquet(store.path("stdf_errors"))
+    store.replace(errs, "stdf_errors")
     present = {r["rec_name"] for r in recs.select("rec_name").distinct().collect()}
     for name in sorted(n for n in stdf.LAYOUTS if n in present):
-        stdf.typed(recs, name).write.mode("overwrite").parquet(f"{store.path('stdf_tables')}/{name}")
-    recs.where(F.col("rec_name").isin("UNK", "STR", "PSR", "NMR", "CNR", "SSR", "CDR")).select(
-        "path", "seq", "rec_typ", "rec_sub", "body").write.mode("overwrite").parquet(
-        f"{store.path('stdf_tables')}/raw")
+        store.replace(stdf.typed(recs, name), f"stdf_tables/{name}")
+    store.replace(recs.where(F.col("rec_name").isin("UNK", "STR", "PSR", "NMR", "CNR", "SSR", "CDR")).select(
+        "path", "seq", "rec_typ", "rec_sub", "body"), "stdf_tables/raw")
     return recs.select("path", "seq", "rec_name", "rec_typ", "rec_sub", "body_length")
 
 
@@ -102,15 +102,10 @@ def stdf_dies(spark: SparkSession, base_dir: str) -> DataFrame:
                                                      "soft_bin", "x_coord", "y_coord")
     ptr = parts.where(F.col("kind") == "PTR").select("path", "seq", "head_num", "site_num", "part_seq", "test_num",
                                                      "result")
-    # Each PTR belongs to the first PRR of its head and site after it.
-    marks = parts.where(F.col("kind").isin("PTR", "PRR")).select(
-        "path", "seq", "head_num", "site_num", "kind")
-    fw = Window.partitionBy("path", "head_num", "site_num").orderBy("seq").rowsBetween(
-        Window.currentRow, Window.unboundedFollowing)
-    next_prr = marks.withColumn("prr_seq", F.first(F.when(F.col("kind") == "PRR", F.col("seq")),
-                                                   ignorenulls=True).over(fw)).where(F.col("kind") == "PTR") \
-        .select("path", "seq", "prr_seq")
-    tests = ptr.join(next_prr, ["path", "seq"]).groupBy("path", "prr_seq", "part_seq", "test_num").agg(
+    # A PRR has the results since its part's PIR, also if it is not the part's first.
+    ends = prr.select("path", "head_num", "site_num", "part_seq", F.col("seq").alias("prr_seq"))
+    tests = ptr.join(ends, ["path", "head_num", "site_num", "part_seq"]).where("seq < prr_seq").groupBy(
+        "path", "prr_seq", "part_seq", "test_num").agg(
         F.max_by("result", "seq").alias("result"))
     results = tests.groupBy("path", "prr_seq", "part_seq").agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("test_num").cast("bigint"), "result"))).alias("results"))
@@ -167,5 +162,5 @@ def stdf_export(spark: SparkSession, base_dir: str) -> DataFrame:
     store = store_for(spark, base_dir)
     recs, _ = decoded(spark, base_dir)
     files = stdf.export_files(recs)
-    files.write.mode("overwrite").parquet(store.path("stdf_export"))
-    return spark.read.parquet(store.path("stdf_export"))
+    store.replace(files, "stdf_export")
+    return store.read("stdf_export")

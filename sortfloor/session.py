@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORAGE_CONF = "sortfloor.storage.dir"
 
@@ -51,6 +51,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` cut from its lineage by a copy in the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def storage_root(spark: SparkSession) -> str:
     """Root folder of the stored tables (lot_info, lot_data, lot_stats, ...).
 

@@ -57,7 +57,7 @@ def register(store: Store, model: VoteModel, stem: str, model_type: str, accurac
     write_text(spark, f"{folder}/scaler/scaler.json", json.dumps({"mean": model.mean, "std": model.std}))
     write_text(spark, f"{folder}/header/header.csv", ";".join(model.feature_names))
     write_text(spark, f"{folder}/metrics.json", json.dumps(metrics or {}))
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = [
         (stem + MODEL_SUFFIX, now, f"{folder}/model", model_type, accuracy, now.date(), product, version, None),
         (stem + SCALER_SUFFIX, now, f"{folder}/scaler", model_type, accuracy, now.date(), product, version, None),

@@ -12,10 +12,13 @@ one is complete.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sortfloor.functions.columns import parse_measure
 from sortfloor.schemas import DIE_EXPORT_SCHEMA
 from sortfloor.session import table_path
 
@@ -50,14 +53,15 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 
 def conform(df: DataFrame, schema=DIE_EXPORT_SCHEMA) -> DataFrame:
     """Cast to the declared export schema; absent columns are null and
-    text that does not fit a numeric column becomes null."""
+    text that does not fit a numeric column becomes null.  Columns that the
+    schema does not know, such as new measurements, follow as they are."""
     cols = []
     for f in schema.fields:
         if f.name in df.columns:
             cols.append(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(f"`{c}`") for c in df.columns if c not in schema.names])
 
 
 def read_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -73,6 +77,28 @@ def read_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return out
 
 
+def read_mixed_exports(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Text exports with any measurement columns, and the measurements that
+    each file brought.
+
+    A column whose header holds ``;`` is a measurement, named by the text
+    before it.  All measurements of a row go to the map ``measurements``, which
+    leaves out those without a number.  Columns are matched by name; a file in
+    which two names become equal is refused, and empty text becomes null.
+    """
+    parts, brought = [], {}
+    for path in paths:
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        rows = normalize_headers(raw)
+        names = sorted(c.split(";", 1)[0].strip().lower() for c in raw.columns if ";" in c)
+        brought[path] = names
+        found = F.array(*[F.struct(F.lit(n).alias("name"), parse_measure(F.col(f"`{n}`")).alias("value")) for n in names])
+        numbers = F.filter(found, lambda m: m["value"].isNotNull()) if names else F.array().cast("array<struct<name:string,value:double>>")
+        keys = [F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns if c not in names]
+        parts.append(rows.select(*keys, F.map_from_entries(numbers).alias("measurements")))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), brought
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema, sep: str = ",", encoding: str = "UTF-8",
                    header: bool = True) -> DataFrame:
     """A CSV extract read with a declared schema, separator and encoding
@@ -147,10 +173,20 @@ class Store:
         return path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
+        """The current version of a replaced table, or all tasks of an appended
+        one with the columns that any of them has."""
         pointer = read_text(self.spark, f"{self.path(name)}/CURRENT")
         if pointer:
             return self.spark.read.parquet(f"{self.path(name)}/{pointer.strip()}")
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.option("mergeSchema", True).parquet(self.path(name))
+
+    def read_task(self, name: str, task_id: int, schema: T.StructType) -> DataFrame:
+        """One task's rows of an appended table; empty if the task wrote none."""
+        path = f"{self.path(name)}/task_id={task_id}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.parquet(path).withColumn("task_id", F.lit(task_id).cast("bigint"))
+        return rows.select(*schema.names)
 
     def write_task_partition(self, df: DataFrame, name: str) -> None:
         """Append rows by ``task_id``; a task that is written again replaces

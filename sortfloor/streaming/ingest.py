@@ -7,7 +7,8 @@ one load task.  Per batch, in order:
    the next task id is its largest id + 1;
 2. a marker ``epoch -> task id`` is written before anything else, so a batch
    replayed after a failure reuses its task id and sees the history as it
-   stood before its first attempt;
+   stood before its first attempt; markers lie with the stream's checkpoint,
+   as a new checkpoint counts its batches from 0 again;
 3. the batch's new dies (not covered by that history) are written to the
    task's partition of ``new_dies``, its yields to ``lot_data`` when asked,
    and its history rows to ``lot_info`` last;
@@ -19,13 +20,19 @@ checkpoint resumes after the last committed batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortfloor.operators import ingest
-from sortfloor.plans.load import LOT_DATA_COLUMNS, lot_data_rows
+from sortfloor.plans.load import LOT_DATA_COLUMNS, lot_data_rows, store_for
 from sortfloor.schemas import DIE_EXPORT_SCHEMA, LOT_INFO_COLUMNS, LOT_INFO_SCHEMA
-from sortfloor.sources.tables import Store, read_text, write_text
+from sortfloor.session import checkpointed
+from sortfloor.sources.tables import Store, read_export_csv, read_table, read_text, write_text
+
+#: What Spark lists of each file.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class IncrementalLoad:
@@ -36,9 +43,10 @@ class IncrementalLoad:
         self.spark, self.store, self.name = spark, store, name
         self.seed = seed_history.select(*LOT_INFO_COLUMNS)
         self.limits = limits
+        self.markers = f"{store.path('stream_epochs')}/{name}"
 
     def _marker(self, epoch: int) -> str:
-        return f"{self.store.path('stream_epochs')}/{self.name}/{epoch}"
+        return f"{self.markers}/{epoch}"
 
     def history(self, before_task: int | None = None) -> DataFrame:
         h = self.seed
@@ -58,7 +66,7 @@ class IncrementalLoad:
             history = self.history()
             task = int(ingest.next_task_id(history).first()["task_id"])
         dies = ingest.uncovered_dies(batch, history).withColumn("task_id", F.lit(task).cast("bigint"))
-        dies = dies.checkpoint()
+        dies = dies.transform(checkpointed)
         if dies.isEmpty():
             return
         if not marker:
@@ -71,10 +79,18 @@ class IncrementalLoad:
 
     def run(self, folder: str, checkpoint: str, file_format: str = "parquet", files_per_batch: int = 1):
         """Process every file that has arrived, one batch per
-        ``files_per_batch`` files, and stop."""
-        reader = self.spark.readStream.schema(DIE_EXPORT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-        stream = reader.option("header", True).csv(folder) if file_format == "csv" else reader.parquet(folder)
-        q = (stream.writeStream.foreachBatch(lambda df, epoch: self.apply(df, epoch))
+        ``files_per_batch`` files, and stop.
+
+        Text exports may list their columns in any order: a batch names its
+        files, and each is read by its own header."""
+        self.markers = f"{checkpoint.rstrip('/')}/load_tasks"
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        if file_format == "csv":
+            stream = reader.format("binaryFile").schema(FILE_SCHEMA).load(folder).select("path")
+            step = lambda df, epoch: self.apply(read_export_csv(self.spark, [r["path"] for r in df.collect()]), epoch)
+        else:
+            stream, step = reader.schema(DIE_EXPORT_SCHEMA).parquet(folder), self.apply
+        q = (stream.writeStream.foreachBatch(step)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         q.awaitTermination()
         return q
@@ -91,3 +107,24 @@ class IncrementalLoad:
                                               "lot string, wafer string, site int, insertion string, sbin int, "
                                               "hbin int, qty bigint, yield double, offset double")
         return self.spark.read.parquet(self.store.path("lot_data")).select(*LOT_DATA_COLUMNS)
+
+
+def stream_table(spark: SparkSession, base_dir: str, with_yields: bool) -> IncrementalLoad:
+    """Load the folder's die export as a new stream; the table is read where it lies."""
+    run = f"{store_for(spark, base_dir).root}/stream-{uuid.uuid4().hex}"
+    limits = read_table(spark, base_dir, "lot_stats") if with_yields else None
+    loader = IncrementalLoad(spark, Store(spark, f"{run}/tables"), read_table(spark, base_dir, "lot_info"), limits)
+    # A stream takes a single file only by a pattern.  All files that are there
+    # form one batch, so the result equals a batch load.
+    loader.run(f"{base_dir}/die_export.parque[t]", f"{run}/checkpoint", files_per_batch=1_000_000)
+    return loader
+
+
+def incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History rows that the stream over die_export appends."""
+    return stream_table(spark, base_dir, with_yields=False).appended_history()
+
+
+def incremental_yield_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lot, wafer and site yields that the stream over die_export appends."""
+    return stream_table(spark, base_dir, with_yields=True).appended_yields()

@@ -54,3 +54,23 @@ def test_replayed_batch_keeps_its_task(spark, tmp_path):
     assert [(r.task_id, r.lot) for r in rows] == [(1, "L9")]
     dies = spark.read.parquet(store.path("new_dies")).where(F.col("task_id") == 1).count()
     assert dies == 3
+
+
+def test_text_exports_match_columns_by_name(spark, tmp_path):
+    folder, store = str(tmp_path / "arrivals"), Store(spark, str(tmp_path / "tables"))
+    rows = spark.createDataFrame(_export_rows("L5", 10, 3), DIE_EXPORT_SCHEMA)
+    swapped = rows.select(*reversed(rows.columns), F.lit("1.5").alias("fresh_test;mA"))
+    swapped.coalesce(1).write.option("header", True).csv(f"{folder}/a")
+    loader = IncrementalLoad(spark, store, spark.createDataFrame([], LOT_INFO_SCHEMA), None)
+    loader.run(f"{folder}/*", str(tmp_path / "ckpt"), file_format="csv")
+    assert [r.lot for r in loader.appended_history().collect()] == ["L5"]
+    assert [r.fresh_test for r in store.read("new_dies").collect()] == ["1.5"] * 3
+
+
+def test_a_new_checkpoint_keeps_earlier_tasks(spark, tmp_path):
+    store, seed = Store(spark, str(tmp_path / "tables")), spark.createDataFrame([], LOT_INFO_SCHEMA)
+    for i, lot in enumerate(("L1", "L2")):
+        spark.createDataFrame(_export_rows(lot, 10, 2), DIE_EXPORT_SCHEMA).write.parquet(str(tmp_path / lot))
+        loader = IncrementalLoad(spark, store, seed, None)
+        loader.run(str(tmp_path / lot), str(tmp_path / f"ckpt{i}"), files_per_batch=100)
+    assert sorted((r.task_id, r.lot) for r in loader.appended_history().collect()) == [(1, "L1"), (2, "L2")]
