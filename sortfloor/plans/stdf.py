@@ -40,7 +40,7 @@ def stdf_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     present = {r["rec_name"] for r in recs.select("rec_name").distinct().collect()}
     for name in sorted(n for n in stdf.LAYOUTS if n in present):
         store.replace(stdf.typed(recs, name), f"stdf_tables/{name}")
-    store.replace(recs.where(F.col("rec_name").isin("UNK", "STR", "PSR", "NMR", "CNR", "SSR", "CDR")).select(
+    store.replace(recs.where(F.col("rec_name") == "UNK").select(
         "path", "seq", "rec_typ", "rec_sub", "body"), "stdf_tables/raw")
     return recs.select("path", "seq", "rec_name", "rec_typ", "rec_sub", "body_length")
 

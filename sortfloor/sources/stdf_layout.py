@@ -58,6 +58,18 @@ LAYOUTS = {
             ("LOAD_ID", "Cn"), ("DIB_TYP", "Cn"), ("DIB_ID", "Cn"), ("CABL_TYP", "Cn"), ("CABL_ID", "Cn"),
             ("CONT_TYP", "Cn"), ("CONT_ID", "Cn"), ("LASR_TYP", "Cn"), ("LASR_ID", "Cn"), ("EXTR_TYP", "Cn"),
             ("EXTR_ID", "Cn")],
+    # Scan records of the 2007 extension.
+    "PSR": [("CONT_FLG", "B1"), ("PSR_INDX", "U2"), ("PSR_NAM", "Cn"), ("OPT_FLG", "B1"), ("TOTP_CNT", "U2"),
+            ("LOCP_CNT", "U2"), ("PAT_BGN", "LOCP_CNT*U8"), ("PAT_END", "LOCP_CNT*U8"), ("PAT_FILE", "LOCP_CNT*Cn"),
+            ("PAT_LBL", "LOCP_CNT*Cn"), ("FILE_UID", "LOCP_CNT*Cn"), ("ATPG_DSC", "LOCP_CNT*Cn"),
+            ("SRC_ID", "LOCP_CNT*Cn")],
+    "NMR": [("CONT_FLG", "B1"), ("NMR_INDX", "U2"), ("TOTM_CNT", "U2"), ("LOCM_CNT", "U2"),
+            ("PMR_INDX", "LOCM_CNT*U2"), ("ATPG_NAM", "LOCM_CNT*Cn")],
+    "CNR": [("CHN_NUM", "U2"), ("BIT_POS", "U4"), ("CELL_NAM", "Sn")],
+    "SSR": [("SSR_NAM", "Cn"), ("CHN_CNT", "U2"), ("CHN_LIST", "CHN_CNT*U2")],
+    "CDR": [("CONT_FLG", "B1"), ("CDR_INDX", "U2"), ("CHN_NAM", "Cn"), ("CHN_LEN", "U4"), ("SIN_PIN", "U2"),
+            ("SOUT_PIN", "U2"), ("MSTR_CNT", "U1"), ("M_CLKS", "MSTR_CNT*U2"), ("SLAV_CNT", "U1"),
+            ("S_CLKS", "SLAV_CNT*U2"), ("INV_VAL", "U1"), ("LST_CNT", "U2"), ("CELL_LST", "LST_CNT*Sn")],
     "WIR": [("HEAD_NUM", "U1"), ("SITE_GRP", "U1"), ("START_T", "U4"), ("WAFER_ID", "Cn")],
     "WRR": [("HEAD_NUM", "U1"), ("SITE_GRP", "U1"), ("FINISH_T", "U4"), ("PART_CNT", "U4"), ("RTST_CNT", "U4"),
             ("ABRT_CNT", "U4"), ("GOOD_CNT", "U4"), ("FUNC_CNT", "U4"), ("WAFER_ID", "Cn"), ("FABWF_ID", "Cn"),
@@ -95,6 +107,9 @@ LAYOUTS = {
     "DTR": [("TEXT_DAT", "Cn")],
 }
 
+# Scan test results are summed up in the same fields.
+LAYOUTS["STR"] = LAYOUTS["TSR"]
+
 # Type codes of the generic data (Vn) values.
 VN_TYPES = {0: "B0", 1: "U1", 2: "U2", 3: "U4", 4: "I1", 5: "I2", 6: "I4", 7: "R4", 8: "R8", 10: "Cn",
             11: "Bn", 12: "Dn", 13: "N1"}

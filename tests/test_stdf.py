@@ -101,3 +101,33 @@ def test_jobs_on_a_made_up_file(spark, tmp_path):
     exp = P.stdf_export(spark, d).collect()
     assert len(exp) == 1 and bytes(exp[0].content)[4] == 2
     assert P.stdf_ingest(spark, d).where(F.col("rec_name") == "UNK").count() == 0
+
+
+def test_generic_data_and_scan_records_round_trip():
+    values = [("U2", "7"), ("N1", "9"), ("Bn", "00ff"), ("Dn", "a1b2"), ("Cn", "text"), ("R8", "0.5"), ("B0", None)]
+    fields = {"FLD_CNT": len(values), "GEN_DATA": [{"type": t, "value": v} for t, v in values]}
+    assert stdf.decode_fields("GDR", stdf.encode_fields("GDR", fields), True) == fields
+    scan = {"CONT_FLG": 0, "NMR_INDX": 1, "TOTM_CNT": 2, "LOCM_CNT": 2, "PMR_INDX": [3, 4], "ATPG_NAM": ["a", "b"]}
+    assert stdf.decode_fields("NMR", stdf.encode_fields("NMR", scan), True) == scan
+
+
+def test_text_too_long_for_its_field_is_refused():
+    with pytest.raises(ValueError):
+        stdf.encode_fields("DTR", {"TEXT_DAT": "x" * 256})
+
+
+def test_second_part_result_keeps_the_earlier_tests(spark, tmp_path):
+    """A log made up for the test: one PIR, then test, PRR, test, PRR.  Results of
+    one job stay readable after the next has decoded the files again."""
+    from pyspark.sql import functions as F
+    from sortfloor.plans import stdf as P
+
+    test = lambda number: rec(15, 10, struct.pack("<IBBBBf", number, 1, 1, 0, 0, float(number)))
+    part = rec(5, 20, struct.pack("<BBBHHHhhI", 1, 1, 0, 1, 1, 0, 2, 3, 9))
+    log = rec(0, 10, bytes([2, 4])) + rec(5, 10, bytes([1, 1])) + test(10) + part + test(20) + part
+    files = spark.createDataFrame([("a.stdf", bytearray(log))], "path string, content binary")
+    files.withColumn("length", F.lit(len(log))).write.parquet(f"{tmp_path}/stdf_files.parquet")
+    records = P.stdf_ingest(spark, str(tmp_path))
+    found = [r.results for r in P.stdf_dies(spark, str(tmp_path)).orderBy("prr_seq").collect()]
+    assert found == [{10: 10.0}, {10: 10.0, 20: 20.0}]
+    assert records.count() == 6
