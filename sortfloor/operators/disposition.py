@@ -152,16 +152,18 @@ def align_features(failing: DataFrame, resolved: DataFrame, headers: DataFrame)
 def predicted_second_run(aligned: DataFrame, p_pass: DataFrame) -> DataFrame:
     """Second-run bin of each failing die: 0 when the retest model gives it
     a pass probability above 0.5, else its first-run bin.  ``aligned`` has
-    (row_id, lot, wafer, insertion, x, y, sbin_run1); ``p_pass`` has
+    (row_id, product_type, lot, wafer, insertion, x, y, sbin_run1); ``p_pass`` has
     (row_id, p_pass)."""
     j = aligned.join(p_pass, "row_id", "left")
     return j.withColumn("sbin_run2", F.when(F.col("p_pass") > 0.5, F.lit(0)).otherwise(F.col("sbin_run1")))
 
 
 def recoverable_dies(second_run: DataFrame) -> DataFrame:
-    """Per wafer, insertion and first-run bin: dies predicted to pass on retest."""
-    return second_run.groupBy("lot", "wafer", "insertion", F.col("sbin_run1").alias("sbin")).agg(
-        F.count_if(F.col("sbin_run2") == 0).cast("bigint").alias("recoverable"))
+    """Per product, wafer, insertion and first-run bin: distinct dies predicted
+    to pass on retest, however often each was probed."""
+    passing = F.when(F.col("sbin_run2") == 0, F.struct("x", "y"))
+    return second_run.groupBy("product_type", "lot", "wafer", "insertion", F.col("sbin_run1").alias("sbin")).agg(
+        F.count_distinct(passing).alias("recoverable"))
 
 
 def select_scope(rows: DataFrame, scope: str) -> DataFrame:

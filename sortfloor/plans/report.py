@@ -52,29 +52,27 @@ def report_rows(new_dies: DataFrame, prior_stats: DataFrame, signatures: DataFra
                 recoverable: DataFrame | None = None) -> DataFrame:
     """Report rows of one load; ``new_dies`` are raw export rows.
 
-    ``recoverable`` (lot, wafer, insertion, sbin, recoverable) replaces the
-    observed retest recoveries with predicted ones when a retest model for
-    the dies' measurements is available."""
+    ``recoverable`` (product_type, lot, wafer, insertion, sbin, recoverable)
+    replaces the observed retest recoveries with predicted ones when a retest
+    model for the dies' measurements is available.  A pass row of a wafer with
+    failing rows gets its first-pass good dies plus the retest counts of those
+    rows, over all insertions."""
     wafer_rows = yields.wafer_yield(new_dies)
     cands = yields.review_candidates(yields.limit_offset(wafer_rows, prior_stats))
     sites = D.failing_site_list(yields.site_yield(new_dies), prior_stats)
     causes = D.root_cause(cands, prior_stats, sites).select(*D.WAFER_BIN, "root_cause")
     observed = D.observed_recovery(new_dies).select(*D.WAFER_BIN, F.col("recovered").alias("_obs"))
-    if recoverable is None:
-        rec = observed.withColumnRenamed("_obs", "_rec")
-    else:
-        keys = cands.select("product_type", "lot", "wafer", "insertion", "sbin").distinct()
-        rec = keys.join(recoverable.withColumnRenamed("recoverable", "_rec"), ["lot", "wafer", "insertion", "sbin"])
-    proj = D.projected_good_dies(new_dies).select("product_type", "lot", "wafer", "insertion",
-                                                  F.col("projected_good").alias("_proj"))
+    rec = observed.withColumnRenamed("_obs", "_rec") if recoverable is None else recoverable.select(
+        *D.WAFER_BIN, F.col("recoverable").alias("_rec"))
+    wafer = ["product_type", "lot", "wafer"]
+    passed = D.projected_good_dies(new_dies).groupBy(*wafer).agg(F.sum("first_pass_good").alias("_passed"))
     j = join_same(cands, causes, D.WAFER_BIN)
     j = join_same(j, rec, D.WAFER_BIN)
     j = join_same(j, observed, D.WAFER_BIN)
-    j = join_same(j, proj, ["product_type", "lot", "wafer", "insertion"])
-    any_fail = F.max((F.col("sbin") != 0).cast("int")).over(Window.partitionBy("product_type", "lot", "wafer",
-                                                                                 "insertion"))
-    retest = F.when(F.col("sbin") != 0, F.coalesce(F.col("_rec"), F.lit(0))) \
-        .when(any_fail == 1, F.col("_proj"))
+    j = join_same(j, passed, wafer)
+    # Null on wafers without a failing row.
+    rescued = F.sum(F.when(F.col("sbin") != 0, F.coalesce("_rec", F.lit(0)))).over(Window.partitionBy(*wafer))
+    retest = F.when(F.col("sbin") != 0, F.coalesce("_rec", F.lit(0))).otherwise(F.coalesce("_passed", F.lit(0)) + rescued)
     j = j.withColumn("retest", retest.cast("bigint")).withColumn(
         "retest_observed", F.when(F.col("sbin") != 0, F.coalesce(F.col("_obs"), F.lit(0))).cast("bigint"))
     if signatures is not None:
@@ -102,7 +100,7 @@ def predicted_recoveries(spark: SparkSession, base_dir: str, new_dies: DataFrame
     feats = F.array(*[F.col(n) if n in failing.columns else F.lit(0.0) for n in model.feature_names])
     scored = model.predict(failing.select("row_id", feats.alias("features"))) \
         .select("row_id", F.col("prob")[1].alias("p_pass"))
-    second = D.predicted_second_run(failing.select("row_id", "lot", "wafer", "insertion", "x", "y", "sbin_run1"),
+    second = D.predicted_second_run(failing.select("row_id", "product_type", "lot", "wafer", "insertion", "x", "y", "sbin_run1"),
                                     scored)
     return D.recoverable_dies(second)
 

@@ -70,11 +70,12 @@ def test_limit_arithmetic(spark):
 def test_predicted_recoveries_feed_the_report(spark):
     dies = _wafer(spark)
     empty = spark.createDataFrame([], STATS)
-    aligned = spark.createDataFrame([(1, "L1", "1", "S1", 2, 0, 5), (2, "L1", "1", "S1", 3, 0, 5),
-                                     (3, "L1", "1", "S1", 4, 0, 5)],
-                                    "row_id long, lot string, wafer string, insertion string, x int, y int, "
-                                    "sbin_run1 int")
-    scores = spark.createDataFrame([(1, 0.9), (2, 0.2), (3, 0.7)], "row_id long, p_pass double")
+    product = dies.first()["producttype"][:11]
+    # The last die was probed twice and counts once.
+    aligned = spark.createDataFrame([(i, product, "L1", "1", "S1", x, 0, 5) for i, x in ((1, 2), (2, 3), (3, 4), (4, 4))],
+                                    "row_id long, product_type string, lot string, wafer string, insertion string, "
+                                    "x int, y int, sbin_run1 int")
+    scores = spark.createDataFrame([(1, 0.9), (2, 0.2), (3, 0.7), (4, 0.8)], "row_id long, p_pass double")
     rec = D.recoverable_dies(D.predicted_second_run(aligned, scores))
     assert [(r.sbin, r.recoverable) for r in rec.collect()] == [(5, 2)]
     rows = {r.sbin: r for r in report_rows(dies, empty, None, 1, recoverable=rec).collect()}
