@@ -214,9 +214,9 @@ def spline_matrix(n: int, m: int) -> np.ndarray:
     return S
 
 
-def rotation_projection(R: int, C: int, degrees: float, centre: tuple[float, float]) -> np.ndarray:
-    """(C, R*C) matrix: column sums of the image rotated by ``degrees`` about
-    ``centre`` with bilinear sampling and zeros outside."""
+def rotation_taps(R: int, C: int, degrees: float, centre: tuple[float, float]):
+    """The four source cells of every cell of the image rotated by ``degrees``
+    about ``centre``, with their bilinear weights (0 outside the image)."""
     th = math.radians(degrees)
     cos, sin = math.cos(th), math.sin(th)
     i, j = np.mgrid[0:R, 0:C]
@@ -225,13 +225,20 @@ def rotation_projection(R: int, C: int, degrees: float, centre: tuple[float, flo
     sj = sin * di + cos * dj + centre[1]
     i0, j0 = np.floor(si).astype(int), np.floor(sj).astype(int)
     fi, fj = si - i0, sj - j0
-    P = np.zeros((C, R * C))
-    out_col = np.broadcast_to(j, si.shape)
     for oi, oj, w in ((0, 0, (1 - fi) * (1 - fj)), (1, 0, fi * (1 - fj)), (0, 1, (1 - fi) * fj), (1, 1, fi * fj)):
         ii, jj = i0 + oi, j0 + oj
-        ok = (ii >= 0) & (ii < R) & (jj >= 0) & (jj < C) & (w > 0)
-        np.add.at(P, (out_col[ok], ii[ok] * C + jj[ok]), w[ok])
-    return P
+        inside = (ii >= 0) & (ii < R) & (jj >= 0) & (jj < C)
+        yield np.where(inside, ii * C + jj, 0).ravel(), np.where(inside, w, 0.0).ravel()
+
+
+def rotation_projection(R: int, C: int, degrees: float, centre: tuple[float, float]) -> np.ndarray:
+    """(C, R*C) matrix: column sums of the image rotated by ``degrees`` about
+    ``centre`` with bilinear sampling and zeros outside."""
+    P = np.zeros(C * R * C)
+    start = np.tile(np.arange(C) * (R * C), R)
+    for source, weight in rotation_taps(R, C, degrees, centre):
+        np.add.at(P, start + source, weight)
+    return P.reshape(C, R * C)
 
 
 POLAR_ANGLES = [9.0 * k for k in range(20)]
@@ -258,28 +265,27 @@ def polar_radon(maps: np.ndarray, R: int, C: int | None = None) -> np.ndarray:
     return np.concatenate([prof.mean(axis=2), prof.std(axis=2)], axis=1)
 
 
-@lru_cache(maxsize=16)
-def grid_sinogram_operator(R: int, C: int) -> np.ndarray:
-    """(A * s, R * C): projections over A = max(R, C) angles evenly covering
-    [0, 180) of the central s x s square, s = min(R, C)."""
-    s = min(R, C)
+def grid_sinogram(maps: np.ndarray) -> np.ndarray:
+    """(k, A, s): projections over A = max(R, C) angles evenly covering
+    [0, 180) of the central s x s square, s = min(R, C).  One angle's matrix
+    exists at a time, which keeps large maps within some hundred MB."""
+    k, R, C = maps.shape
+    s, A = min(R, C), max(R, C)
     r0, c0 = (R - s) // 2, (C - s) // 2
-    crop = np.zeros((s * s, R * C))
-    rows = np.arange(s * s)
-    crop[rows, (r0 + rows // s) * C + (c0 + rows % s)] = 1.0
-    A = max(R, C)
-    ctr = (s // 2, s // 2)
-    return np.concatenate([rotation_projection(s, s, 180.0 * k / A, ctr) for k in range(A)]) @ crop
+    cells = maps[:, r0:r0 + s, c0:c0 + s].reshape(k, s * s).astype(float)
+    out = np.empty((k, A, s))
+    for angle in range(A):
+        out[:, angle] = cells @ rotation_projection(s, s, 180.0 * angle / A, (s // 2, s // 2)).T
+    return out
 
 
 def grid_radon(maps: np.ndarray, R: int, C: int) -> np.ndarray:
     """(k, 40): per detector position the mean and population std over angles,
     each curve resampled to 20 points and divided by 100."""
-    s, A = min(R, C), max(R, C)
+    s = min(R, C)
     if s < 4:
         return np.full((maps.shape[0], 40), np.nan)
-    sino = (maps.reshape(maps.shape[0], -1).astype(float) @ grid_sinogram_operator(R, C).T).reshape(
-        maps.shape[0], A, s)
+    sino = grid_sinogram(maps.reshape(-1, R, C))
     S = spline_matrix(s, 20)
     mean = sino.mean(axis=1) @ S.T / 100.0
     std = sino.std(axis=1) @ S.T / 100.0

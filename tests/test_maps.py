@@ -139,3 +139,18 @@ def test_small_maps_get_null_grid_features(spark):
     assert got["1"] is None and len(got["2"]) == 59
     dens = {r.wafer: r.density for r in M.grid_density(masks).collect()}
     assert dens["1"] is None and len(dens["2"]) == 13
+
+
+def test_projections_of_simple_shapes():
+    bar = np.zeros((1, 20, 24))
+    bar[0, 5:9, 6] = 1
+    # The central square starts at column 2.  The bar of four cells stands
+    # upright at 0 degrees and lies flat at 90.
+    upright, *_ = found = I.grid_sinogram(bar)[0]
+    assert len(found) == 24 and upright.tolist() == [4.0 if c == 4 else 0.0 for c in range(20)]
+    flat = np.round(found[12], 9)
+    assert sorted(flat)[-5:] == [0, 1, 1, 1, 1] and np.ptp(np.flatnonzero(flat)) == 3
+
+
+def test_projections_of_a_large_map():
+    assert np.isfinite(I.grid_radon(np.ones((2, 200, 200)), 200, 200)).all()
