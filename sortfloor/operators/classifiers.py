@@ -21,13 +21,15 @@ from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sortfloor.session import checkpointed
 
-# Largest block of labelled rows (rows x features x 8 bytes) shipped to every
-# executor for nearest-neighbour search; larger sets are searched in blocks.
-KNN_BROADCAST_BYTES = 256 * 1024 * 1024
+# Largest block of labelled rows (rows x features x 8 bytes) that one task
+# searches.  A set that fits in one block goes to every executor.
+KNN_BLOCK_BYTES = 64 * 1024 * 1024
+
+# Query rows that one task looks up in a block when there are several.
+KNN_QUERY_ROWS = 50_000
 
 
 # -------------------------------------------------------- standardising ---
@@ -61,63 +63,103 @@ def _exact_top(q, vecs, ids, ys, qid, k, exclude_self):
     return d[order], ids[order], ys[order]
 
 
-def _knn_batches(ref_ids, ref_vecs, ref_y, k, n_classes, exclude_self, margin=16):
-    """Per Arrow batch of query rows: the k nearest labelled rows, exactly.
+def nearest_rows(qid, q, ids, vecs, ys, k, exclude_self, margin=16):
+    """Distances, ids and classes of the k nearest labelled rows of each query row, exactly.
 
     Candidates come from squared distances by matrix product (fast, with
     rounding error); the best k + margin candidates are re-ranked by exact
     distances computed from differences, ties broken by smaller id.  A row
     whose last candidate is not clearly farther than its k-th neighbour is
-    searched exhaustively, so ties and copies are always resolved exactly."""
-    def run(batches):
-        ids_b, vecs_b, y_b = ref_ids.value, ref_vecs.value, ref_y.value
-        n_ref = len(ids_b)
-        kk = min(k, n_ref - (1 if exclude_self else 0)) if n_ref else 0
-        rr = (vecs_b * vecs_b).sum(axis=1)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            q = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
-            qid = pdf["row_id"].to_numpy().astype(np.int64)
-            best_d = np.full((len(q), k), np.inf)
-            best_id = np.full((len(q), k), np.iinfo(np.int64).max, dtype=np.int64)
-            best_y = np.full((len(q), k), -1, dtype=np.int64)
-            if kk <= 0:
-                yield pd.DataFrame({"row_id": qid, "nd": list(best_d), "nid": list(best_id), "ny": list(best_y)})
-                continue
-            m = min(n_ref, kk + margin + (1 if exclude_self else 0))
-            step = max(1, int(8_000_000 // max(1, n_ref)))
-            for s0 in range(0, len(q), step):
-                qc = q[s0:s0 + step]
-                d2 = (qc * qc).sum(axis=1)[:, None] + rr[None, :] - 2.0 * (qc @ vecs_b.T)
-                if exclude_self:
-                    d2[qid[s0:s0 + step, None] == ids_b[None, :]] = np.inf
-                cand = np.argpartition(d2, m - 1, axis=1)[:, :m] if m < n_ref else np.tile(np.arange(n_ref),
-                                                                                              (len(qc), 1))
-                diff = qc[:, None, :] - vecs_b[cand]
-                exact = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-                if exclude_self:
-                    exact[ids_b[cand] == qid[s0:s0 + step, None]] = np.inf
-                cid = ids_b[cand]
-                order = np.lexsort((cid, exact), axis=-1)
-                sd = np.take_along_axis(exact, order, axis=1)
-                sid = np.take_along_axis(cid, order, axis=1)
-                sy = np.take_along_axis(y_b[cand], order, axis=1)
-                scale = np.sqrt(np.maximum(d2.max(axis=1, where=np.isfinite(d2), initial=0.0), 1.0))
-                unsure = (m < n_ref) & (sd[:, -1] <= sd[:, kk - 1] + 1e-6 * scale)
-                best_d[s0:s0 + len(qc), :kk] = sd[:, :kk]
-                best_id[s0:s0 + len(qc), :kk] = sid[:, :kk]
-                best_y[s0:s0 + len(qc), :kk] = sy[:, :kk]
-                for r in np.flatnonzero(unsure):
-                    d, i, y = _exact_top(qc[r], vecs_b, ids_b, y_b, qid[s0 + r], kk, exclude_self)
-                    best_d[s0 + r, :kk], best_id[s0 + r, :kk], best_y[s0 + r, :kk] = d, i, y
-            yield pd.DataFrame({"row_id": qid, "nd": list(best_d), "nid": list(best_id), "ny": list(best_y)})
-    return run
+    searched exhaustively, so ties and copies are always resolved exactly.
+    Places without a neighbour have class -1."""
+    n_ref, kk = len(ids), min(k, len(ids))
+    best_d = np.full((len(q), k), np.inf)
+    best_id = np.full((len(q), k), np.iinfo(np.int64).max, dtype=np.int64)
+    best_y = np.full((len(q), k), -1, dtype=np.int64)
+    if not kk:
+        return best_d, best_id, best_y
+    rr = (vecs * vecs).sum(axis=1)
+    m = min(n_ref, kk + margin + (1 if exclude_self else 0))
+    step = max(1, int(8_000_000 // n_ref))
+    for s0 in range(0, len(q), step):
+        qc, own = q[s0:s0 + step], qid[s0:s0 + step, None]
+        d2 = (qc * qc).sum(axis=1)[:, None] + rr[None, :] - 2.0 * (qc @ vecs.T)
+        if exclude_self:
+            d2[own == ids[None, :]] = np.inf
+        cand = np.argpartition(d2, m - 1, axis=1)[:, :m] if m < n_ref else np.tile(np.arange(n_ref), (len(qc), 1))
+        diff = qc[:, None, :] - vecs[cand]
+        exact = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+        cid = ids[cand]
+        if exclude_self:
+            exact[cid == own] = np.inf
+        order = np.lexsort((cid, exact), axis=-1)
+        sd = np.take_along_axis(exact, order, axis=1)
+        scale = np.sqrt(np.maximum(d2.max(axis=1, where=np.isfinite(d2), initial=0.0), 1.0))
+        unsure = (m < n_ref) & (sd[:, -1] <= sd[:, kk - 1] + 1e-6 * scale)
+        best_d[s0:s0 + len(qc), :kk] = sd[:, :kk]
+        best_id[s0:s0 + len(qc), :kk] = np.take_along_axis(cid, order, axis=1)[:, :kk]
+        best_y[s0:s0 + len(qc), :kk] = np.take_along_axis(ys[cand], order, axis=1)[:, :kk]
+        for r in np.flatnonzero(unsure):
+            best_d[s0 + r, :kk], best_id[s0 + r, :kk], best_y[s0 + r, :kk] = _exact_top(
+                qc[r], vecs, ids, ys, qid[s0 + r], kk, exclude_self)
+    best_y[np.isinf(best_d)] = -1
+    return best_d, best_id, best_y
+
+
+def _matrix(vecs: pd.Series) -> np.ndarray:
+    return np.stack(vecs.to_numpy()).astype(np.float64)
+
+
+def _shared_neighbours(labelled: DataFrame, k: int, exclude_self: bool):
+    """A column function (row_id, vec) -> neighbours; every executor holds all of ``labelled``."""
+    rows = labelled.toPandas()
+    ref = labelled.sparkSession.sparkContext.broadcast(
+        (rows["row_id"].to_numpy(np.int64), _matrix(rows["vec"]) if len(rows) else None, rows["y"].to_numpy(np.int64)))
+
+    def find(row_id: pd.Series, vec: pd.Series) -> pd.DataFrame:
+        if not len(vec):
+            return pd.DataFrame({"nd": [], "ny": []})
+        d, _, y = nearest_rows(row_id.to_numpy(np.int64), _matrix(vec), *ref.value, k, exclude_self)
+        return pd.DataFrame({"nd": list(d), "ny": list(y)})
+
+    return F.pandas_udf(find, "nd array<double>, ny array<long>")
+
+
+def _block_neighbours(query: DataFrame, labelled: DataFrame, blocks: int, k: int, exclude_self: bool) -> DataFrame:
+    """(row_id, neighbours) for any number of labelled rows.
+
+    Every pair of a block of labelled rows and a group of query rows is one
+    task's work; the k nearest of each block are merged by query row."""
+    groups = max(1, math.ceil(query.count() / KNN_QUERY_ROWS))
+
+    def every(n):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def part(n):
+        return F.pmod(F.xxhash64("row_id"), F.lit(n)).cast("int")
+
+    stored = labelled.select(part(blocks).alias("block"), every(groups).alias("group"), "row_id", "vec", "y")
+    asked = query.select(every(blocks).alias("block"), part(groups).alias("group"), "row_id", "vec")
+
+    def search(rows: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or wanted.empty:
+            return pd.DataFrame({"row_id": [], "nd": [], "nid": [], "ny": []})
+        qid = wanted["row_id"].to_numpy(np.int64)
+        d, i, y = nearest_rows(qid, _matrix(wanted["vec"]), rows["row_id"].to_numpy(np.int64), _matrix(rows["vec"]),
+                               rows["y"].to_numpy(np.int64), k, exclude_self)
+        return pd.DataFrame({"row_id": qid, "nd": list(d), "nid": list(i), "ny": list(y)})
+
+    found = stored.groupBy("block", "group").cogroup(asked.groupBy("block", "group")).applyInPandas(
+        search, "row_id long, nd array<double>, nid array<long>, ny array<long>")
+    flat = found.select("row_id", F.explode(F.arrays_zip("nd", "nid", "ny")).alias("c")).where("c.ny >= 0")
+    merged = flat.groupBy("row_id").agg(F.slice(F.array_sort(F.collect_list(F.col("c"))), 1, k).alias("m"))
+    return merged.select("row_id", F.struct(F.col("m.nd").alias("nd"), F.col("m.ny").alias("ny")).alias("_near"))
 
 
 def _vote_weights(nd: Column, ny: Column, n_classes: int) -> Column:
     """Class probabilities of k neighbours weighted by 1 / distance; when a
-    neighbour is at distance 0 only those vote, with equal weight."""
+    neighbour is at distance 0 only those vote, with equal weight.  Without a
+    neighbour they are null."""
     pairs = F.filter(F.arrays_zip(nd.alias("d"), ny.alias("y")), lambda p: p["y"] >= 0)
     exact = F.exists(pairs, lambda p: p["d"] == 0)
 
@@ -129,51 +171,34 @@ def _vote_weights(nd: Column, ny: Column, n_classes: int) -> Column:
     def class_weight(c):
         return F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + F.when(p["y"] == c, weight(p)).otherwise(0.0))
 
-    return F.array(*[class_weight(c) / total for c in range(n_classes)])
+    return F.array(*[F.try_divide(class_weight(c), total) for c in range(n_classes)])
 
 
-def knn_predict(query: DataFrame, labelled: DataFrame, n_classes: int, k: int = 5,
-                exclude_self: bool = False, max_bytes: int = KNN_BROADCAST_BYTES) -> DataFrame:
-    """Exact k-nearest-neighbour class probabilities.
+def with_neighbour_votes(query: DataFrame, labelled: DataFrame, n_classes: int, name: str, k: int = 5,
+                         exclude_self: bool = False, max_bytes: int = KNN_BLOCK_BYTES) -> DataFrame:
+    """Adds the exact k-nearest-neighbour class probabilities as the column ``name``.
 
-    ``query`` has (row_id, vec); ``labelled`` has (row_id, vec, y) with y a
+    ``query`` has row_id and vec; ``labelled`` has (row_id, vec, y) with y a
     class index.  Distances are Euclidean; ties at the k-th place go to the
-    smaller row_id.  The labelled rows are shipped to executors in blocks of
-    at most ``max_bytes``; each block yields k candidates per query row, and
-    the candidates of all blocks are merged per query row (at most k per
-    block), so the result is exact for any number of labelled rows.
+    smaller row_id.  Labelled rows of at most ``max_bytes`` are sent to every
+    executor; more are searched in blocks of that size, where they lie.
     """
-    spark = query.sparkSession
-    sc = spark.sparkContext
     ref = labelled.select("row_id", "vec", "y")
     n = ref.count()
-    width = len(ref.first()["vec"]) if n else 1
-    blocks = max(1, math.ceil(n * width * 8 / max_bytes))
-    schema = "row_id long, nd array<double>, nid array<long>, ny array<long>"
-    parts = []
-    for b in range(blocks):
-        part = ref if blocks == 1 else ref.where(F.pmod(F.xxhash64("row_id"), F.lit(blocks)) == b)
-        pdf = part.toPandas()
-        ids = sc.broadcast(pdf["row_id"].to_numpy().astype(np.int64))
-        vecs = sc.broadcast(np.stack(pdf["vec"].to_numpy()).astype(np.float64) if len(pdf) else
-                            np.zeros((0, width)))
-        ys = sc.broadcast(pdf["y"].to_numpy().astype(np.int64))
-        parts.append(query.select("row_id", "vec").mapInPandas(
-            _knn_batches(ids, vecs, ys, k, n_classes, exclude_self), schema))
-    if len(parts) == 1:
-        cand = parts[0]
+    blocks = max(1, math.ceil(n * len(ref.first()["vec"]) * 8 / max_bytes)) if n else 1
+    if blocks == 1:
+        near = query.withColumn("_near", _shared_neighbours(ref, k, exclude_self)("row_id", "vec"))
     else:
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        flat = union.select("row_id", F.explode(F.arrays_zip("nd", "nid", "ny")).alias("c")).where(
-            F.col("c.ny") >= 0)
-        merged = flat.groupBy("row_id").agg(F.slice(F.array_sort(F.collect_list(
-            F.struct(F.col("c.nd").alias("d"), F.col("c.nid").alias("i"), F.col("c.ny").alias("y")))), 1, k)
-            .alias("m"))
-        cand = merged.select("row_id", F.col("m.d").alias("nd"), F.col("m.i").alias("nid"),
-                             F.col("m.y").alias("ny"))
-    return cand.select("row_id", _vote_weights(F.col("nd"), F.col("ny"), n_classes).alias("prob"))
+        near = query.join(_block_neighbours(query, ref, blocks, k, exclude_self), "row_id", "left")
+    votes = F.when(F.col("_near").isNotNull(), _vote_weights(F.col("_near.nd"), F.col("_near.ny"), n_classes))
+    return near.withColumn(name, votes).drop("_near")
+
+
+def knn_predict(query: DataFrame, labelled: DataFrame, n_classes: int, k: int = 5,
+                exclude_self: bool = False, max_bytes: int = KNN_BLOCK_BYTES) -> DataFrame:
+    """(row_id, prob array) of the exact k nearest neighbours of every query row."""
+    return with_neighbour_votes(query.select("row_id", "vec"), labelled, n_classes, "prob", k, exclude_self,
+                                max_bytes).select("row_id", "prob")
 
 
 # --------------------------------------------------------------- voting ---
@@ -218,23 +243,21 @@ def fit_boosted_class(df: DataFrame, cls: int, rounds: int, depth: int, rate: fl
     return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed).fit(d)
 
 
-def ml_probability(model, df: DataFrame, vec: str = "vec") -> DataFrame:
-    """(row_id, prob array) of a Spark ML classifier."""
-    out = model.transform(df.select("row_id", array_to_vector(vec).alias("features")))
-    return out.select("row_id", vector_to_array("probability").alias("prob"))
+def with_probability(df: DataFrame, model, name: str) -> DataFrame:
+    """Adds the class probabilities of a Spark ML classifier, given the vector column ``features``."""
+    named = model.setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_class")
+    return named.transform(df).withColumn(name, vector_to_array("_prob")).drop("_prob", "_raw", "_class")
 
 
-def boosted_probability(models: list, df: DataFrame, vec: str = "vec") -> DataFrame:
-    """One-vs-rest class probabilities, normalised to sum to 1."""
-    x = df.select("row_id", array_to_vector(vec).alias("features"))
-    cols = []
-    for k, m in enumerate(models):
-        x = m.setProbabilityCol(f"p{k}").setRawPredictionCol(f"r{k}").setPredictionCol(f"q{k}").transform(x)
-        cols.append(vector_to_array(f"p{k}")[1])
-    raw = F.array(*cols)
+def with_boosted_probability(df: DataFrame, models: list, name: str) -> DataFrame:
+    """Adds one-vs-rest class probabilities, normalised to sum to 1."""
+    parts = [f"_one{k}" for k in range(len(models))]
+    for part, model in zip(parts, models):
+        df = with_probability(df, model, part)
+    raw = F.array(*[F.col(p)[1] for p in parts])
     total = F.aggregate(raw, F.lit(0.0), lambda a, b: a + b)
-    return x.select("row_id", F.transform(raw, lambda v: F.when(total > 0, v / total).otherwise(
-        F.lit(1.0 / len(models)))).alias("prob"))
+    share = F.transform(raw, lambda v: F.when(total > 0, v / total).otherwise(F.lit(1.0 / len(models))))
+    return df.withColumn(name, share).drop(*parts)
 
 
 ROWS_PER_PARTITION = 20_000
@@ -303,21 +326,22 @@ class VoteModel:
             raise ValueError(f"model label order {self.labels} differs from {list(labels)}")
 
     def predict(self, df: DataFrame, exclude_self: bool = False) -> DataFrame:
-        """(row_id, prob, predicted class index) for rows (row_id, features)."""
-        x = df.select("row_id", scale(F.col("features"), self.mean, self.std).alias("vec"))
+        """row_id, prob, predicted class index and each member's own
+        ``<member>_prob`` for rows (row_id, features), in one pass over them."""
         n_classes = len(self.labels)
-        if self.kind == "retest":
-            parts = [knn_predict(x, self.members["knn"], n_classes, self.params.get("neighbours", 5),
-                                 exclude_self=exclude_self),
-                     ml_probability(self.members["forest"], x), ml_probability(self.members["mlp"], x)]
-        else:
-            boosted = [self.members[f"boosted{c}"] for c in range(n_classes)]
-            parts = [boosted_probability(boosted, x), ml_probability(self.members["mlp"], x)]
-        j = parts[0].withColumnRenamed("prob", "p0")
-        for i, p in enumerate(parts[1:], 1):
-            j = j.join(p.withColumnRenamed("prob", f"p{i}"), "row_id")
-        prob = soft_vote(*[F.col(f"p{i}") for i in range(len(parts))])
-        return j.select("row_id", prob.alias("prob")).withColumn("predicted", argmax(F.col("prob")))
+        x = df.select("row_id", scale(F.col("features"), self.mean, self.std).alias("vec"))
+        x = x.withColumn("features", array_to_vector("vec"))
+        for member in RETEST_MEMBERS if self.kind == "retest" else PATTERN_MEMBERS:
+            if member == "knn":
+                x = with_neighbour_votes(x, self.members["knn"], n_classes, "knn_prob",
+                                         self.params.get("neighbours", 5), exclude_self)
+            elif member == "boosted":
+                x = with_boosted_probability(x, [self.members[f"boosted{c}"] for c in range(n_classes)], "boosted_prob")
+            else:
+                x = with_probability(x, self.members[member], f"{member}_prob")
+        own = [c for c in x.columns if c.endswith("_prob")]
+        return x.select("row_id", soft_vote(*map(F.col, own)).alias("prob"), *own).withColumn(
+            "predicted", argmax(F.col("prob")))
 
     def feature_importance(self) -> list[float]:
         """Boosted members' importances averaged over classes, summing to 1."""
@@ -362,6 +386,3 @@ class VoteModel:
             members = dict(zip(meta["members"], pool.map(one, meta["members"])))
         return cls(meta["kind"], meta["labels"], meta["feature_names"], meta["mean"], meta["std"], members,
                    meta["params"])
-
-
-SCHEMA_PROB = T.ArrayType(T.DoubleType())

@@ -147,11 +147,11 @@ def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
     accs = [f["accuracy"] for f in cv if f["accuracy"] is not None]
     test_count = test.count()
     names_arr = F.array(*[F.lit(str(v)) for v in labels])
-    held = model.predict(test.select("row_id", "features")).join(test.select("row_id", "y"), "row_id").select(
+    scored = model.predict(test.select("row_id", "features"))
+    held = scored.join(test.select("row_id", "y"), "row_id").select(
         "row_id", F.element_at(names_arr, F.col("y") + 1).alias("actual"),
-        F.element_at(names_arr, F.col("predicted") + 1).alias("predicted"), "prob")
-    for member in (("forest", "mlp") if kind == "retest" else ("boosted",)):
-        held = held.join(_member_scores(model, test, member).withColumnRenamed("prob", f"{member}_prob"), "row_id")
+        F.element_at(names_arr, F.col("predicted") + 1).alias("predicted"), "prob",
+        *[c for c in scored.columns if c.endswith("_prob")])
     held = held.transform(checkpointed)
     test_acc = held.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double"))).first()[0]
     metrics = {
@@ -288,14 +288,6 @@ def knn_classify(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("row_id", "label", p.alias("p_pass"), F.when(p > 0.5, 1).otherwise(0).alias("predicted"))
 
 
-def _member_scores(model: VoteModel, rows: DataFrame, member: str) -> DataFrame:
-    from sortfloor.operators.classifiers import boosted_probability, ml_probability
-    x = rows.select("row_id", scale(F.col("features"), model.mean, model.std).alias("vec"))
-    if member == "boosted":
-        return boosted_probability([model.members[f"boosted{c}"] for c in range(len(model.labels))], x)
-    return ml_probability(model.members[member], x)
-
-
 def _member_output(spark: SparkSession, base_dir: str, member: str) -> DataFrame:
     held = held_out(spark, base_dir, "retest")
     p = F.col(f"{member}_prob")[1]

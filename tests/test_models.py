@@ -59,13 +59,20 @@ def test_knn_matches_brute_force_with_ties_and_copies(spark):
     df = spark.createDataFrame([(int(i), [float(v) for v in x], int(c)) for i, x, c in zip(ids, X, y)],
                                "row_id long, vec array<double>, y long")
     want = _brute_knn(X, y, ids, 5)
-    for max_bytes in (1 << 30, 300):
+    # All rows at once, blocks of about eight rows, and blocks smaller than a neighbourhood.
+    for max_bytes in (1 << 30, 300, 100):
         got = {r.row_id: r.prob[1] for r in knn_predict(df.select("row_id", "vec"), df, 2, 5, exclude_self=True,
                                                           max_bytes=max_bytes).collect()}
         assert set(got) == set(want)
         assert all(math.isclose(got[i], want[i], abs_tol=1e-12) for i in want)
 
 
+def test_a_row_without_neighbours_has_no_votes(spark):
+    df = spark.createDataFrame([(1, [0.5], 1)], "row_id long, vec array<double>, y long")
+    assert knn_predict(df.select("row_id", "vec"), df, 2, exclude_self=True).first().prob == [None, None]
+    assert knn_predict(df.select("row_id", "vec"), df.where("y = 0"), 2).first().prob == [None, None]
+
+
 def test_scaler_population_statistics(spark):
     df = spark.createDataFrame([([1.0, 7.0],), ([2.0, 7.0],), ([3.0, 7.0],)], "features array<double>")
     mean, std = fit_scaler(df, "features", 2)
@@ -101,7 +108,10 @@ def test_vote_model_survives_save_and_load(spark, tmp_path):
                                "row_id long, features array<double>, y int")
     params = {"neighbours": 5, "trees": 10, "depth": 4, "hidden": [8], "iterations": 50}
     model = VoteModel.fit("retest", df, [0, 1], [f"f{i}" for i in range(6)], params)
-    before = sorted((r.row_id, tuple(r.prob)) for r in model.predict(df.select("row_id", "features")).collect())
+    scored = model.predict(df.select("row_id", "features")).collect()
+    before = sorted((r.row_id, tuple(r.prob)) for r in scored)
+    assert len(scored) == 120
+    assert all(math.isclose(r.prob[1], (r.knn_prob[1] + r.forest_prob[1] + r.mlp_prob[1]) / 3) for r in scored)
     model.save(str(tmp_path / "m"))
     loaded = VoteModel.load(str(tmp_path / "m"))
     after = sorted((r.row_id, tuple(r.prob)) for r in loaded.predict(df.select("row_id", "features")).collect())
