@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 
 from sortfloor.operators import sampling
 from sortfloor.operators.classifiers import VoteModel, argmax, fit_scaler, knn_predict, scale
+from sortfloor.operators.disposition import retest_training_rows
 from sortfloor.plans.load import model_store, store_for
 from sortfloor.plans.maps import grid_feature_vectors, polar_feature_vectors
 from sortfloor.operators import maps as M
 from sortfloor.schemas import FEATURE_NAMES, GRID_PATTERN_LABELS, PATTERN_LABELS, RETEST_FEATURES
 from sortfloor.session import checkpointed
 from sortfloor.sources import models as registry
-from sortfloor.sources.tables import read_table, write_text
+from sortfloor.sources.tables import read_die_export, read_table, write_text
 
 RETEST_PARAMS = {"neighbours": 5, "trees": 100, "depth": 10, "hidden": [64, 32], "iterations": 300}
 PATTERN_PARAMS = {"rounds": 150, "depth": 5, "rate": 0.1, "hidden": [128, 64, 32], "iterations": 500}
@@ -176,8 +177,6 @@ MODEL_TYPES = {"retest": "retest_vote", "pattern": "pattern_vote", "grid_pattern
 
 def die_retest_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retested first-pass failing dies with their retest outcome, unsplit."""
-    from sortfloor.operators.disposition import retest_training_rows
-    from sortfloor.sources.tables import read_die_export
     return retest_training_rows(read_die_export(spark, base_dir))
 
 
@@ -261,6 +260,13 @@ def newest_model(spark: SparkSession, base_dir: str, kind: str) -> VoteModel:
     return trained(spark, base_dir, kind)[0]
 
 
+def report_models(spark: SparkSession, base_dir: str) -> tuple[VoteModel | None, VoteModel | None]:
+    """The die retest model and the grid pattern model of a folder, trained if
+    none is registered; None for one that has no training rows."""
+    found = [registered(spark, base_dir, kind) for kind in ("die_retest", "grid_pattern")]
+    return tuple(None if row is None else registry.load_model(row["path"]) for row in found)
+
+
 # ---------------------------------------------------- split and scaling ---
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -507,13 +513,11 @@ def score_wafer_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 def wafer_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Defect pattern of every die-data failure map, from its grid features,
     by the grid pattern model; maps under 5 rows or columns get null."""
-    from sortfloor.sources.tables import read_die_export
-    return wafer_signatures_of(spark, base_dir, read_die_export(spark, base_dir))
+    return wafer_signatures_of(read_die_export(spark, base_dir), newest_model(spark, base_dir, "grid_pattern"))
 
 
-def wafer_signatures_of(spark: SparkSession, base_dir: str, dies: DataFrame) -> DataFrame:
+def wafer_signatures_of(dies: DataFrame, model: VoteModel) -> DataFrame:
     """(lot, wafer, sbin, signature) of the failure maps of ``dies``."""
-    model = newest_model(spark, base_dir, "grid_pattern")
     masks = M.failure_mask(dies)
     feats = grid_feature_vectors(masks).withColumn("row_id", F.monotonically_increasing_id()).transform(checkpointed)
     pred = model.predict(feats.where(F.col("features").isNotNull()).select("row_id", "features"))

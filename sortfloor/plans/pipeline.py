@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortfloor.operators import ingest, yields
+from sortfloor.operators.classifiers import VoteModel
 from sortfloor.plans.load import lot_data_rows
-from sortfloor.plans.report import report_rows
+from sortfloor.plans.report import load_report
 from sortfloor.schemas import LOT_INFO_COLUMNS, LOT_INFO_SCHEMA
 from sortfloor.session import checkpointed
 from sortfloor.sources.tables import Store
@@ -48,9 +49,11 @@ def current_limits(store: Store, seed: DataFrame | None = None) -> DataFrame | N
 
 
 def load(spark: SparkSession, export: DataFrame, store: Store, seed_history: DataFrame | None = None,
-         seed_limits: DataFrame | None = None, signatures: DataFrame | None = None) -> int | None:
+         seed_limits: DataFrame | None = None, retest_model: VoteModel | None = None,
+         pattern_model: VoteModel | None = None) -> int | None:
     """Run the four stages for ``export``; returns the task id, or None when
-    no die is new (nothing is written then)."""
+    no die is new (nothing is written then).  The models fill in the report's
+    predicted recoveries and wafer signatures."""
     history = current_history(store, seed_history)
     task = int(ingest.next_task_id(history).first()["task_id"])
     if store.exists("lot_info"):
@@ -69,6 +72,6 @@ def load(spark: SparkSession, export: DataFrame, store: Store, seed_history: Dat
                                           "default_ub double, min_ub double, custom_ub double")
     store.write_task_partition(lot_data_rows(raw, prior, task), "lot_data")
     store.replace(yields.rebuild_limits(yields.yield_rollup(raw, rounded=False), prior), "lot_stats")
-    store.write_task_partition(report_rows(raw, prior, signatures, task), "lot_analysis")
+    store.write_task_partition(load_report(raw, export, prior, task, retest_model, pattern_model), "lot_analysis")
     store.write_task_partition(ingest.history_rows(dies, F.lit(task)), "lot_info")
     return task

@@ -7,12 +7,11 @@ bin that passes or is beyond its prior limit gets a report row:
 * ``root_cause``: ``NA`` for the pass bin, ``new`` when the prior limit
   table has no site limit for the bin, ``unknown`` when no tester site is out
   of its site limit, else the failing sites with their die counts;
-* ``retest``: for a failing bin, the first-pass failing dies of that bin
-  the retest model predicts to pass on retest (a vote model trained on the
-  folder's own retested dies, features = the 24 measurements); without any
-  retested die to learn from, the dies that did pass when retested.  For
-  the pass bin of a wafer with failing rows: the wafer's projected good dies
-  (first-pass passes plus observed recoveries);
+* ``retest``: for a failing bin, the first-pass failing dies that a retest
+  recovers: those that did pass when retested and, of the dies not retested
+  yet, those that the retest model expects to pass (a vote model trained on the
+  retested dies, features = the 24 measurements).  For the pass bin of a wafer
+  with failing rows: its first-pass good dies plus the counts of those rows;
 * ``retest_observed``: for a failing bin, the dies that did pass when
   retested (null on the pass bin);
 * ``wafer_signature``: the defect pattern the grid pattern model assigns to
@@ -28,7 +27,9 @@ from pyspark.sql import functions as F
 
 from sortfloor.operators import disposition as D
 from sortfloor.operators import ingest, yields
+from sortfloor.operators.classifiers import VoteModel
 from sortfloor.plans.load import store_for, task_for
+from sortfloor.plans.models import report_models, wafer_signatures_of
 from sortfloor.session import checkpointed
 from sortfloor.sources.tables import read_die_export, read_table
 
@@ -85,43 +86,48 @@ def report_rows(new_dies: DataFrame, prior_stats: DataFrame, signatures: DataFra
                     sig.alias("wafer_signature"))
 
 
-def predicted_recoveries(spark: SparkSession, base_dir: str, new_dies: DataFrame) -> DataFrame | None:
-    """Recoverable dies per wafer, insertion and first-run bin, predicted by
-    the die retest model; None when the folder has no retested die to learn
-    from."""
-    from sortfloor.plans.models import registered
-    from sortfloor.sources.models import load_model
-    found = registered(spark, base_dir, "die_retest")
-    if found is None:
-        return None
-    model = load_model(found["path"])
-    failing = D.failing_dies(new_dies.where(F.col("submeasstep") == "A")) \
+def predicted_recoveries(new_dies: DataFrame, export: DataFrame, model: VoteModel) -> DataFrame:
+    """Recoverable dies per wafer, insertion and first-run bin of ``new_dies``.
+
+    A die that ``export`` holds a retest of counts by its result.  Such dies
+    train the retest model, which therefore only judges the others."""
+    outcome = D.die_passes(export.where(F.col("submeasstep") == "B")).select(
+        *D.DIE, F.col("retest_good").cast("double").alias("p_pass"))
+    failing = D.failing_dies(new_dies.where(F.col("submeasstep") == "A")).join(outcome, D.DIE, "left") \
         .withColumn("row_id", F.monotonically_increasing_id()).transform(checkpointed)
     feats = F.array(*[F.col(n) if n in failing.columns else F.lit(0.0) for n in model.feature_names])
-    scored = model.predict(failing.select("row_id", feats.alias("features"))) \
+    judged = model.predict(failing.where("p_pass is null").select("row_id", feats.alias("features"))) \
         .select("row_id", F.col("prob")[1].alias("p_pass"))
-    second = D.predicted_second_run(failing.select("row_id", "product_type", "lot", "wafer", "insertion", "x", "y", "sbin_run1"),
-                                    scored)
+    scored = failing.where("p_pass is not null").select("row_id", "p_pass").unionByName(judged)
+    second = D.predicted_second_run(failing.select("row_id", *D.DIE, "sbin_run1"), scored)
     return D.recoverable_dies(second)
 
 
+def load_report(new_dies: DataFrame, export: DataFrame, prior_stats: DataFrame, task_id: int,
+                retest_model: VoteModel | None, pattern_model: VoteModel | None) -> DataFrame:
+    """Report rows of one load with the recoveries and wafer signatures that the models find.
+
+    Without a retest model only observed recoveries count; without a pattern
+    model the signatures are null."""
+    signatures = None if pattern_model is None else wafer_signatures_of(new_dies, pattern_model)
+    recoverable = None if retest_model is None else predicted_recoveries(new_dies, export, retest_model)
+    return report_rows(new_dies, prior_stats, signatures, task_id, recoverable)
+
+
 def ordered(report: DataFrame) -> DataFrame:
     """Report order: lot, wafer as a number, sbin, insertion, yield, offset."""
     return report.orderBy("lot", F.col("wafer").try_cast("int"), "wafer", "sbin", "insertion", "yield", "offset")
 
 
-def disposition_report(spark: SparkSession, base_dir: str, signatures: bool = True) -> DataFrame:
+def disposition_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report the newest load against the prior limits and append it to
     lot_analysis; returns the appended rows in report order."""
-    from sortfloor.plans.models import wafer_signatures_of
     export = read_die_export(spark, base_dir)
     history = read_table(spark, base_dir, "lot_info")
     task = task_for(history)
     new = ingest.uncovered_dies(export, history).drop("product_type", "test_mode", "test_program",
                                                        "begin_ts", "end_ts").transform(checkpointed)
-    sigs = wafer_signatures_of(spark, base_dir, new) if signatures else None
-    recoverable = predicted_recoveries(spark, base_dir, new)
-    rows = report_rows(new, read_table(spark, base_dir, "lot_stats"), sigs, task, recoverable)
+    rows = load_report(new, export, read_table(spark, base_dir, "lot_stats"), task, *report_models(spark, base_dir))
     store = store_for(spark, base_dir)
     store.write_task_partition(rows, "lot_analysis")
     stored = spark.read.parquet(f"{store.path('lot_analysis')}/task_id={task}").withColumn(

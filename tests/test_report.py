@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from sortfloor.operators import disposition as D
 from sortfloor.operators import yields
-from sortfloor.plans.report import report_rows
+from sortfloor.plans.report import predicted_recoveries, report_rows
 from sortfloor.schemas import DIE_EXPORT_SCHEMA
 
 STATS = ("family string, product_type string, scope string, insertion string, sbin int, mean double, std double, "
@@ -82,9 +82,10 @@ def test_predicted_recoveries_feed_the_report(spark):
     assert rows[5].retest == 2
 
 
-def test_retested_dies_are_labelled_by_their_retest(spark):
+def _retested_dies(spark):
+    """Made-up probes (x, submeasstep, sbin) of four dies."""
     names = DIE_EXPORT_SCHEMA.fieldNames()
-    spec = [  # (x, submeasstep, sbin): made-up probes of three dies
+    spec = [
         (1, "A", 5), (1, "B", 0),      # failed, passed on retest -> 1
         (2, "A", 7), (2, "B", 7),      # failed, failed again -> 0
         (3, "A", 5),                   # never retested -> not a training row
@@ -97,6 +98,23 @@ def test_retested_dies_are_labelled_by_their_retest(spark):
                  meascategory="PRODUCTIVE", testprgname="P", testprgrev="1.0", site_no=1, sbin=sbin, hbin=1,
                  x=x, y=0, idd_static=str(x))
         rows.append(tuple(d[k] for k in names))
-    got = {r.features[0]: r.label for r in D.retest_training_rows(spark.createDataFrame(rows, DIE_EXPORT_SCHEMA))
-           .collect()}
+    return spark.createDataFrame(rows, DIE_EXPORT_SCHEMA)
+
+
+def test_retested_dies_are_labelled_by_their_retest(spark):
+    got = {r.features[0]: r.label for r in D.retest_training_rows(_retested_dies(spark)).collect()}
     assert got == {1.0: 1, 2.0: 0}
+
+
+def test_retest_model_judges_only_dies_without_a_retest(spark):
+    class Optimist:
+        feature_names = ["idd_static"]
+        judged = []
+
+        def predict(self, rows):
+            self.judged += [r.features for r in rows.collect()]
+            return rows.select("row_id", F.array(F.lit(0.0), F.lit(1.0)).alias("prob"))
+
+    dies, model = _retested_dies(spark), Optimist()
+    got = {r.sbin: r.recoverable for r in predicted_recoveries(dies, dies, model).collect()}
+    assert model.judged == [[3.0]] and got == {5: 2, 7: 0}
