@@ -4,25 +4,31 @@ back out as little-endian STDF."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortfloor.plans.load import store_for
+from sortfloor.session import table_path
 from sortfloor.sources import stdf
-from sortfloor.sources.tables import read_table
+from sortfloor.sources.tables import make_folder, path_exists
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+def log_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(path, content) of the tester logs: the folder's table of them or, without one, its log files."""
+    table = table_path(base_dir, "stdf_files")
+    return spark.read.parquet(table) if path_exists(spark, table) else stdf.read_logs(spark, base_dir)
+
+
 def decoded(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """(records, errors) of the folder's tester logs, decoded once and kept
-    as Parquet in the store so that every typed table reads the split
+    in the store by record type, so that every typed table reads only its own
     records instead of decoding the files again."""
     store = store_for(spark, base_dir)
-    recs, errs = stdf.records(read_table(spark, base_dir, "stdf_files"))
-    parts = recs.withColumn("reason", F.lit(None).cast("string")).unionByName(
-        errs.select("path", "reason"), allowMissingColumns=True)
-    store.replace(parts, "stdf_records")
+    store.replace(stdf.split_files(log_files(spark, base_dir)), "stdf_records", ["rec_name"])
     all_rows = store.read("stdf_records")
     return (all_rows.where(F.col("reason").isNull()).drop("reason"),
             all_rows.where(F.col("reason").isNotNull()).select("path", "reason"))
@@ -157,10 +163,12 @@ def stdf_wafer_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stdf_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Little-endian STDF content of every decodable file, written one file
-    per source path under the store's export folder."""
+    """Every decodable log as a little-endian STDF file, written to a new folder
+    under ``stdf_logs`` in the store; returns source paths and the files' contents."""
     store = store_for(spark, base_dir)
     recs, _ = decoded(spark, base_dir)
-    files = stdf.export_files(recs)
-    store.replace(files, "stdf_export")
-    return store.read("stdf_export")
+    folder = f"{store.path('stdf_logs')}/{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    store.replace(stdf.write_logs(stdf.export_files(recs), folder), "stdf_export")
+    written = stdf.read_logs(spark, folder).select(F.substring_index("path", "/", -1).alias("file"), "content")
+    return store.read("stdf_export").join(written, "file").select("path", "content")

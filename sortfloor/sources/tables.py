@@ -143,6 +143,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, jpath = _jvm_fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file through the Hadoop file system (shared storage)."""
     fs, jpath = _jvm_fs(spark, path)
@@ -196,9 +201,9 @@ class Store:
            .partitionBy("task_id")
            .parquet(self.path(name)))
 
-    def replace(self, df: DataFrame, name: str) -> str:
+    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Replace a whole table: write a new version, then switch to it."""
         version = f"v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/{version}")
+        df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(f"{self.path(name)}/{version}")
         write_text(self.spark, f"{self.path(name)}/CURRENT", version)
         return version

@@ -131,3 +131,28 @@ def test_second_part_result_keeps_the_earlier_tests(spark, tmp_path):
     found = [r.results for r in P.stdf_dies(spark, str(tmp_path)).orderBy("prr_seq").collect()]
     assert found == [{10: 10.0}, {10: 10.0, 20: 20.0}]
     assert records.count() == 6
+
+
+def test_log_files_are_read_from_a_folder_and_written_as_files(spark, tmp_path):
+    """Two logs of the same name and a text that is no log, made up for the test."""
+    from sortfloor.plans import stdf as P
+    from sortfloor.sources.tables import Store
+
+    logs = tmp_path / "logs"
+    for day in ("mon", "tue"):
+        (logs / day).mkdir(parents=True)
+        (logs / day / "lot 1.stdf").write_bytes(big_endian_file())
+    (logs / "broken.stdf").write_bytes(b"no log")
+    (logs / "notes.txt").write_text("not read")
+    names = [r.rec_name for r in P.stdf_ingest(spark, str(logs)).orderBy("path", "seq").collect()]
+    assert len(names) == 26 and names[:4] == ["FAR", "MIR", "WIR", "PIR"]
+    exported = {r.path: bytes(r.content) for r in P.stdf_export(spark, str(logs)).collect()}
+    assert sorted(p.rsplit("/", 2)[1] for p in exported) == ["mon", "tue"]
+
+    out = tmp_path / "out"
+    out.mkdir()
+    rows = spark.createDataFrame([(p, bytearray(c)) for p, c in exported.items()], "path string, content binary")
+    Store(spark, str(tmp_path)).replace(stdf.write_logs(rows, f"file:{out}"), "names")
+    files = [f for f in out.iterdir() if f.suffix == ".stdf"]
+    assert len(files) == 2 and all(f.read_bytes() in exported.values() for f in files)
+    assert all(stdf.split_records(f.read_bytes())[0] for f in files)
