@@ -27,9 +27,10 @@ LEAF = 256
 #: Chance that the stopping test leaves room for a nearer vector.
 MISS = 0.05
 
-#: Vectors in a block of candidates and of queries.
+#: Vectors in a block of candidates and of queries.  Every block of one side is
+#: copied for each block of the other, so small blocks cost shuffles.
 CANDIDATES = 50_000
-QUERIES = 1_000
+QUERIES = 10_000
 
 RESULT = "query_id long, vec_id long, score double"
 
