@@ -19,6 +19,15 @@ def seeded_key(keys: list[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
 
 
+def bounded_sample(df: DataFrame, keys: list[str], limit: int, seed: int = 42) -> DataFrame:
+    """About ``limit`` rows, chosen by a seeded hash of their key; all rows if there are no more."""
+    n = df.count()
+    if n <= limit:
+        return df
+    steps = 1 << 30
+    return df.where(F.pmod(seeded_key(keys, seed), F.lit(steps)) < steps * limit // n)
+
+
 def stratified_rank(df: DataFrame, label: str, keys: list[str], seed: int = 42,
                     buckets: int = BUCKETS) -> DataFrame:
     """Add ``_rank`` (1-based position within the label in seeded hash

@@ -43,6 +43,8 @@ RETEST_LABELS = [0, 1]
 RETEST_FEATURE_NAMES = [f"param_{i + 1}" for i in range(RETEST_FEATURES)]
 SEED = 42
 FOLDS = 5
+# Labelled rows that a model is fitted and tested on; of larger sets, a sample.
+LABELLED_ROWS = 200_000
 # Part of every training fingerprint: raise it when feature or model code
 # changes so that models trained by older code are not reused.
 MODEL_VERSION = 1
@@ -138,7 +140,7 @@ def cross_validate_rows(kind: str, train: DataFrame, labels: list, names: list[s
 
 def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
            params: dict, with_cv: bool = True) -> tuple[VoteModel, dict, DataFrame]:
-    rows = rows.transform(checkpointed)
+    rows = sampling.bounded_sample(rows.transform(checkpointed), ["row_id"], LABELLED_ROWS)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     with ThreadPoolExecutor(max_workers=2) as pool:

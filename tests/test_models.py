@@ -73,6 +73,15 @@ def test_a_row_without_neighbours_has_no_votes(spark):
     assert knn_predict(df.select("row_id", "vec"), df.where("y = 0"), 2).first().prob == [None, None]
 
 
+def test_bounded_sample_keeps_small_sets_whole(spark):
+    from sortfloor.operators.sampling import bounded_sample
+    rows = spark.range(10_000)
+    assert bounded_sample(rows, ["id"], 10_000).count() == 10_000
+    taken = [r.id for r in bounded_sample(rows, ["id"], 1_000).orderBy("id").collect()]
+    assert 850 < len(taken) < 1150
+    assert taken == [r.id for r in bounded_sample(rows.repartition(3), ["id"], 1_000).orderBy("id").collect()]
+
+
 def test_scaler_population_statistics(spark):
     df = spark.createDataFrame([([1.0, 7.0],), ([2.0, 7.0],), ([3.0, 7.0],)], "features array<double>")
     mean, std = fit_scaler(df, "features", 2)
