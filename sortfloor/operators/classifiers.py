@@ -318,10 +318,10 @@ class VoteModel:
 
     # ---- scoring
 
-    def check(self, width: int, labels: list | None = None) -> None:
-        """Refuse inputs whose feature count or label order differ."""
-        if width != len(self.feature_names):
-            raise ValueError(f"model expects {len(self.feature_names)} features, got {width}")
+    def check(self, feature_names: list[str], labels: list | None = None) -> None:
+        """Refuse inputs whose features or label order differ from the training set's."""
+        if list(feature_names) != self.feature_names:
+            raise ValueError(f"model expects the features {self.feature_names}, got {list(feature_names)}")
         if labels is not None and list(labels) != self.labels:
             raise ValueError(f"model label order {self.labels} differs from {list(labels)}")
 

@@ -359,7 +359,7 @@ def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 def predict_retest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retest outcome of the unlabelled retest samples with the newest retest model."""
     model = newest_model(spark, base_dir, "retest")
-    model.check(RETEST_FEATURES, RETEST_LABELS)
+    model.check(RETEST_FEATURE_NAMES, RETEST_LABELS)
     rows = retest_rows(spark, base_dir).where(F.col("label").isNull())
     p = F.col("prob")[1]
     return model.predict(rows.select("row_id", "features")).select(
@@ -369,7 +369,7 @@ def predict_retest(spark: SparkSession, base_dir: str) -> DataFrame:
 def predict_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
     """Defect pattern of every unlabelled wafer map with the newest pattern model."""
     model = newest_model(spark, base_dir, "pattern")
-    model.check(len(FEATURE_NAMES), PATTERN_LABELS)
+    model.check(FEATURE_NAMES, PATTERN_LABELS)
     maps = labelled_maps(spark, base_dir).where(F.col("label").isNull())
     feats = polar_feature_vectors(maps).select(F.col("map_id").alias("row_id"), "features")
     pred = model.predict(feats)
@@ -492,8 +492,8 @@ def score_wafer_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     store = store_for(spark, base_dir)
     pattern = newest_model(spark, base_dir, "pattern")
     retest = newest_model(spark, base_dir, "retest")
-    pattern.check(len(FEATURE_NAMES), PATTERN_LABELS)
-    retest.check(RETEST_FEATURES, RETEST_LABELS)
+    pattern.check(FEATURE_NAMES, PATTERN_LABELS)
+    retest.check(RETEST_FEATURE_NAMES, RETEST_LABELS)
     maps = labelled_maps(spark, base_dir)
     feats = polar_feature_vectors(maps).select(F.col("map_id").alias("row_id"), "features").transform(checkpointed)
     pp = pattern.predict(feats).select("row_id", _labelled(F.col("prob"), pattern.labels).alias("pattern"))

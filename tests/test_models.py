@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sortfloor.operators import sampling
@@ -125,11 +126,11 @@ def test_vote_model_survives_save_and_load(spark, tmp_path):
     loaded = VoteModel.load(str(tmp_path / "m"))
     after = sorted((r.row_id, tuple(r.prob)) for r in loaded.predict(df.select("row_id", "features")).collect())
     assert before == after
-    try:
-        loaded.check(5, [0, 1])
-        raise AssertionError("a feature count mismatch must be refused")
-    except ValueError:
-        pass
+    names = [f"f{i}" for i in range(6)]
+    loaded.check(names, [0, 1])
+    for features, labels in ((names[:5], [0, 1]), (names[::-1], [0, 1]), (names, [1, 0])):
+        with pytest.raises(ValueError):
+            loaded.check(features, labels)
 
 
 def test_scaling_and_neighbours_match_sql(spark, sf001):
