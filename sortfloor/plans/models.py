@@ -43,11 +43,11 @@ RETEST_LABELS = [0, 1]
 RETEST_FEATURE_NAMES = [f"param_{i + 1}" for i in range(RETEST_FEATURES)]
 SEED = 42
 FOLDS = 5
-# Labelled rows that a model is fitted and tested on; of larger sets, a sample.
+# Training rows that a model is fitted on; of larger sets, a sample.  Every row is scored.
 LABELLED_ROWS = 200_000
 # Part of every training fingerprint: raise it when feature or model code
 # changes so that models trained by older code are not reused.
-MODEL_VERSION = 1
+MODEL_VERSION = 2
 
 
 # ------------------------------------------------------------ row sets ---
@@ -111,6 +111,11 @@ def is_empty_set(tag: str) -> bool:
 
 # ------------------------------------------------------------ training ---
 
+def fitted(kind: str, train: DataFrame, labels: list, names: list[str], params: dict) -> VoteModel:
+    """The vote model of ``train``, fitted on about ``LABELLED_ROWS`` of its rows at most."""
+    return VoteModel.fit(kind, sampling.bounded_sample(train, ["row_id"], LABELLED_ROWS), labels, names, params)
+
+
 def accuracy_of(model: VoteModel, rows: DataFrame) -> float:
     pred = model.predict(rows.select("row_id", "features"))
     j = pred.join(rows.select("row_id", "y"), "row_id")
@@ -131,7 +136,7 @@ def cross_validate_rows(kind: str, train: DataFrame, labels: list, names: list[s
         # A fold with nothing to score, or nothing left to fit on, has no accuracy.
         if n_held == 0 or fit_rows.isEmpty():
             return {"fold": f, "rows": n_held, "accuracy": None}
-        model = VoteModel.fit(kind, fit_rows, labels, names, params)
+        model = fitted(kind, fit_rows, labels, names, params)
         return {"fold": f, "rows": n_held, "accuracy": accuracy_of(model, held)}
 
     with ThreadPoolExecutor(max_workers=folds) as pool:
@@ -140,12 +145,12 @@ def cross_validate_rows(kind: str, train: DataFrame, labels: list, names: list[s
 
 def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
            params: dict, with_cv: bool = True) -> tuple[VoteModel, dict, DataFrame]:
-    rows = sampling.bounded_sample(rows.transform(checkpointed), ["row_id"], LABELLED_ROWS)
+    rows = rows.transform(checkpointed)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     with ThreadPoolExecutor(max_workers=2) as pool:
         cv_job = pool.submit(cross_validate_rows, kind, train, labels, names, params) if with_cv else None
-        model = VoteModel.fit(kind, train, labels, names, params)
+        model = fitted(kind, train, labels, names, params)
         cv = cv_job.result() if cv_job else []
     accs = [f["accuracy"] for f in cv if f["accuracy"] is not None]
     test_count = test.count()

@@ -151,3 +151,14 @@ def test_cross_validation_with_empty_folds(spark):
     folds = cross_validate_rows("retest", df, [0, 1], ["a", "b"], params)
     assert [f["rows"] for f in folds] == [2, 2, 2, 0, 0]
     assert [f["accuracy"] is None for f in folds] == [False, False, False, True, True]
+
+
+def test_every_row_is_scored_when_fitting_uses_a_sample(spark, monkeypatch):
+    from sortfloor.plans import models as P
+    monkeypatch.setattr(P, "LABELLED_ROWS", 60)
+    rows = [(i, [float(i % 7), float(i % 3)], i % 2, "test" if i % 5 == 0 else "train") for i in range(300)]
+    df = spark.createDataFrame(rows, "row_id long, features array<double>, y int, split string")
+    params = {"neighbours": 2, "trees": 3, "depth": 2, "hidden": [3], "iterations": 5}
+    _, metrics, held = P._train("retest", df, [0, 1], ["a", "b"], params)
+    assert sorted(r.row_id for r in held.collect()) == list(range(0, 300, 5))
+    assert metrics["test_rows"] == 60 and sum(f["rows"] for f in metrics["folds"]) == 240
