@@ -3,10 +3,13 @@
 A text's letters are cut into overlapping pieces of two to four characters,
 every piece is hashed to a learned embedding, and the average embedding feeds
 a linear softmax.  Embeddings and softmax are trained together by stochastic
-gradient descent on a bounded sample of labelled documents.  A part of the
-sample that training does not see calibrates the model: a temperature makes
-its probabilities honest, and the rejection threshold is the lowest one at
-which the accepted documents reach the asked accuracy.
+gradient descent on a bounded sample of labelled documents.  A larger sample
+that training does not see calibrates the model: a temperature makes its
+probabilities honest, and the rejection threshold is the lowest one at which
+the accepted documents reach the asked accuracy.  Some labels are wrong, and
+the model rightly contradicts them with confidence; so the threshold only rises
+where many of the rejected documents are wrong, and never past a fixed share of
+the right ones.
 """
 
 from __future__ import annotations
@@ -29,9 +32,17 @@ SIZE = 16
 #: Labelled documents that training uses, for each language.
 TRAINING_DOCUMENTS = 400
 
-#: Accuracy that accepted documents must reach on the calibration part.
+#: Labelled documents that calibrate the model, for each language.
+CALIBRATION_DOCUMENTS = 2000
+
+#: Accuracy that accepted documents should reach on the calibration sample.
 TARGET_ACCURACY = 0.99
 
+#: Rightly predicted documents that may be rejected for each wrong one, and
+#: the largest share of them that may be rejected at all.
+RIGHT_FOR_WRONG = 4
+MAX_REJECTED = 0.1
+
 UNDETERMINED = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -82,19 +93,17 @@ class LanguageModel:
 
 
 def train(counts: np.ndarray, labels: list[str], epochs: int = 8, rate: float = 2.0, batch: int = 16, seed: int = 1) -> LanguageModel:
-    """Fit embeddings and softmax by SGD; every fifth row calibrates instead."""
+    """Fit embeddings and softmax by SGD."""
     languages = sorted(set(labels))
     y = np.array([languages.index(x) for x in labels], dtype=np.int64)
     random = np.random.default_rng(seed)
-    held = np.arange(len(y)) % 5 == 4
-    fit = np.flatnonzero(~held)
     model = LanguageModel(
         languages, random.normal(0, 0.3, (BUCKETS, SIZE)).astype(np.float32),
         np.zeros((SIZE, len(languages)), np.float32), np.zeros(len(languages), np.float32),
     )
     for epoch in range(epochs if languages else 0):
         step = rate * (1 - epoch / epochs)
-        for rows in np.array_split(random.permutation(fit), max(1, len(fit) // batch)):
+        for rows in np.array_split(random.permutation(len(y)), max(1, len(y) // batch)):
             x = counts[rows] / counts[rows].sum(axis=1, keepdims=True)
             hidden = x @ model.embeddings
             error = softmax(hidden @ model.weights + model.bias)
@@ -107,8 +116,6 @@ def train(counts: np.ndarray, labels: list[str], epochs: int = 8, rate: float =
             # Each of thousands of subwords has a small share of the average,
             # so embeddings take a larger step than the softmax.
             model.embeddings[used] -= 50 * step * (x[:, used].T @ back)
-    if held.any():
-        calibrate(model, model.scores(counts[held]).astype(np.float64), y[held])
     return model
 
 
@@ -118,11 +125,26 @@ def calibrate(model: LanguageModel, scores: np.ndarray, y: np.ndarray) -> None:
     loss = {t: -np.log(softmax(scores / t)[rows, y] + 1e-12).mean() for t in np.geomspace(0.25, 8, 31)}
     model.temperature = float(min(loss, key=loss.get))
     chances = softmax(scores / model.temperature)
-    order = np.argsort(-chances.max(axis=1), kind="stable")
-    right = (chances.argmax(axis=1) == y)[order]
-    enough = np.flatnonzero(np.cumsum(right) / (rows + 1) >= TARGET_ACCURACY)
-    if len(enough) and enough[-1] + 1 < len(y):
-        model.threshold = float(chances.max(axis=1)[order][enough[-1]])
+    order = np.argsort(chances.max(axis=1), kind="stable")
+    sure = chances.max(axis=1)[order]
+    model.threshold = rejection_threshold(sure, (chances.argmax(axis=1) == y)[order])
+
+
+def rejection_threshold(sure: np.ndarray, right: np.ndarray) -> float:
+    """The least probability to accept, from ascending probabilities and whether each prediction is right.
+
+    It is the lowest one that reaches the target accuracy, or a lower one from
+    which on rejecting more would cost too many right predictions.
+    """
+    # Rejecting the first k predictions is possible where the probability changes.
+    cuts = np.flatnonzero(np.diff(sure, prepend=-1.0))
+    lost = np.concatenate([[0], np.cumsum(right)])[cuts]
+    accuracy = (right.sum() - lost) / (len(right) - cuts)
+    gain = np.where(lost <= MAX_REJECTED * right.sum(), RIGHT_FOR_WRONG * (cuts - lost) - lost, -np.inf)
+    best = int(gain.argmax())
+    enough = np.flatnonzero(accuracy[:best] >= TARGET_ACCURACY)
+    cut = cuts[enough[0] if len(enough) else best]
+    return float(sure[cut]) if cut else 0.0
 
 
 def training_counts(sample: DataFrame) -> tuple[np.ndarray, list[str]]:
@@ -145,12 +167,38 @@ def training_counts(sample: DataFrame) -> tuple[np.ndarray, list[str]]:
     return counts, [r["lang"] for r in rows]
 
 
-def fit_language_model(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Train on the labelled documents outside fold 1 of 3, at most about
-    `per_language` of each language.  Without any, the model knows no language."""
+def calibration_scores(sample: DataFrame, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The model's scores of the sampled `text`s, and the numbers of their `lang`s."""
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = shared.value
+        for rows in batches:
+            counts = [subword_counts(text or "") for text in rows["text"]]
+            yield pd.DataFrame(
+                [(model.languages.index(lang), model.scores(c[None])[0].astype(np.float32).tobytes())
+                 for lang, c in zip(rows["lang"], counts) if c is not None], columns=["y", "scores"])
+
+    known = sample.where(F.col("lang").isin(model.languages)).select("lang", "text")
+    rows = known.mapInPandas(score, "y int, scores binary").collect()
+    scores = np.frombuffer(b"".join(r["scores"] for r in rows), np.float32).reshape(len(rows), len(model.languages))
+    return scores.astype(np.float64), np.array([r["y"] for r in rows], np.int64)
+
+
+def fit_language_model(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS, calibration: int = CALIBRATION_DOCUMENTS) -> LanguageModel:
+    """Train and calibrate on the labelled documents outside fold 1 of 3.
+
+    Training uses at most about `per_language` of each language, and
+    calibration `calibration` others.  Without any, the model knows no language.
+    """
     labelled = docs.select("doc_id", "lang", "text").where(fold(F.col("doc_id"), 3) != 1)
-    counts, labels = training_counts(labelled_sample(labelled, "doc_id", "lang", per_language))
-    return train(counts, labels)
+    held = fold(F.col("doc_id"), 5) == 4
+    model = train(*training_counts(labelled_sample(labelled.where(~held), "doc_id", "lang", per_language)))
+    if model.languages:
+        scores, y = calibration_scores(labelled_sample(labelled.where(held), "doc_id", "lang", calibration), model)
+        if len(y):
+            calibrate(model, scores, y)
+    return model
 
 
 def predictions(docs: DataFrame, model: LanguageModel) -> DataFrame:

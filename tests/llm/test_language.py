@@ -1,6 +1,6 @@
 import numpy as np
 
-from sortfloor.llm.language import calibrate, document_languages, subword_counts, train
+from sortfloor.llm.language import calibrate, document_languages, rejection_threshold, subword_counts, train
 
 TEXTS = {
     "en": "the river went through the town and they walked with their children",
@@ -30,6 +30,25 @@ def test_threshold_reaches_the_target_accuracy():
     assert 0.5 < Model.threshold <= sure
 
 
+def test_wrong_labels_reject_few_documents():
+    class Model:
+        temperature, threshold = 1.0, 0.0
+
+    # Made-up scores: all predictions are right, but some labels are wrong.
+    scores = np.stack([np.linspace(9, 1, 320), np.zeros(320)], axis=1)
+    for wrong in ([63, 127, 191, 255], [0, 1, 2, 3], range(0, 320, 4)):
+        y = np.zeros(320, int)
+        y[list(wrong)] = 1
+        calibrate(Model, scores, y)
+        sure = 1 / (1 + np.exp(-scores[:, 0] / Model.temperature))
+        assert (sure < Model.threshold - 1e-9).mean() <= 0.1
+
+
+def test_doubtful_documents_are_rejected():
+    sure = np.array([0.5] * 20 + [0.9] * 400)
+    assert rejection_threshold(sure, np.array([True, False] * 10 + [True] * 400)) == 0.9
+
+
 def test_held_out_accuracy(spark, sf001):
     found = document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     rows = found.where("held_out and lang is not null").collect()
