@@ -5,8 +5,8 @@ Every line is judged on its own:
 
 * punctuation: many words carry doubled or symbol marks (`word***`, `WORD!!`);
 * navigation: words stand between separators (`Home | News | Contact`);
-* boilerplate: licence and cookie notices, a word said over and over, or a
-  line that the text already had.
+* boilerplate: licence and cookie notices make up much of the line, a word is
+  said over and over, or the text already had the line.
 
 Lines that fail are removed.  A document is rejected if the removed lines held
 more than `MAX_LOST` of its words, or if it fails the document-wide limits on
@@ -33,10 +33,15 @@ WINDOW = 8
 #: Share of a document's words that cleaning may remove.
 MAX_LOST = 0.3
 
-#: Share of a line's words that marks, separators or echoes may reach.
+#: Share of a line's words that marks, separators, echoes or notices may reach.
 MAX_MARKED = 0.3
 MAX_SEPARATORS = 0.2
 MAX_ECHOES = 0.3
+MAX_NOTICES = 0.3
+
+#: A notice is the sentence around a phrase of `BOILERPLATE`, up to so many words.
+NOTICE_WORDS = 40
+SENTENCE_END = re.compile(rb"(?<=[.!?])\s+")
 
 SYMBOLS = "#*$%&|<>"
 MARKED = re.compile(rb"[#*$%&<>~^]|([!?.,;:=_-])\1(?!\1*$)|[!?]{2}")
@@ -77,6 +82,12 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     return int((np.cumsum(covered[:-1]) > 0).sum())
 
 
+def notice_words(line: bytes) -> int:
+    """How many words of a line belong to licence, cookie or similar notices."""
+    found = ((len(s.split()), len(BOILERPLATE.findall(s))) for s in SENTENCE_END.split(line))
+    return sum(min(words, NOTICE_WORDS * phrases) for words, phrases in found)
+
+
 def line_fails(line: bytes, words: list[bytes]) -> bool:
     """Whether the punctuation, navigation or boilerplate rule rejects a line."""
     n = len(words)
@@ -86,7 +97,7 @@ def line_fails(line: bytes, words: list[bytes]) -> bool:
         return True
     if n > 3 and sum(map(eq, words, words[1:])) > MAX_ECHOES * n:
         return True
-    return bool(BOILERPLATE.search(line))
+    return bool(BOILERPLATE.search(line)) and notice_words(line) > MAX_NOTICES * n
 
 
 def assess(text: str, with_text: bool = False) -> tuple:

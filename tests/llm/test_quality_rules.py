@@ -28,6 +28,13 @@ def test_bad_lines_go_and_clean_ones_stay(junk):
     assert not assess("\n".join([CLEAN] + [f"{junk} {i}" for i in range(9)]))[7]
 
 
+@pytest.mark.parametrize("end", [".", ""])
+def test_a_long_line_may_mention_a_notice(end):
+    story = [f"On day {i} ship {i * 7} passed island {i * 3} before noon{end}" for i in range(40)]
+    text = " ".join([*story[:20], f"Their club later changed its privacy policy{end}", *story[20:]])
+    assert assess(text, True)[-2:] == (True, text)
+
+
 def test_counts():
     n_words, chars, symbols, lines, *_ = assess("é #b\n\nx  y\nx  y\n \nx y")
     assert (n_words, chars, symbols, lines) == (8, 9, 1, 1)
