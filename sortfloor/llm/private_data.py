@@ -10,9 +10,10 @@ context (assignment marks, quotes).
 The trees learn from all proposals in the corpus.  Proposals count as
 credentials if a name such as `password` stands before them or if they begin
 like the access keys of a well-known issuer; neither is a feature, so the
-trees also find keys without a name and unknown issuers' keys.  Features are
-coarse, so all proposals collapse to a few hundred feature vectors with counts
-before training, and each vector is scored once.
+trees also find keys without a name and unknown issuers' keys.  Those with such
+a name or beginning are accepted whatever the trees say.  Features are coarse,
+so all proposals collapse to a few hundred feature vectors with counts before
+training, and each vector is scored once.
 """
 
 from __future__ import annotations
@@ -203,12 +204,14 @@ def without_overlap(spans: Column) -> Column:
 def private_spans(docs: DataFrame, cells: list[int]) -> DataFrame:
     """All columns of `docs`, and one array column `__<kind>` of spans for each kind.
 
+    Credentials are the proposals in `cells` and those known by name or issuer.
+
     The kinds are email, ip, card, phone and secret; a span has start, end and
     kind.  A null text has none.
     """
     text = F.col("__text")
     of_kind = lambda spans, kind: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind")))
-    secrets = F.filter(proposals(text), lambda p: p["cell"].isin(cells)) if cells else F.expr(NO_SPANS)
+    secrets = F.filter(proposals(text), lambda p: p["weak"] | p["cell"].isin(cells))
     found = {f"__{kind}": of_kind(fixed_spans(text, kind), kind) for kind in PATTERNS}
     return searched(docs).withColumns(found | {"__secret": without_overlap(of_kind(secrets, "secret"))})
 

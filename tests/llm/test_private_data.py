@@ -48,6 +48,14 @@ def test_credentials_are_found_without_their_names(spark):
     assert credential_cells(docs.where("doc_id between 100 and 200")) == []
 
 
+def test_named_credentials_are_found_among_ordinary_assignments(spark):
+    # Made-up passwords that look like the ordinary values around them.
+    plain = [(i, f"chapter {i} has title = introduction here") for i in range(60)]
+    docs = spark.createDataFrame([*plain, (100, "my password = swordfishes here")], "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in redact(docs).collect()}
+    assert out.pop(100) == "my password = [SECRET] here" and out == dict(plain)
+
+
 def test_threshold_keeps_the_asked_precision():
     # cell, held out, true, false, score
     scored = [(1, True, 100, 0, 0.9), (2, True, 50, 50, 0.7), (3, False, 1, 0, 0.8), (4, False, 1, 0, 0.95)]
