@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sortfloor.llm.text import WORD, documents
+from sortfloor.llm.text import documents
 from sortfloor.session import checkpoint_dir
 
 #: The longest sequence; longer documents are cut into parts of this length.
@@ -19,6 +19,10 @@ MAX_LENGTH = 4096
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
 
+#: What counts as a token: up to six characters of a word, or one character from
+#: U+0800 on, as in scripts that put no spaces between words.
+TOKEN = r"[^\x20\x09-\x0D\x{800}-\x{10FFFF}]{1,6}+|[\x{800}-\x{10FFFF}]"
+
 #: Sequences that one task numbers within a bucket.
 SHARD = 50_000
 
@@ -50,8 +54,8 @@ def best_boundaries(lengths: list[int], counts: list[int], buckets: int = BUCKET
 
 
 def token_count(text: Column) -> Column:
-    """Words of a text and one end token."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)) + 1
+    """Estimated tokens of a text, and one end token."""
+    return F.coalesce(F.regexp_count(text, F.lit(TOKEN)), F.lit(0)) + 1
 
 
 def sequences(docs: DataFrame, n_tokens: Column, max_length: int = MAX_LENGTH) -> DataFrame:

@@ -1,7 +1,7 @@
 from collections import Counter
 from itertools import combinations
 
-from sortfloor.llm.packing import best_boundaries, pack
+from sortfloor.llm.packing import best_boundaries, pack, pack_documents, token_count
 
 
 def test_boundaries_have_the_least_padding():
@@ -22,3 +22,10 @@ def test_batches_keep_the_budget_and_are_full(spark):
     for padded in {p for p, _ in batches}:
         sizes = [n for (p, _), n in sorted(batches.items()) if p == padded]
         assert set(sizes[:-1]) <= {200 // padded}
+
+
+def test_long_texts_without_spaces_are_cut(spark):
+    texts = ["one sentence été", "水" * 5000, "QUJD" * 9000, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r[0] for r in docs.orderBy("doc_id").select(token_count(docs["text"])).collect()] == [5, 5001, 6001, 1]
+    assert Counter(r["doc_id"] for r in pack_documents(docs).collect()) == {0: 1, 1: 2, 2: 2, 3: 1}
