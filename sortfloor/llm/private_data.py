@@ -38,7 +38,7 @@ PATTERNS = {
 }
 
 #: A text without any of these has no span at all.
-HINT = "[0-9@=:]|[A-Z]{12}"
+HINT = "[0-9@=:]|[A-Z_/+-]{16}"
 
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CREDENTIAL_NAMES = "(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\\s?[=:]\\s?[\"']?$"

@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from sortfloor.llm.private_data import PATTERNS, accepted_cells, credential_cells, listed, private_spans, redact
+from sortfloor.llm.private_data import PATTERNS, accepted_cells, credential_cells, listed, private_spans, proposals, redact, searched
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -56,6 +56,12 @@ def test_named_credentials_are_found_among_ordinary_assignments(spark):
     assert out.pop(100) == "my password = [SECRET] here" and out == dict(plain)
 
 
+def test_capitals_with_separators_are_searched(spark):
+    # A made-up key, in a text with no other sign of one.
+    docs = spark.createDataFrame([(1, "the key ABCD-EFGH-IJKL-MNOP opens it")], "doc_id long, text string")
+    assert searched(docs).select(F.size(proposals(F.col("__text")))).first()[0] == 1
+
+
 def test_threshold_keeps_the_asked_precision():
     # cell, held out, true, false, score
     scored = [(1, True, 100, 0, 0.9), (2, True, 50, 50, 0.7), (3, False, 1, 0, 0.8), (4, False, 1, 0, 0.95)]
