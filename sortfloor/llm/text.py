@@ -37,6 +37,33 @@ def text_function(row: Callable[[str], tuple], schema: str) -> Callable[[Column]
     return lambda column: F.pandas_udf(apply, schema).asNondeterministic()(column)
 
 
+def texts_function(rows: Callable[[list[str]], list[tuple]], schema: str, characters: int = 2_000_000) -> Callable[[Column], Column]:
+    """A column function like that of `text_function`, for work on many texts at once.
+
+    `rows` gets whole texts that together have up to about `characters`
+    characters (a longer text comes alone) and returns one row for each.
+    """
+    names = [field.split()[0] for field in schema.split(";")]
+
+    def chunks(texts: pd.Series) -> Iterator[list[str]]:
+        waiting, size = [], 0
+        for text in texts:
+            text = text or ""
+            if waiting and size + len(text) > characters:
+                yield waiting
+                waiting, size = [], 0
+            waiting.append(text)
+            size += len(text)
+        if waiting:
+            yield waiting
+
+    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([row for chunk in chunks(texts) for row in rows(chunk)], columns=names)
+
+    return lambda column: F.pandas_udf(apply, schema.replace(";", ",")).asNondeterministic()(column)
+
+
 def labelled_sample(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
     """About `per_label` rows of each label, chosen by a hash of their key.
 

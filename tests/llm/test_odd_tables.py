@@ -4,12 +4,14 @@ import pytest
 
 import corpus_pipeline
 from sortfloor.llm import (
-    language, neighbours, packing, private_data, quality_model, quality_rules, segmentation, simhash, token_counts, word_model,
+    language, neighbours, packing, private_data, quality_model, quality_rules, segmentation, simhash, token_counts, toxicity,
+    word_model,
 )
 
 QUERIES = [
     language.document_languages, simhash.document_groups, private_data.document_private_data, quality_model.document_quality,
     segmentation.document_segmentations, token_counts.document_token_counts, word_model.document_scores, quality_rules.quality_verdicts,
+    toxicity.document_toxicity,
 ]
 
 
