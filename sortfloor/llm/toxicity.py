@@ -33,10 +33,9 @@ TRAINING_DOCUMENTS = 1000
 CALIBRATION_DOCUMENTS = 6000
 TRAINING_CHARACTERS = 20_000
 
-#: A form marks toxic words if it is clearly commoner in toxic documents: by this
-#: much on the scale of natural logarithms, give
-#: or take two standard errors.
-EVIDENCE = 0.6
+#: A form marks toxic words if it is at least e times commoner in toxic documents
+#: and a likelihood ratio test finds that too much for chance among 100,000 forms.
+EVIDENCE = 20.0
 
 SPANS = "array<struct<start:int,end:int,chance:double>>"
 
@@ -233,14 +232,17 @@ def fit_formula(found: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def label_words(batch: Batch, labels: np.ndarray) -> np.ndarray:
     """Whether each word of the training texts counts as toxic."""
-    counts = []
+    holding, all_texts = [], []
     for label in (0, 1):
         mine = labels[batch.text] == label
         each = np.unique(batch.text[mine].astype(np.int64)[:, None] * TABLE + batch.taken[mine])
-        counts.append((np.bincount(each % TABLE, minlength=TABLE) + 0.5, max((labels == label).sum(), 1)))
-    (clean, all_clean), (toxic, all_toxic) = counts
-    evidence = np.log(toxic / all_toxic) - np.log(clean / all_clean) - 2 * np.sqrt(1 / toxic + 1 / clean)
-    return (labels[batch.text] == 1) & (evidence[batch.taken].max(axis=1) > EVIDENCE)
+        holding.append(np.bincount(each % TABLE, minlength=TABLE))
+        all_texts.append(max((labels == label).sum(), 1))
+    (clean, toxic), share = holding, all_texts[1] / sum(all_texts)
+    part = (toxic + 1e-9) / (toxic + clean + 2e-9)
+    evidence = 2 * (toxic * np.log(part / share) + clean * np.log((1 - part) / (1 - share)))
+    common = toxic / all_texts[1] > np.e * clean / all_texts[0]
+    return (labels[batch.text] == 1) & (common & (evidence > EVIDENCE))[batch.taken].any(axis=1)
 
 
 def train(texts: list[str], labels: list[int], epochs: int = 15, rate: float = 0.3) -> ToxicityModel:
