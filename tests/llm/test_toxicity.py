@@ -40,8 +40,9 @@ def test_spans_are_places_in_the_text():
 
 
 def test_held_out_documents(spark, sf001):
-    labels = spark.read.parquet(f"{sf001}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
-    rows = document_toxicity(spark, sf001).where("held_out").join(labels, "doc_id").collect()
+    folder = f"{sf001}/../sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
+    rows = document_toxicity(spark, folder).where("held_out").join(labels, "doc_id").collect()
     toxic = [r["predicted"] for r in rows if r["toxic"] == 1]
     clean = [r["predicted"] for r in rows if r["toxic"] == 0]
-    assert np.mean(toxic) >= 0.7 and np.mean(clean) <= 0.05
+    assert np.mean(toxic) >= 0.9 and np.mean(clean) <= 0.02
