@@ -14,10 +14,11 @@ import json
 import threading
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sortfloor.functions.columns import model_key
 from sortfloor.operators.classifiers import VoteModel
 from sortfloor.operators.registry import HEADER_SUFFIX, MODEL_SUFFIX, SCALER_SUFFIX
 from sortfloor.sources.tables import Store, read_text, write_text
@@ -70,6 +71,47 @@ def register(store: Store, model: VoteModel, stem: str, model_type: str, accurac
     return added
 
 
+def program_stem() -> Column:
+    """The stem of the artefact names of a product and program revision."""
+    return model_key("product_type", "testprgrev")
+
+
+def program_model_name() -> Column:
+    return F.concat(program_stem(), F.lit(MODEL_SUFFIX))
+
+
+def register_programs(store: Store, models: DataFrame, model_type: str, folder: str) -> None:
+    """Save the models of many programs in one folder and append three registry rows for each.
+
+    `models` are rows of `operators.grouped.train_groups` with a `part` and the
+    program's `test_accuracy`.  Everything stays in Spark, so the number of programs has no bound.
+    """
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    keyed = models.withColumn("stem", program_stem())
+    keys = ["product_type", "testprgrev", "part"]
+    parts = {"model": ["rows", "labels", "model"], "scaler": ["mean", "std"], "header": ["feature_columns"]}
+    for name, columns in parts.items():
+        keyed.select("stem", F.lit(name).alias("artefact"), *keys, *columns).write.mode("append").partitionBy("stem", "artefact").parquet(folder + "/programs")
+    endings = {"model": MODEL_SUFFIX, "scaler": SCALER_SUFFIX, "header": HEADER_SUFFIX}
+    programs = keyed.where("part = -1")
+    rows = [programs.select(
+        F.concat("stem", F.lit(ending)).alias("typ"), F.lit(now).cast("timestamp_ntz").alias("datetime"),
+        F.concat(F.lit(f"{folder}/programs/stem="), "stem", F.lit(f"/artefact={name}")).alias("path"), F.lit(model_type).alias("model_type"),
+        F.coalesce("test_accuracy", F.lit(0.0)).alias("accuracy"), F.lit(now.date()).alias("training_date"), "product_type",
+        F.regexp_replace("testprgrev", r"\.", "").alias("tp_version"),
+        (F.col("feature_columns") if name == "header" else F.lit(None).cast("array<string>")).alias("feature_columns"),
+    ) for name, ending in endings.items()]
+    with _REGISTRY_LOCK:
+        rows[0].union(rows[1]).union(rows[2]).coalesce(1).write.mode("append").parquet(store.path("model_registry"))
+
+
+def load_programs(spark: SparkSession, folder: str) -> DataFrame:
+    """The models of `register_programs`, each with its scaler, labels and feature names."""
+    keys = ["product_type", "testprgrev", "part"]
+    read = lambda name, *columns: spark.read.option("basePath", f"{folder}/programs").parquet(f"{folder}/programs/stem=*/artefact={name}").select(*keys, *columns)
+    return read("model", "rows", "labels", "model").join(read("scaler", "mean", "std"), keys).join(read("header", "feature_columns"), keys)
+
+
 def newest(store: Store, model_type: str, tag: str | None = None) -> dict | None:
     """Registry row (as a dict) of the newest ``_VC_model.sav`` of a type,
     optionally only among paths containing ``tag``."""
