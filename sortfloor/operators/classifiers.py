@@ -1,6 +1,5 @@
 """Classifier building blocks on Spark: standardisation, exact k nearest
-neighbours, one-vs-rest boosted trees with probabilities, soft voting, and a
-vote model that saves and loads as one folder.
+neighbours, boosted trees for many classes, soft voting, and a vote model that saves and loads as one folder.
 
 Features travel as ``array<double>``; they become ML vectors only at the
 Spark ML estimators.  Class probabilities are ``array<double>`` in the
@@ -11,17 +10,18 @@ from __future__ import annotations
 
 import json
 import math
+import pickle
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
-                                       MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier,
+from pyspark.ml.classification import (MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortfloor.operators.learners import Boosted, Perceptron
 from sortfloor.session import checkpointed
 
 # Largest block of labelled rows (rows x features x 8 bytes) that one task
@@ -238,9 +238,35 @@ def fit_mlp(df: DataFrame, layers: list[int], iterations: int, seed: int = 42):
         _ml_input(df, layers[-1]))
 
 
-def fit_boosted_class(df: DataFrame, cls: int, rounds: int, depth: int, rate: float, seed: int = 42):
-    d = df.select(array_to_vector("vec").alias("features"), _label(F.col("y") == cls, 2))
-    return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed).fit(d)
+def fit_pattern(df: DataFrame, n_classes: int, params: dict) -> tuple[Boosted, Perceptron]:
+    """Boosted trees and a perceptron, trained by one task.
+
+    Boosting goes through the rows hundreds of times.  Spark ML's boosted trees take
+    several jobs for each tree and know two classes only; the bounded training set
+    (`row_id`, `vec`, `y`) fits in one task, and models of different folds train side by side.
+    """
+    def train(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("row_id")
+        x, y = _matrix(rows["vec"]), rows["y"].to_numpy()
+        boosted = Boosted.fit(x, y, n_classes, params["rounds"], params["depth"], params["rate"])
+        perceptron = Perceptron.fit(x, y, n_classes, tuple(params["hidden"]), params["iterations"])
+        return pd.DataFrame({"model": [pickle.dumps((boosted, perceptron))]})
+
+    return pickle.loads(df.groupBy().applyInPandas(train, "model binary").first()["model"])
+
+
+def with_pattern_probabilities(df: DataFrame, models: tuple[Boosted, Perceptron]) -> DataFrame:
+    """Adds the class probabilities `boosted_prob` and `mlp_prob`, given the array column `vec`."""
+    fixed = df.sparkSession.sparkContext.broadcast(models)
+
+    def score(vecs: pd.Series) -> pd.DataFrame:
+        if not len(vecs):
+            return pd.DataFrame({"boosted": [], "mlp": []})
+        x = _matrix(vecs)
+        return pd.DataFrame({name: list(m.chances(x)) for name, m in zip(("boosted", "mlp"), fixed.value)})
+
+    scored = df.withColumn("_both", F.pandas_udf(score, "boosted array<double>, mlp array<double>")("vec"))
+    return scored.withColumns({"boosted_prob": F.col("_both.boosted"), "mlp_prob": F.col("_both.mlp")}).drop("_both")
 
 
 def with_probability(df: DataFrame, model, name: str) -> DataFrame:
@@ -249,17 +275,6 @@ def with_probability(df: DataFrame, model, name: str) -> DataFrame:
     return named.transform(df).withColumn(name, vector_to_array("_prob")).drop("_prob", "_raw", "_class")
 
 
-def with_boosted_probability(df: DataFrame, models: list, name: str) -> DataFrame:
-    """Adds one-vs-rest class probabilities, normalised to sum to 1."""
-    parts = [f"_one{k}" for k in range(len(models))]
-    for part, model in zip(parts, models):
-        df = with_probability(df, model, part)
-    raw = F.array(*[F.col(p)[1] for p in parts])
-    total = F.aggregate(raw, F.lit(0.0), lambda a, b: a + b)
-    share = F.transform(raw, lambda v: F.when(total > 0, v / total).otherwise(F.lit(1.0 / len(models))))
-    return df.withColumn(name, share).drop(*parts)
-
-
 ROWS_PER_PARTITION = 20_000
 
 
@@ -270,7 +285,6 @@ def training_partitions(df: DataFrame) -> int:
 # ----------------------------------------------------------- vote model ---
 
 RETEST_MEMBERS = ("knn", "forest", "mlp")
-PATTERN_MEMBERS = ("boosted", "mlp")
 
 
 class VoteModel:
@@ -299,21 +313,13 @@ class VoteModel:
         # is held in as few partitions as its size allows.
         scaled = scaled.coalesce(training_partitions(train)).transform(checkpointed)
         n_classes = len(labels)
-        jobs = {}
+        if kind != "retest":
+            return cls(kind, labels, feature_names, mean, std, {"pattern": fit_pattern(scaled, n_classes, params)}, params)
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            if kind == "retest":
-                jobs["forest"] = pool.submit(fit_forest, scaled, n_classes, params["trees"], params["depth"])
-                jobs["mlp"] = pool.submit(fit_mlp, scaled, [width, *params["hidden"], n_classes],
-                                          params["iterations"])
-            else:
-                for c in range(n_classes):
-                    jobs[f"boosted{c}"] = pool.submit(fit_boosted_class, scaled, c, params["rounds"],
-                                                      params["depth"], params["rate"])
-                jobs["mlp"] = pool.submit(fit_mlp, scaled, [width, *params["hidden"], n_classes],
-                                          params["iterations"])
+            jobs = {"forest": pool.submit(fit_forest, scaled, n_classes, params["trees"], params["depth"]),
+                    "mlp": pool.submit(fit_mlp, scaled, [width, *params["hidden"], n_classes], params["iterations"])}
             members = {k: f.result() for k, f in jobs.items()}
-        if kind == "retest":
-            members["knn"] = scaled.select("row_id", "vec", "y")
+        members["knn"] = scaled.select("row_id", "vec", "y")
         return cls(kind, labels, feature_names, mean, std, members, params)
 
     # ---- scoring
@@ -331,12 +337,12 @@ class VoteModel:
         n_classes = len(self.labels)
         x = df.select("row_id", scale(F.col("features"), self.mean, self.std).alias("vec"))
         x = x.withColumn("features", array_to_vector("vec"))
-        for member in RETEST_MEMBERS if self.kind == "retest" else PATTERN_MEMBERS:
+        if self.kind != "retest":
+            x = with_pattern_probabilities(x, self.members["pattern"])
+        for member in RETEST_MEMBERS if self.kind == "retest" else ():
             if member == "knn":
                 x = with_neighbour_votes(x, self.members["knn"], n_classes, "knn_prob",
                                          self.params.get("neighbours", 5), exclude_self)
-            elif member == "boosted":
-                x = with_boosted_probability(x, [self.members[f"boosted{c}"] for c in range(n_classes)], "boosted_prob")
             else:
                 x = with_probability(x, self.members[member], f"{member}_prob")
         own = [c for c in x.columns if c.endswith("_prob")]
@@ -344,13 +350,8 @@ class VoteModel:
             "predicted", argmax(F.col("prob")))
 
     def feature_importance(self) -> list[float]:
-        """Boosted members' importances averaged over classes, summing to 1."""
-        n = len(self.labels)
-        acc = np.zeros(len(self.feature_names))
-        for c in range(n):
-            acc += self.members[f"boosted{c}"].featureImportances.toArray()
-        acc /= n
-        return (acc / acc.sum()).tolist() if acc.sum() > 0 else acc.tolist()
+        """Share of each feature in the gains of the boosted trees."""
+        return self.members["pattern"][0].importance(len(self.feature_names)).tolist()
 
     # ---- persistence
 
@@ -359,6 +360,8 @@ class VoteModel:
         for name, m in self.members.items():
             if isinstance(m, DataFrame):
                 m.write.mode("overwrite").parquet(f"{path}/{name}")
+            elif name == "pattern":
+                spark.createDataFrame([(pickle.dumps(m),)], "model binary").coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
             else:
                 m.write().overwrite().save(f"{path}/{name}")
         meta = {"kind": self.kind, "labels": self.labels, "feature_names": self.feature_names,
@@ -378,7 +381,7 @@ class VoteModel:
                 return RandomForestClassificationModel.load(f"{path}/{name}")
             if name == "mlp":
                 return MultilayerPerceptronClassificationModel.load(f"{path}/{name}")
-            return GBTClassificationModel.load(f"{path}/{name}")
+            return pickle.loads(spark.read.parquet(f"{path}/{name}").first()["model"])
 
         # Members are independent artefacts; reading them concurrently hides
         # the per-file latency of the many small tree tables.

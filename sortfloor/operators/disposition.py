@@ -3,6 +3,8 @@ and projected retest recovery, and model-ready rows of failing dies."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,15 @@ WAFER_BIN = ["product_type", "lot", "wafer", "insertion", "sbin"]
 DIE = ["product_type", "lot", "wafer", "insertion", "x", "y"]
 
 
+def join_same(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` treating two nulls as the same value (a wafer without
+    a number still meets its own sites, causes and counts)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def failing_site_list(site_rows: DataFrame, stats: DataFrame) -> DataFrame:
     """Out-of-limit tester sites of each wafer bin as ``site2 8qty, site10 3qty``.
 
@@ -35,11 +46,12 @@ def failing_site_list(site_rows: DataFrame, stats: DataFrame) -> DataFrame:
 def root_cause(candidates: DataFrame, stats: DataFrame, site_lists: DataFrame) -> DataFrame:
     """First match wins: pass bin -> ``NA``; no site baseline for the product,
     insertion and sbin -> ``new``; no failing site -> ``unknown``; else the
-    failing site list.  All matches are exact key joins."""
+    failing site list.  All matches are exact; a null wafer matches the null
+    wafer of the same lot."""
     known = stats.where(F.col("scope") == "site").select("product_type", "insertion", "sbin").distinct() \
         .withColumn("_known", F.lit(True))
-    j = candidates.join(known, ["product_type", "insertion", "sbin"], "left") \
-        .join(site_lists.select(*WAFER_BIN, "site_list"), WAFER_BIN, "left")
+    j = join_same(candidates.join(known, ["product_type", "insertion", "sbin"], "left"),
+                  site_lists.select(*WAFER_BIN, "site_list"), WAFER_BIN)
     cause = (F.when(F.col("sbin") == 0, F.lit("NA"))
              .when(F.col("_known").isNull(), F.lit("new"))
              .when(F.col("site_list").isNull(), F.lit("unknown"))
@@ -149,49 +161,11 @@ def align_features(failing: DataFrame, resolved: DataFrame, headers: DataFrame)
     return j.select("lot", "wafer", "insertion", "x", "y", "sbin_run1", "model_key", feats.alias("features"))
 
 
-def predicted_second_run(aligned: DataFrame, p_pass: DataFrame) -> DataFrame:
-    """Second-run bin of each failing die: 0 when the retest model gives it
-    a pass probability above 0.5, else its first-run bin.  ``aligned`` has
-    (row_id, product_type, lot, wafer, insertion, x, y, sbin_run1); ``p_pass`` has
-    (row_id, p_pass)."""
-    j = aligned.join(p_pass, "row_id", "left")
-    return j.withColumn("sbin_run2", F.when(F.col("p_pass") > 0.5, F.lit(0)).otherwise(F.col("sbin_run1")))
-
-
-def recoverable_dies(second_run: DataFrame) -> DataFrame:
-    """Per product, wafer, insertion and first-run bin: distinct dies predicted
-    to pass on retest, however often each was probed."""
-    passing = F.when(F.col("sbin_run2") == 0, F.struct("x", "y"))
-    return second_run.groupBy("product_type", "lot", "wafer", "insertion", F.col("sbin_run1").alias("sbin")).agg(
-        F.count_distinct(passing).alias("recoverable"))
-
-
 def select_scope(rows: DataFrame, scope: str) -> DataFrame:
     """Rows of one scope ('lot', 'wafer' or 'site') of a stacked yield table."""
     return rows.where(F.col("scope") == scope)
 
 
-def die_id(*cols: str) -> Column:
-    """A stable 64-bit id of a die row from its keys and measurement text."""
-    return F.xxhash64(*[F.col(c) for c in cols])
-
-
-def retest_training_rows(export: DataFrame) -> DataFrame:
-    """First-pass failing rows of dies that were retested, labelled 1 when a
-    retest row of the die passed: (row_id, product_type, testprgrev,
-    features array of the 24 measurements, label)."""
-    first = export.where((F.col("submeasstep") == "A") & F.col("sbin").isNotNull() & (F.col("sbin") != 0)
-                         & F.col("wafer").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull())
-    rows = first.select(
-        die_id("lot", "wafer", "producttype", "measstep", "x", "y", "sbin", "testprgrev", *MEASUREMENTS)
-        .alias("row_id"),
-        product_code("producttype").alias("product_type"), "lot", "wafer", F.col("measstep").alias("insertion"),
-        "x", "y", "testprgrev", F.array(*[measure_or_zero(m) for m in MEASUREMENTS]).alias("features"))
-    outcome = die_passes(export).where(F.col("retested") == 1).select(*DIE, F.col("retest_good").alias("label"))
-    return rows.join(outcome, DIE).dropDuplicates(["row_id"]).select(
-        "row_id", "product_type", "testprgrev", "features", F.col("label").cast("int"))
-
-
 def final_dies(export: DataFrame) -> DataFrame:
     """Every die's result after all retests and insertions.
 

@@ -22,9 +22,9 @@ SIGMA = {"lot": 6, "wafer": 6, "site": 7}
 FLOOR = {"lot": 0.01, "wafer": 0.01, "site": 0.15}
 
 
-def die_keys(dies: DataFrame) -> DataFrame:
-    """The yield keys of raw export rows (product code, insertion, site)."""
-    return dies.select(product_code("producttype").alias("product_type"), "lot", "wafer",
+def die_keys(dies: DataFrame, *others: str) -> DataFrame:
+    """The yield keys of raw export rows (product code, insertion, site), and other columns."""
+    return dies.select(*others, product_code("producttype").alias("product_type"), "lot", "wafer",
                        F.col("site_no").alias("site"), F.col("measstep").alias("insertion"), "sbin", "hbin")
 
 
@@ -64,9 +64,14 @@ def yield_rollup(dies: DataFrame, rounded: bool = True) -> DataFrame:
     """Lot, wafer and site yields stacked with an explicit ``scope``.
 
     One aggregation at site grain, then grouping sets over the small count
-    table; ``grouping`` tells a rolled-up null from a null in the data.
+    table.
     """
-    counts = site_counts(dies)
+    return roll_up(site_counts(dies), rounded)
+
+
+def roll_up(counts: DataFrame, rounded: bool = True) -> DataFrame:
+    """Yields of all scopes from the counts of ``site_counts``;
+    ``grouping`` tells a rolled-up null from a null in the data."""
     keys = ["product_type", "lot", "wafer", "site", "insertion", "sbin", "hbin"]
     sets = [
         [F.col("product_type"), F.col("lot"), F.col("insertion"), F.col("sbin"), F.col("hbin")],

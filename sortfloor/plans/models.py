@@ -5,7 +5,7 @@
   neighbours (inverse-distance weights), a 100-tree forest of depth 10 and a
   perceptron with hidden layers of 64 and 32 units.
 * The **pattern** model assigns one of nine defect patterns to a wafer map
-  from its 59 spatial features: an equal-weight soft vote of one-vs-rest
+  from its 59 spatial features: an equal-weight soft vote of nine-class
   boosted trees (150 rounds, depth 5, rate 0.1) and a perceptron with hidden
   layers of 128, 64 and 32 units.
 
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from sortfloor.operators import sampling
 from sortfloor.operators.classifiers import VoteModel, argmax, fit_scaler, knn_predict, scale
-from sortfloor.operators.disposition import retest_training_rows
 from sortfloor.plans.load import model_store, store_for
 from sortfloor.plans.maps import grid_feature_vectors, polar_feature_vectors
 from sortfloor.operators import maps as M
@@ -47,7 +46,7 @@ FOLDS = 5
 LABELLED_ROWS = 200_000
 # Part of every training fingerprint: raise it when feature or model code
 # changes so that models trained by older code are not reused.
-MODEL_VERSION = 2
+MODEL_VERSION = 3
 
 
 # ------------------------------------------------------------ row sets ---
@@ -178,27 +177,10 @@ def _train(kind: str, rows: DataFrame, labels: list, names: list[str],
     return model, metrics, held
 
 
-MODEL_TYPES = {"retest": "retest_vote", "pattern": "pattern_vote", "grid_pattern": "grid_pattern_vote",
-               "die_retest": "die_retest_vote"}
-
-
-def die_retest_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Retested first-pass failing dies with their retest outcome, unsplit."""
-    return retest_training_rows(read_die_export(spark, base_dir))
-
-
-def die_retest_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(row_id, features, y, label, split) of retested first-pass failing dies."""
-    rows = die_retest_rows(spark, base_dir).select("row_id", "features", F.col("label").alias("y"), "label")
-    return sampling.stratified_split(rows, "label", ["row_id"], SEED)
+MODEL_TYPES = {"retest": "retest_vote", "pattern": "pattern_vote", "grid_pattern": "grid_pattern_vote"}
 
 
 def _setup(spark: SparkSession, base_dir: str, kind: str):
-    if kind == "die_retest":
-        from sortfloor.schemas import MEASUREMENTS
-        rows = die_retest_training_set(spark, base_dir)
-        return rows, RETEST_LABELS, list(MEASUREMENTS), RETEST_PARAMS, "die_retest", \
-            lambda: fingerprint(die_retest_rows(spark, base_dir), "row_id", "label", "features", RETEST_PARAMS)
     if kind == "retest":
         rows = retest_training_set(spark, base_dir)
         keys = retest_rows(spark, base_dir).where(F.col("label").isNotNull())
@@ -213,8 +195,8 @@ def _setup(spark: SparkSession, base_dir: str, kind: str):
 
 
 def registered(spark: SparkSession, base_dir: str, kind: str, retrain: bool = False) -> dict | None:
-    """Registry row of the model of ``kind`` ('retest', 'pattern',
-    'grid_pattern' or 'die_retest') trained on this folder's training set,
+    """Registry row of the model of ``kind`` ('retest', 'pattern' or
+    'grid_pattern') trained on this folder's training set,
     training and registering it first when none matches or ``retrain`` asks
     for it; None when the folder has no training rows."""
     store = model_store(spark)
@@ -225,10 +207,10 @@ def registered(spark: SparkSession, base_dir: str, kind: str, retrain: bool = Fa
     found = None if retrain else registry.newest(store, MODEL_TYPES[kind], tag)
     if found is not None:
         return found
-    # The grid and die retest models only serve the report; they are
-    # evaluated on their held-out rows but not cross-validated.
-    model, metrics, held = _train("retest" if kind in ("retest", "die_retest") else "pattern", rows, labels,
-                                  names, params, with_cv=kind not in ("grid_pattern", "die_retest"))
+    # The grid model only serves the report; it is evaluated on its held-out
+    # rows but not cross-validated.
+    model, metrics, held = _train("retest" if kind == "retest" else "pattern", rows, labels, names, params,
+                                  with_cv=kind != "grid_pattern")
     product, version = (("retest", "samples") if kind == "retest" else (None, None))
     registry.register(store, model, f"{stem}_{tag}", MODEL_TYPES[kind], metrics["test_accuracy"] or 0.0, product,
                       version, metrics, {"test_predictions": held})
@@ -267,11 +249,10 @@ def newest_model(spark: SparkSession, base_dir: str, kind: str) -> VoteModel:
     return trained(spark, base_dir, kind)[0]
 
 
-def report_models(spark: SparkSession, base_dir: str) -> tuple[VoteModel | None, VoteModel | None]:
-    """The die retest model and the grid pattern model of a folder, trained if
-    none is registered; None for one that has no training rows."""
-    found = [registered(spark, base_dir, kind) for kind in ("die_retest", "grid_pattern")]
-    return tuple(None if row is None else registry.load_model(row["path"]) for row in found)
+def signature_model(spark: SparkSession, base_dir: str) -> VoteModel | None:
+    """The grid pattern model of a folder, trained if none is registered; None without labelled maps."""
+    found = registered(spark, base_dir, "grid_pattern")
+    return None if found is None else registry.load_model(found["path"])
 
 
 # ---------------------------------------------------- split and scaling ---

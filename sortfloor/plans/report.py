@@ -9,9 +9,9 @@ bin that passes or is beyond its prior limit gets a report row:
   of its site limit, else the failing sites with their die counts;
 * ``retest``: for a failing bin, the first-pass failing dies that a retest
   recovers: those that did pass when retested and, of the dies not retested
-  yet, those that the retest model expects to pass (a vote model trained on the
-  retested dies, features = the 24 measurements).  For the pass bin of a wafer
-  with failing rows: its first-pass good dies plus the counts of those rows;
+  yet, those that the retest model of their product and program revision
+  expects to pass.  For the pass bin of a wafer with failing rows: its
+  first-pass good dies plus the counts of those rows;
 * ``retest_observed``: for a failing bin, the dies that did pass when
   retested (null on the pass bin);
 * ``wafer_signature``: the defect pattern the grid pattern model assigns to
@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from sortfloor.operators import disposition as D
 from sortfloor.operators import ingest, yields
 from sortfloor.operators.classifiers import VoteModel
+from sortfloor.plans import retests
 from sortfloor.plans.load import store_for, task_for
-from sortfloor.plans.models import report_models, wafer_signatures_of
+from sortfloor.plans.models import signature_model, wafer_signatures_of
 from sortfloor.session import checkpointed
 from sortfloor.sources.tables import read_die_export, read_table
 
@@ -37,18 +38,6 @@ REPORT_COLUMNS = ["task_id", "product_type", "lot", "wafer", "sbin", "insertion"
                   "root_cause", "retest", "retest_observed", "wafer_signature"]
 
 
-def join_same(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` treating two nulls as the same value (a report row of
-    a wafer without a number still meets its own cause and counts)."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def report_rows(new_dies: DataFrame, prior_stats: DataFrame, signatures: DataFrame | None, task_id: int,
                 recoverable: DataFrame | None = None) -> DataFrame:
     """Report rows of one load; ``new_dies`` are raw export rows.
@@ -67,17 +56,17 @@ def report_rows(new_dies: DataFrame, prior_stats: DataFrame, signatures: DataFra
         *D.WAFER_BIN, F.col("recoverable").alias("_rec"))
     wafer = ["product_type", "lot", "wafer"]
     passed = D.projected_good_dies(new_dies).groupBy(*wafer).agg(F.sum("first_pass_good").alias("_passed"))
-    j = join_same(cands, causes, D.WAFER_BIN)
-    j = join_same(j, rec, D.WAFER_BIN)
-    j = join_same(j, observed, D.WAFER_BIN)
-    j = join_same(j, passed, wafer)
-    # Null on wafers without a failing row.
-    rescued = F.sum(F.when(F.col("sbin") != 0, F.coalesce("_rec", F.lit(0)))).over(Window.partitionBy(*wafer))
-    retest = F.when(F.col("sbin") != 0, F.coalesce("_rec", F.lit(0))).otherwise(F.coalesce("_passed", F.lit(0)) + rescued)
+    j = D.join_same(cands, causes, D.WAFER_BIN)
+    j = D.join_same(j, rec, D.WAFER_BIN)
+    j = D.join_same(j, observed, D.WAFER_BIN)
+    j = D.join_same(j, passed, wafer)
+    rescued = F.sum(F.when(F.col("sbin") != 0, F.coalesce("_rec", F.lit(0))).otherwise(0)).over(Window.partitionBy(*wafer))
+    fails = F.bool_or(F.col("pf") == "fail").over(Window.partitionBy(*wafer))
+    retest = F.when(F.col("sbin") != 0, F.coalesce("_rec", F.lit(0))).when(fails, F.coalesce("_passed", F.lit(0)) + rescued)
     j = j.withColumn("retest", retest.cast("bigint")).withColumn(
         "retest_observed", F.when(F.col("sbin") != 0, F.coalesce(F.col("_obs"), F.lit(0))).cast("bigint"))
     if signatures is not None:
-        j = join_same(j, signatures.select("lot", "wafer", "sbin", "signature"), ["lot", "wafer", "sbin"])
+        j = D.join_same(j, signatures.select("lot", "wafer", "sbin", "signature"), ["lot", "wafer", "sbin"])
     else:
         j = j.withColumn("signature", F.lit(None).cast("string"))
     sig = F.when(F.col("sbin") == 0, F.lit("")).otherwise(F.col("signature"))
@@ -86,31 +75,27 @@ def report_rows(new_dies: DataFrame, prior_stats: DataFrame, signatures: DataFra
                     sig.alias("wafer_signature"))
 
 
-def predicted_recoveries(new_dies: DataFrame, export: DataFrame, model: VoteModel) -> DataFrame:
-    """Recoverable dies per wafer, insertion and first-run bin of ``new_dies``.
+def recoverable_dies(judged: DataFrame, new_dies: DataFrame, observed: bool = True) -> DataFrame:
+    """Dies of ``new_dies`` per wafer, insertion and first-run bin that a retest puts in the pass bin.
 
-    A die that ``export`` holds a retest of counts by its result.  Such dies
-    train the retest model, which therefore only judges the others."""
-    outcome = D.die_passes(export.where(F.col("submeasstep") == "B")).select(
-        *D.DIE, F.col("retest_good").cast("double").alias("p_pass"))
-    failing = D.failing_dies(new_dies.where(F.col("submeasstep") == "A")).join(outcome, D.DIE, "left") \
-        .withColumn("row_id", F.monotonically_increasing_id()).transform(checkpointed)
-    feats = F.array(*[F.col(n) if n in failing.columns else F.lit(0.0) for n in model.feature_names])
-    judged = model.predict(failing.where("p_pass is null").select("row_id", feats.alias("features"))) \
-        .select("row_id", F.col("prob")[1].alias("p_pass"))
-    scored = failing.where("p_pass is not null").select("row_id", "p_pass").unionByName(judged)
-    second = D.predicted_second_run(failing.select("row_id", *D.DIE, "sbin_run1"), scored)
-    return D.recoverable_dies(second)
+    ``judged`` are rows of ``plans.retests.judged_runs``.  With ``observed``, dies
+    that were retested count by their result, else every die counts by its prediction.
+    """
+    second = F.coalesce("label", "predicted_sbin_run2") if observed else F.col("predicted_sbin_run2")
+    keys = [*retests.DIE, "sbin_run1"]
+    new = D.failing_dies(new_dies.where(F.col("submeasstep") == "A")).select(*keys).distinct()
+    dies = judged.where(second == 0).join(new, keys, "left_semi").withColumnRenamed("sbin_run1", "sbin")
+    return dies.groupBy(*D.WAFER_BIN).agg(F.count_distinct("x", "y").alias("recoverable"))
 
 
-def load_report(new_dies: DataFrame, export: DataFrame, prior_stats: DataFrame, task_id: int,
-                retest_model: VoteModel | None, pattern_model: VoteModel | None) -> DataFrame:
+def load_report(new_dies: DataFrame, prior_stats: DataFrame, task_id: int, judged: DataFrame | None,
+                pattern_model: VoteModel | None, observed: bool = True) -> DataFrame:
     """Report rows of one load with the recoveries and wafer signatures that the models find.
 
-    Without a retest model only observed recoveries count; without a pattern
+    Without judged dies only observed recoveries count; without a pattern
     model the signatures are null."""
     signatures = None if pattern_model is None else wafer_signatures_of(new_dies, pattern_model)
-    recoverable = None if retest_model is None else predicted_recoveries(new_dies, export, retest_model)
+    recoverable = None if judged is None else recoverable_dies(judged, new_dies, observed)
     return report_rows(new_dies, prior_stats, signatures, task_id, recoverable)
 
 
@@ -127,7 +112,7 @@ def disposition_report(spark: SparkSession, base_dir: str) -> DataFrame:
     task = task_for(history)
     new = ingest.uncovered_dies(export, history).drop("product_type", "test_mode", "test_program",
                                                        "begin_ts", "end_ts").transform(checkpointed)
-    rows = load_report(new, export, read_table(spark, base_dir, "lot_stats"), task, *report_models(spark, base_dir))
+    rows = load_report(new, read_table(spark, base_dir, "lot_stats"), task, retests.judged_dies(export), signature_model(spark, base_dir))
     store = store_for(spark, base_dir)
     store.write_task_partition(rows, "lot_analysis")
     stored = spark.read.parquet(f"{store.path('lot_analysis')}/task_id={task}").withColumn(

@@ -43,5 +43,5 @@ SELECT rc.product_type, rc.lot, rc.wafer, rc.insertion, rc.sbin, rc.pf,
                              AND s.insertion = rc.insertion AND s.sbin = rc.sbin) THEN 'new'
             WHEN fsl.site_list IS NULL THEN 'unknown'
             ELSE fsl.site_list END AS root_cause
-FROM rc LEFT JOIN fsl ON rc.product_type = fsl.product_type AND rc.lot = fsl.lot AND rc.wafer = fsl.wafer
+FROM rc LEFT JOIN fsl ON rc.product_type = fsl.product_type AND rc.lot = fsl.lot AND rc.wafer IS NOT DISTINCT FROM fsl.wafer
                     AND rc.insertion = fsl.insertion AND rc.sbin = fsl.sbin

@@ -39,6 +39,22 @@ LOT_INFO_SCHEMA = T.StructType([
     T.StructField("end_timestamp", T.TimestampNTZType()),
 ])
 
+
+def _fields(names: str, kind: T.DataType) -> list[T.StructField]:
+    return [T.StructField(name, kind) for name in names.split()]
+
+
+LOT_STATS_SCHEMA = T.StructType([
+    *_fields("family product_type scope insertion", T.StringType()), *_fields("sbin", T.IntegerType()), *_fields("mean std", T.DoubleType()),
+    *_fields("default_ub_formula", T.StringType()), *_fields("default_ub min_ub custom_ub", T.DoubleType()),
+])
+
+LOT_ANALYSIS_SCHEMA = T.StructType([
+    *_fields("task_id", T.LongType()), *_fields("product_type lot wafer", T.StringType()), *_fields("sbin", T.IntegerType()),
+    *_fields("insertion", T.StringType()), *_fields("yield offset", T.DoubleType()), *_fields("pf root_cause", T.StringType()),
+    *_fields("retest retest_observed", T.LongType()), *_fields("wafer_signature", T.StringType()),
+])
+
 LOT_INFO_COLUMNS = [f.name for f in LOT_INFO_SCHEMA.fields]
 
 # Defect pattern labels, in the class order of the pattern classifier

@@ -158,6 +158,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def rename_new(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file its final name in one step; refuse a name that is taken."""
+    fs, source = _jvm_fs(spark, path)
+    named = _jvm_fs(spark, target)[1]
+    fs.mkdirs(named.getParent())
+    if fs.exists(named) or not fs.rename(source, named):
+        raise FileExistsError(target)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     if not path_exists(spark, path):
         return None

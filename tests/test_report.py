@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from sortfloor.operators import disposition as D
 from sortfloor.operators import yields
-from sortfloor.plans.report import predicted_recoveries, report_rows
+from sortfloor.plans import retests
+from sortfloor.plans.report import recoverable_dies, report_rows
 from sortfloor.schemas import DIE_EXPORT_SCHEMA
 
 STATS = ("family string, product_type string, scope string, insertion string, sbin int, mean double, std double, "
@@ -67,21 +68,6 @@ def test_limit_arithmetic(spark):
     assert got == [0.1604, 0.1804, 0.00404]
 
 
-def test_predicted_recoveries_feed_the_report(spark):
-    dies = _wafer(spark)
-    empty = spark.createDataFrame([], STATS)
-    product = dies.first()["producttype"][:11]
-    # The last die was probed twice and counts once.
-    aligned = spark.createDataFrame([(i, product, "L1", "1", "S1", x, 0, 5) for i, x in ((1, 2), (2, 3), (3, 4), (4, 4))],
-                                    "row_id long, product_type string, lot string, wafer string, insertion string, "
-                                    "x int, y int, sbin_run1 int")
-    scores = spark.createDataFrame([(1, 0.9), (2, 0.2), (3, 0.7), (4, 0.8)], "row_id long, p_pass double")
-    rec = D.recoverable_dies(D.predicted_second_run(aligned, scores))
-    assert [(r.sbin, r.recoverable) for r in rec.collect()] == [(5, 2)]
-    rows = {r.sbin: r for r in report_rows(dies, empty, None, 1, recoverable=rec).collect()}
-    assert rows[5].retest == 2
-
-
 def _retested_dies(spark):
     """Made-up probes (x, submeasstep, sbin) of four dies."""
     names = DIE_EXPORT_SCHEMA.fieldNames()
@@ -101,20 +87,24 @@ def _retested_dies(spark):
     return spark.createDataFrame(rows, DIE_EXPORT_SCHEMA)
 
 
-def test_retested_dies_are_labelled_by_their_retest(spark):
-    got = {r.features[0]: r.label for r in D.retest_training_rows(_retested_dies(spark)).collect()}
-    assert got == {1.0: 1, 2.0: 0}
-
-
-def test_retest_model_judges_only_dies_without_a_retest(spark):
-    class Optimist:
-        feature_names = ["idd_static"]
-        judged = []
-
-        def predict(self, rows):
-            self.judged += [r.features for r in rows.collect()]
-            return rows.select("row_id", F.array(F.lit(0.0), F.lit(1.0)).alias("prob"))
-
-    dies, model = _retested_dies(spark), Optimist()
-    got = {r.sbin: r.recoverable for r in predicted_recoveries(dies, dies, model).collect()}
-    assert model.judged == [[3.0]] and got == {5: 2, 7: 0}
+def test_retests_count_and_the_model_judges_the_other_dies(spark):
+    dies = _retested_dies(spark)
+    runs = retests.failing_runs(dies)
+    assert {r.features[1]: r.label for r in runs.collect()} == {1.0: 0, 2.0: 7, 3.0: None}
+    # Made-up predictions: every die passes its retest.
+    judged = runs.withColumn("predicted_sbin_run2", F.lit(0))
+    seen = recoverable_dies(judged, dies)
+    assert {r.sbin: r.recoverable for r in seen.collect()} == {5: 2}
+    assert {r.sbin: r.recoverable for r in recoverable_dies(judged, dies, observed=False).collect()} == {5: 2, 7: 1}
+    # Dies that earlier loads hold don't count.
+    assert [r.recoverable for r in recoverable_dies(judged, dies.where("x <> 3")).collect()] == [1]
+    rows = {r.sbin: r.retest for r in report_rows(dies, spark.createDataFrame([], STATS), None, 1, recoverable=seen).collect()}
+    # One die passed its first test, and two more do so when tested again.
+    assert rows == {5: 2, 7: 0, 0: 3}
+
+
+def test_a_null_wafer_has_its_own_sites(spark):
+    dies = _wafer(spark).withColumn("wafer", F.lit(None).cast("string"))
+    base = spark.createDataFrame([("A1G", "PRODUCT0000", "site", "S1", 5, 0.0, 0.0, "", 0.15, 0.15, None)], STATS)
+    rows = {r.sbin: r for r in report_rows(dies, base, None, 1).collect()}
+    assert rows[5].root_cause == "site1 3qty"

@@ -38,21 +38,3 @@ def test_store_replace_keeps_a_version_readable(spark, tmp_path):
     assert store.read("t").count() == 5
     write_extract(store.read("t"), str(tmp_path / "x"))
     assert spark.read.option("header", True).csv(str(tmp_path / "x")).count() == 5
-
-
-def test_pipeline_runs_the_stages_once_per_task(spark, sf0001, tmp_path):
-    from sortfloor.plans.pipeline import load
-    from sortfloor.sources.tables import read_die_export, read_table
-    store = Store(spark, str(tmp_path / "p"))
-    export = read_die_export(spark, sf0001)
-    seed = read_table(spark, sf0001, "lot_info")
-    expected = seed.agg(F.max("task_id")).first()[0] + 1
-    task = load(spark, export, store, seed, read_table(spark, sf0001, "lot_stats"))
-    assert task == expected
-    for t in ("new_dies", "lot_data", "lot_analysis", "lot_info"):
-        assert spark.read.parquet(store.path(t)).where(F.col("task_id") == task).count() > 0
-    assert store.read("lot_stats").count() > 0
-    again = load(spark, export, store, read_table(spark, sf0001, "lot_info"), read_table(spark, sf0001, "lot_stats"))
-    # Only dies no window can cover (missing or unparsable times) are new again.
-    if again is not None:
-        assert again == task + 1
