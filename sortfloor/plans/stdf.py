@@ -8,11 +8,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sortfloor.plans.load import store_for
-from sortfloor.session import table_path
+from sortfloor.plans.load import LOT_DATA_COLUMNS, lot_data_rows, store_for, task_for
+from sortfloor.session import checkpointed, table_path
 from sortfloor.sources import stdf
-from sortfloor.sources.tables import make_folder, path_exists
+from sortfloor.sources.loads import Loads
+from sortfloor.sources.tables import Store, make_folder, path_exists
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -46,7 +48,7 @@ def stdf_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     present = {r["rec_name"] for r in recs.select("rec_name").distinct().collect()}
     for name in sorted(n for n in stdf.LAYOUTS if n in present):
         store.replace(stdf.typed(recs, name), f"stdf_tables/{name}")
-    store.replace(recs.where(F.col("rec_name") == "UNK").select(
+    store.replace(recs.where(~F.col("rec_name").isin(*stdf.LAYOUTS)).select(
         "path", "seq", "rec_typ", "rec_sub", "body"), "stdf_tables/raw")
     return recs.select("path", "seq", "rec_name", "rec_typ", "rec_sub", "body_length")
 
@@ -99,7 +101,11 @@ def stdf_dies(spark: SparkSession, base_dir: str) -> DataFrame:
     """One die record per PRR: lot, product and program from the MIR, wafer
     and times from the surrounding WIR and WRR, bins and position from the
     PRR, and the results of the part's PTRs as a map by test number."""
-    recs, _ = decoded(spark, base_dir)
+    return dies_of(decoded(spark, base_dir)[0])
+
+
+def dies_of(recs: DataFrame) -> DataFrame:
+    """The die records of ``stdf_dies`` from decoded records."""
     mir = stdf.typed(recs, "MIR").groupBy("path").agg(F.min_by(F.struct(
         F.col("lot_id").alias("lot"), F.col("part_typ").alias("producttype"), F.col("job_nam").alias("testprgname"),
         F.col("job_rev").alias("testprgrev"), F.col("test_cod").alias("measstep")), F.col("seq")).alias("m"))
@@ -162,6 +168,35 @@ def stdf_wafer_check(spark: SparkSession, base_dir: str) -> DataFrame:
                           & (F.col("wrr_good") == F.col("prr_good")))
 
 
+LEDGER = T.StructType([T.StructField("task_id", T.LongType()), *[T.StructField(c, T.StringType()) for c in ("path", "digest", "reason")]])
+LOT_DATA = T.StructType([
+    T.StructField(name, T.LongType() if name in ("task_id", "qty") else T.DoubleType() if name in ("yield", "offset")
+                  else T.IntegerType() if name in ("site", "sbin", "hbin") else T.StringType()) for name in LOT_DATA_COLUMNS])
+
+
+def load_logs(spark: SparkSession, folder: str, store: Store, history: DataFrame, limits: DataFrame) -> DataFrame:
+    """Load a folder of tester logs into ``lot_data``; the rows of all loads that its files were part of.
+
+    Every log is loaded once: the ledger ``loaded_logs`` knows it by its content, under
+    any name, together with the reason if it can't be decoded.  Logs that arrived
+    since the last call are a load of their own.  Ledger and yields are committed together.
+    """
+    loads = Loads(store)
+    files = stdf.read_logs(spark, folder).select("path", "content", F.sha2("content", 256).alias("digest"))
+    ledger = loads.read("loaded_logs", LEDGER)
+    new = files.join(ledger, "digest", "left_anti")
+    if not new.isEmpty():
+        task = max([task_for(history), *(t + 1 for t in loads.runs())])
+        rows = stdf.split_files(new).transform(checkpointed)
+        reasons = rows.where("reason is not null").select("path", "reason")
+        run = loads.start(task)
+        run.write(lot_data_rows(dies_of(rows.where("reason is null")), limits, task), "lot_data")
+        run.write(new.select("path", "digest").join(reasons, "path", "left"), "loaded_logs")
+        run.commit()
+    tasks = files.select("digest").join(loads.read("loaded_logs", LEDGER), "digest").select("task_id").distinct()
+    return loads.read("lot_data", LOT_DATA).join(F.broadcast(tasks), "task_id", "left_semi").select(*LOT_DATA_COLUMNS)
+
+
 def stdf_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every decodable log as a little-endian STDF file, written to a new folder
     under ``stdf_logs`` in the store; returns source paths and the files' contents."""

@@ -107,9 +107,6 @@ LAYOUTS = {
     "DTR": [("TEXT_DAT", "Cn")],
 }
 
-# Scan test results are summed up in the same fields.
-LAYOUTS["STR"] = LAYOUTS["TSR"]
-
 # Type codes of the generic data (Vn) values.
 VN_TYPES = {0: "B0", 1: "U1", 2: "U2", 3: "U4", 4: "I1", 5: "I2", 6: "I4", 7: "R4", 8: "R8", 10: "Cn",
             11: "Bn", 12: "Dn", 13: "N1"}

@@ -156,3 +156,37 @@ def test_log_files_are_read_from_a_folder_and_written_as_files(spark, tmp_path):
     files = [f for f in out.iterdir() if f.suffix == ".stdf"]
     assert len(files) == 2 and all(f.read_bytes() in exported.values() for f in files)
     assert all(stdf.split_records(f.read_bytes())[0] for f in files)
+
+
+def test_bytes_that_no_layout_explains_survive_an_export():
+    """Made-up records: a scan result, a part with more bytes than its layout, and a text cut short."""
+    bodies = [(15, 30, bytes(range(120))), (5, 10, b"\x01\x02more"), (50, 30, b"\x09cut"), (180, 1, b"own")]
+    log = rec(0, 10, bytes([2, 4])) + b"".join(rec(*r) for r in bodies)
+    little, recs = stdf.split_records(log)
+    named = [(RECORD_NAMES.get((t, s), "UNK"), t, s, b, little) for t, s, b in recs]
+    assert named[1][0] == "STR" and stdf.little_endian_file(named) == log
+
+
+def test_logs_are_loaded_once(spark, tmp_path):
+    """Two logs with two parts each, a copy and a broken file, made up for the test."""
+    from sortfloor.plans import stdf as P
+    from sortfloor.schemas import LOT_INFO_SCHEMA, LOT_STATS_SCHEMA
+    from sortfloor.sources.loads import Loads
+    from sortfloor.sources.tables import Store
+
+    logs, store = tmp_path / "logs", Store(spark, str(tmp_path / "tables"))
+    logs.mkdir()
+    (logs / "a.stdf").write_bytes(big_endian_file())
+    (logs / "broken.stdf").write_bytes(b"no log")
+    history, limits = spark.createDataFrame([], LOT_INFO_SCHEMA), spark.createDataFrame([], LOT_STATS_SCHEMA)
+    load = lambda: sorted(str(tuple(r)) for r in P.load_logs(spark, str(logs), store, history, limits).collect())
+    first = load()
+    assert len(first) == 6 and load() == first
+    ledger = Loads(store).read("loaded_logs", P.LEDGER).collect()
+    assert sorted((r.path.rsplit("/", 1)[1], r.reason is None) for r in ledger) == [("a.stdf", True), ("broken.stdf", False)]
+
+    (logs / "a again.stdf").write_bytes(big_endian_file())
+    assert load() == first
+    (logs / "b.stdf").write_bytes(big_endian_file().replace(b"LOT1", b"LOT2"))
+    both = load()
+    assert len(both) == 12 and set(first) < set(both) and {r.split(",")[0] for r in both} == {"(1", "(2"}
