@@ -50,7 +50,8 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 def subword_counts(text: str) -> np.ndarray | None:
     """How often each bucket's subwords occur; None if the text has no letter."""
     letters = NOT_LETTERS.sub(" ", text.lower()).strip()
-    if not letters:
+    # Fractions and the like are neither digits nor letters.
+    if not any(map(str.isalpha, letters)):
         return None
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     counts = np.zeros(BUCKETS, dtype=np.int64)

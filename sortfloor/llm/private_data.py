@@ -18,6 +18,8 @@ training, and each vector is scored once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -41,7 +43,13 @@ PATTERNS = {
 HINT = "[0-9@=:]|[A-Z_/+-]{16}"
 
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-CREDENTIAL_NAMES = "(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\\s?[=:]\\s?[\"']?$"
+CREDENTIAL_NAMES = "(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\\s?"
+
+#: After a name, these make any value a credential; after a colon and a space, as in
+#: prose, the value needs a second sign.
+ASSIGNED = CREDENTIAL_NAMES + "(?:=\\s?[\"']?|:[\"']?|:\\s[\"'])$"
+TOLD = CREDENTIAL_NAMES + ":\\s$"
+SECOND_SIGN = "[0-9_/+@#$%&*]|[a-z][A-Z]"
 ISSUER_PREFIXES = "^(?:AKIA|ASIA|ghp_|gho_|xox[abp]-|sk_live_|AIza)"
 
 #: Generators: values of assignments, and long tokens with a digit or in capitals.
@@ -54,24 +62,50 @@ PROPOSALS = {
 TARGET_PRECISION = 0.99
 
 FEATURES = {"length": 5, "digits": 5, "capitals": 3, "small": 3, "other": 2, "assigned": 2, "quoted": 2}
-NO_SPANS = "cast(array() as array<struct<start:int,end:int,value:string>>)"
+NO_SPANS = "cast(array() as array<struct<start:int,end:int,value:string,before:string>>)"
+
+
+def chunks(items: Column, size: int = 256) -> Column:
+    """An array cut into arrays of up to `size` items."""
+    return F.transform(F.array(items), lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor(F.greatest(F.size(all_) - 1, F.lit(0)) / size)), lambda i: F.slice(all_, i * size + 1, size)))[0]
+
+
+def scan(items: Column, start: Column, none: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Go through an array with a small state and return all items that `step` gives out.
+
+    `step` maps state and item to the new state and an array of items like those of `none`.
+    Growing an array copies it, so the results of each chunk are gathered first.
+    """
+    def next_item(now: Column, item: Column) -> Column:
+        state, given = step(now["state"], item)
+        return F.struct(state.alias("state"), F.concat(now["out"], given).alias("out"))
+
+    def next_chunk(done: Column, chunk: Column) -> Column:
+        return F.aggregate(chunk, F.struct(done["state"].alias("state"), F.expr(none).alias("out")), next_item, lambda now: F.struct(
+            now["state"].alias("state"), F.concat(done["out"], F.array(now["out"])).alias("out")))
+
+    first = F.struct(start.alias("state"), F.filter(F.array(F.expr(none)), lambda _: F.lit(False)).alias("out"))
+    return F.flatten(F.aggregate(chunks(items), first, next_chunk, lambda done: done["out"]))
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches with their code point positions, end exclusive."""
+    """Leftmost non-overlapping matches with their code point positions, end exclusive.
+
+    `before` has up to 24 characters before the match, back to the start of the match before it at most."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
+    earlier = F.concat(F.array(F.lit("")), values)
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.when(pair["value"].isNull(), state).otherwise(
-            F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans")))
+        lead = F.concat(pair["earlier"], pair["gap"])
+        before = F.substring(lead, F.greatest(F.length(lead) - 23, F.lit(1)), F.lit(24))
+        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
+        return F.coalesce(end, at), F.when(pair["value"].isNull(), F.expr(NO_SPANS)).otherwise(F.array(span))
 
-    return F.aggregate(
-        F.arrays_zip(values.alias("value"), gaps.alias("gap")),
-        F.struct(F.lit(0).alias("at"), F.expr(NO_SPANS).alias("spans")), step, lambda state: state["spans"])
+    return scan(F.arrays_zip(values.alias("value"), gaps.alias("gap"), earlier.alias("earlier")), F.lit(0), NO_SPANS, step)
 
 
 def searched(docs: DataFrame) -> DataFrame:
@@ -113,9 +147,7 @@ def proposals(text: Column) -> Column:
     def described(span: Column, lead: Column) -> Column:
         value = F.substring(span["value"], lead + 1, F.length(span["value"]))
         start = span["start"] + lead
-        # Up to 24 characters before the value, and the one after it.
-        first = F.greatest(start - 24, F.lit(0))
-        before = F.substring(text, first + 1, start - first)
+        before = F.concat(span["before"], F.substring(span["value"], F.lit(1), lead))
         size = F.length(value)
         share = lambda keep, parts: F.least(F.floor(F.length(F.regexp_replace(value, f"[^{keep}]", "")) * parts / size), F.lit(parts - 1))
         values = {
@@ -129,13 +161,16 @@ def proposals(text: Column) -> Column:
         cell = F.lit(0)
         for name, size_ in FEATURES.items():
             cell = cell * size_ + values[name]
-        weak = before.rlike(CREDENTIAL_NAMES) | value.rlike(ISSUER_PREFIXES)
+        weak = before.rlike(ASSIGNED) | (before.rlike(TOLD) & value.rlike(SECOND_SIGN)) | value.rlike(ISSUER_PREFIXES)
         return F.struct(start.alias("start"), span["end"].alias("end"), cell.cast("int").alias("cell"), weak.alias("weak"))
 
     assigned = F.transform(matches(text, PROPOSALS["assigned"]),
                            lambda s: described(s, F.length(F.regexp_extract(s["value"], "^[=:]\\s?[\"']?", 0))))
     tokens = F.transform(matches(text, PROPOSALS["token"]), lambda s: described(s, F.lit(0)))
-    return F.array_distinct(F.concat(assigned, tokens))
+    # Both generators may propose the same; comparing all structs with each other takes too long.
+    none = "cast(array() as array<struct<start:int,end:int,cell:int,weak:boolean>>)"
+    first = F.struct(F.lit(-1).alias("start"), F.lit(-1).alias("end"), F.lit(-1).alias("cell"), F.lit(False).alias("weak"))
+    return scan(F.array_sort(F.concat(assigned, tokens)), first, none, lambda last, now: (now, F.when(last == now, F.expr(none)).otherwise(F.array(now))))
 
 
 def cell_features(cell: Column) -> list[Column]:
@@ -191,14 +226,17 @@ def accepted_cells(scored: list[tuple[int, bool, int, int, float]]) -> list[int]
 
 def without_overlap(spans: Column) -> Column:
     """Spans sorted by start; each that overlaps the one before it is merged into it."""
+    none = "cast(array() as array<struct<start:int,end:int,kind:string>>)"
+    span = lambda start, end, kind: F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"))
+    # The last span waits for the next one; a span behind all others makes it go.
+    behind = span(F.lit(2**31 - 1), F.lit(2**31 - 1), F.lit(""))
 
-    def step(kept: Column, span: Column) -> Column:
-        last = F.element_at(kept, -1)
-        merged = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"), last["kind"].alias("kind"))
-        overlaps = F.when(F.size(kept) == 0, False).otherwise(last["end"] > span["start"])
-        return F.when(overlaps, F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(merged))).otherwise(F.concat(kept, F.array(span)))
+    def step(last: Column, now: Column) -> tuple[Column, Column]:
+        overlaps = last["end"] > now["start"]
+        merged = span(last["start"], F.greatest(last["end"], now["end"]), last["kind"])
+        return F.when(overlaps, merged).otherwise(now), F.when(overlaps | (last["end"] < 0), F.expr(none)).otherwise(F.array(last))
 
-    return F.aggregate(F.array_sort(spans), F.expr("cast(array() as array<struct<start:int,end:int,kind:string>>)"), step)
+    return scan(F.concat(F.array_sort(spans), F.array(behind)), span(F.lit(-1), F.lit(-1), F.lit("")), none, step)
 
 
 def private_spans(docs: DataFrame, cells: list[int]) -> DataFrame:
@@ -239,14 +277,19 @@ def redact(docs: DataFrame) -> DataFrame:
     """The documents with every span replaced by its kind, such as `[EMAIL]`; columns as before."""
     found = private_spans(docs, credential_cells(docs))
     found = found.withColumn("__spans", without_overlap(F.concat(*[F.col(f"__{kind}") for kind in (*PATTERNS, "secret")])))
-    spans = F.col("__spans")
+    text, spans = F.col("text"), F.col("__spans")
 
-    def piece(span: Column, i: Column) -> Column:
-        last = F.when(i > 0, spans[i - 1]["end"]).otherwise(0)
-        return F.concat(F.substring(F.col("text"), last + 1, span["start"] - last), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+    def rewritten(chunk: Column) -> Column:
+        """The text from the chunk's first span to its last one, read once; spans also have the end of the one before."""
+        first, last = chunk[0]["last"], F.element_at(chunk, -1)["end"]
+        return F.transform(F.array(F.substring(text, first + 1, last - first)), lambda part: F.array_join(F.transform(chunk, lambda s: F.concat(
+            F.substring(part, s["last"] - first + 1, s["start"] - s["last"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))), ""))[0]
 
+    ends = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"]))
+    linked = F.transform(F.arrays_zip(spans.alias("span"), F.slice(ends, 1, F.size(spans)).alias("last")), lambda p: F.struct(
+        p["span"]["start"].alias("start"), p["span"]["end"].alias("end"), p["span"]["kind"].alias("kind"), p["last"].alias("last")))
     end = F.element_at(spans, -1)["end"]
-    text = F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(spans, piece), ""), F.substring("text", end + 1, F.length("text")))).otherwise(F.col("text"))
+    text = F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(chunks(linked), rewritten), ""), F.substring("text", end + 1, F.length("text")))).otherwise(text)
     found = found.withColumn("text", text)
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))

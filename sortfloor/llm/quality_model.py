@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortfloor.llm.text import documents, fold, labelled_sample, text_function
+from sortfloor.llm.text import documents, excerpt, fold, labelled_sample, text_function
 
 #: A filter sees `WIDTH` bytes at a time and moves on by `STRIDE`; half a
 #: chunk holds `HALF` such steps.
@@ -27,7 +27,7 @@ BYTE_SIZE, FILTERS, HIDDEN = 8, 32, 16
 PIECE = 256
 
 #: Labelled documents that training uses for each label, and the most
-#: characters that such a document may have.
+#: characters that it reads of one; a longer text is represented by an excerpt.
 TRAINING_DOCUMENTS = 800
 TRAINING_CHARACTERS = 50_000
 
@@ -145,7 +145,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = TRAIN
     """
     known = labels.where(F.col("quality").isin(0, 1) & (fold(F.col("doc_id"), 3) != 1)).select("doc_id", "quality")
     sample = labelled_sample(known, "doc_id", "quality", per_label)
-    short = docs.where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARACTERS).select("doc_id", "text")
+    short = docs.select("doc_id", excerpt("text", "doc_id", TRAINING_CHARACTERS).alias("text"))
     rows = short.join(F.broadcast(sample), "doc_id").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["text"] or ""))
     if not rows:

@@ -166,9 +166,11 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group.
 
-    Of rows with the same doc_id one stays.  Rows without a doc_id cannot be
+    Of rows with the same doc_id the one with the smallest text stays (by
+    Unicode order, null first).  Rows without a doc_id cannot be
     told apart and all stay.
     """
     kept = near_duplicates(docs.select("doc_id", "text")).where("doc_id = component_id").select("doc_id")
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    whole = F.struct(F.col("text").isNotNull(), "text", F.struct(*[F.col(c) for c in docs.columns]).alias("row"))
+    first = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(whole)["row"].alias("row")).select("row.*")
     return first.select(docs.columns).union(docs.where("doc_id is null"))

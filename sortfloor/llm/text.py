@@ -64,6 +64,13 @@ def texts_function(rows: Callable[[list[str]], list[tuple]], schema: str, charac
     return lambda column: F.pandas_udf(apply, schema.replace(";", ",")).asNondeterministic()(column)
 
 
+def excerpt(text: str, key: str, characters: int) -> Column:
+    """A text, or `characters` of it from a place on that a hash of its key gives."""
+    size = F.length(text)
+    start = F.when(size > characters, 1 + F.pmod(F.xxhash64(F.lit("start"), key), size - characters)).otherwise(1)
+    return F.substring(text, start, F.lit(characters))
+
+
 def labelled_sample(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
     """About `per_label` rows of each label, chosen by a hash of their key.
 

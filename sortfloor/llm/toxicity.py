@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortfloor.llm.text import documents, fold, labelled_sample, texts_function
+from sortfloor.llm.text import documents, excerpt, fold, labelled_sample, texts_function
 
 #: Size of the table of word forms, and lengths in bytes of the beginnings that count.
 TABLE = 1 << 18
@@ -281,9 +281,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = TRAI
     key = F.xxhash64(F.lit("part"), "doc_id")
     known = labels.where(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id"), 4) != 2)).select("doc_id", "toxic")
     sample = labelled_sample(known.where(F.pmod(key, F.lit(3)) != 0), "doc_id", "toxic", per_label)
-    size = F.length("text")
-    start = F.when(size > TRAINING_CHARACTERS, 1 + F.pmod(F.xxhash64(F.lit("start"), "doc_id"), size - TRAINING_CHARACTERS)).otherwise(1)
-    rows = docs.select("doc_id", F.substring("text", start, F.lit(TRAINING_CHARACTERS)).alias("text")).join(F.broadcast(sample), "doc_id").collect()
+    rows = docs.select("doc_id", excerpt("text", "doc_id", TRAINING_CHARACTERS).alias("text")).join(F.broadcast(sample), "doc_id").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["toxic"], r["text"] or ""))
     model = train([r["text"] or "" for r in rows], [r["toxic"] for r in rows])
     others = known.where(F.pmod(key, F.lit(3)) == 0)

@@ -1,4 +1,5 @@
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -72,3 +73,22 @@ def test_redaction_merges_overlapping_spans(spark):
     docs = spark.createDataFrame([(1, "call +4111111111111111 or a@b.cd", 7)], "doc_id long, text string, n_chars long")
     row = redact(docs.withColumn("extra", F.lit(1))).first()
     assert row.asDict() == {"doc_id": 1, "text": "call +[CARD] or [EMAIL]", "n_chars": 23, "extra": 1}
+
+
+def test_prose_after_a_colon_is_no_credential(spark):
+    # Made-up sentences and credentials.
+    texts = ["She knew the secret: patience and butter", "the token: yf83kdla92 works", "password:swordfishes", "secret: 'swordfishes'"]
+    plain = [(10 + i, f"chapter {i} has title = introduction here") for i in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), *plain], "doc_id long, text string")
+    out = [r["text"] for r in redact(docs).where("doc_id < 10").orderBy("doc_id").collect()]
+    assert out == [texts[0], "the token: [SECRET] works", "password:[SECRET]", "secret: '[SECRET]'"]
+
+
+def test_texts_full_of_matches_take_seconds(spark):
+    # Made-up texts, the longest with a million characters: assignments, addresses and numbers.
+    texts = ["k7=abcdefgh12 " * 70_000, "mail a@b.de now " * 15_000, "call +49 (30) 555-0199 or 10.1.2.3, " * 8_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    start = time.monotonic()
+    out = {r["doc_id"]: r["text"] for r in redact(docs).collect()}
+    assert time.monotonic() - start < 90
+    assert out[1] == "mail [EMAIL] now " * 15_000 and out[2] == "call [PHONE] or [IP], " * 8_000
