@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from sortfloor.llm.pieces import SPACE, Pieces, default_model, tries
@@ -59,3 +61,11 @@ def test_round_trip(spark, pieces):
     encoded = encode(rows, pieces)
     decoded = decode(encoded.selectExpr("id", "scores_of", "segmentations[0] as ids"), pieces).collect()
     assert {r["id"]: r["text"] for r in decoded} == dict(enumerate(TEXTS))
+
+
+@pytest.mark.parametrize("letter", ["a", "\u00e9"])
+def test_runs_of_one_letter_take_seconds(pieces, letter):
+    for size in (2001, 100_000):
+        start = time.monotonic()
+        encoder = Encoder([letter * size], pieces)
+        assert len(encoder.encode(encoder.split[0], 2)) == 2 and time.monotonic() - start < 60
