@@ -162,3 +162,16 @@ def test_every_row_is_scored_when_fitting_uses_a_sample(spark, monkeypatch):
     _, metrics, held = P._train("retest", df, [0, 1], ["a", "b"], params)
     assert sorted(r.row_id for r in held.collect()) == list(range(0, 300, 5))
     assert metrics["test_rows"] == 60 and sum(f["rows"] for f in metrics["folds"]) == 240
+
+
+def test_node_sums_equal_plain_counts():
+    from sortfloor.operators.learners import BINS, class_counts, histograms, paired
+    rng = np.random.default_rng(1)
+    bins, y = rng.integers(0, BINS, (3000, 5)).astype(np.uint8), rng.integers(0, 3, 3000)
+    for rows, nodes in ((None, 2), (np.arange(0, 3000, 7), 2), (np.arange(1000), 40)):
+        chosen = np.arange(3000) if rows is None else rows
+        local = rng.integers(0, nodes, len(chosen))
+        want = np.zeros((nodes, 5, BINS, 3))
+        for node, i in zip(local, chosen):
+            want[node, np.arange(5), bins[i], y[i]] += 1
+        assert (histograms(paired(bins), rows, local, nodes, class_counts(y, 3))[:, :5] == want).all()
