@@ -175,3 +175,22 @@ def test_node_sums_equal_plain_counts():
         for node, i in zip(local, chosen):
             want[node, np.arange(5), bins[i], y[i]] += 1
         assert (histograms(paired(bins), rows, local, nodes, class_counts(y, 3))[:, :5] == want).all()
+
+
+def test_many_copies_need_no_exhaustive_search(monkeypatch):
+    from sortfloor.operators import classifiers as C
+    monkeypatch.setattr(C, "_exact_top", None)
+    rng = np.random.default_rng(2)
+    vecs, ids = np.tile(rng.normal(size=(30, 4)), (50, 1)), np.arange(1500)
+    distance, near, _ = C.nearest_rows(ids, vecs, ids, vecs, ids % 2, 5, True)
+    assert (distance == 0).all()
+    assert near[31].tolist() == [1, 61, 91, 121, 151]
+
+
+def test_large_labelled_sets_stay_off_the_driver(spark, monkeypatch):
+    from sortfloor.operators import classifiers as C
+    monkeypatch.setattr(C, "_shared_neighbours", None)
+    wide = F.transform(F.sequence(F.lit(1), F.lit(28)), lambda i: (F.col("id") % (i + 50)).cast("double"))
+    rows = spark.range(60_000).select(F.col("id").alias("row_id"), wide.alias("vec"), (F.col("id") % 2).alias("y"))
+    got = knn_predict(rows.where("row_id < 3").select("row_id", "vec"), rows, 2).collect()
+    assert sorted((r.row_id, r.prob[1]) for r in got) == [(0, 0.0), (1, 1.0), (2, 0.0)]
