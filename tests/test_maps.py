@@ -154,3 +154,8 @@ def test_projections_of_simple_shapes():
 
 def test_projections_of_a_large_map():
     assert np.isfinite(I.grid_radon(np.ones((2, 200, 200)), 200, 200)).all()
+
+
+def test_hull_works_on_plain_numbers():
+    grid = np.argwhere(np.ones((5, 7))) * 1.0
+    assert sorted(map(tuple, I._hull(grid).tolist())) == [(0.0, 0.0), (0.0, 6.0), (4.0, 0.0), (4.0, 6.0)]
