@@ -151,6 +151,11 @@ def lists(values: np.ndarray | pa.Array, sizes: list[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
 
+def lengths(rows: pa.ListArray) -> list[int]:
+    """The number of values in each list; 0 for null."""
+    return rows.value_lengths().fill_null(0).to_pylist()
+
+
 def encode(texts: DataFrame, pieces: Pieces, text: str = "text", n: int = BEST) -> DataFrame:
     """Replaces the column `text` by `scores` and `segmentations`, the `n` best, best first.
 
@@ -159,19 +164,23 @@ def encode(texts: DataFrame, pieces: Pieces, text: str = "text", n: int = BEST)
     shared = texts.sparkSession.sparkContext.broadcast(pieces)
     others = [c for c in texts.columns if c != text]
 
+    def encoded(rows: pa.RecordBatch, part: list[str]) -> pa.RecordBatch:
+        encoder = Encoder(part, shared.value)
+        found = [encoder.encode(words, n) for words in encoder.split]
+        # The tries take more memory than their results.
+        del encoder
+        every = [ids for paths in found for _, ids in paths]
+        sizes = [len(paths) for paths in found]
+        return pa.RecordBatch.from_arrays(
+            [*(rows.column(c) for c in others), lists(np.array([s for paths in found for s, _ in paths]), sizes),
+             lists(lists(np.concatenate(every), [len(ids) for ids in every]), sizes)], names=[f.name for f in schema])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
             for part in slices([t or "" for t in batch.column(text).to_pylist()]):
-                encoder = Encoder(part, shared.value)
-                found = [encoder.encode(words, n) for words in encoder.split]
-                every = [ids for paths in found for _, ids in paths]
-                sizes = [len(paths) for paths in found]
-                rows = batch.slice(start, len(part))
+                yield encoded(batch.slice(start, len(part)), part)
                 start += len(part)
-                yield pa.RecordBatch.from_arrays(
-                    [*(rows.column(c) for c in others), lists(np.array([s for paths in found for s, _ in paths]), sizes),
-                     lists(lists(np.concatenate(every), [len(ids) for ids in every]), sizes)], names=[f.name for f in schema])
 
     schema = T.StructType([texts.schema[c] for c in others])
     schema = schema.add("scores", T.ArrayType(T.DoubleType())).add("segmentations", T.ArrayType(T.ArrayType(T.IntegerType())))
@@ -179,7 +188,10 @@ def encode(texts: DataFrame, pieces: Pieces, text: str = "text", n: int = BEST)
 
 
 def decode(encoded: DataFrame, pieces: Pieces, ids: str = "ids") -> DataFrame:
-    """Replaces the column `ids`, arrays of piece ids, by the `text` they stand for."""
+    """Replaces the column `ids`, arrays of piece ids, by the `text` they stand for.
+
+    Where it holds several segmentations of each row, `text` is an array of their texts.
+    """
     parts = [t.replace(SPACE, " ").encode() if ok else b"" for t, ok in zip(pieces.texts, pieces.usable)]
     for byte, piece in enumerate(pieces.byte_ids):
         parts[piece] = bytes([byte])
@@ -194,7 +206,7 @@ def decode(encoded: DataFrame, pieces: Pieces, ids: str = "ids") -> DataFrame:
         size = sizes[flat]
         ends = np.cumsum(size)
         found = data[np.arange(size.sum()) + np.repeat(starts[flat] - ends + size, size)].tobytes()
-        edges = np.concatenate([[0], ends])[np.cumsum([0] + [len(row) if row.is_valid else 0 for row in rows])]
+        edges = np.concatenate([[0], ends])[np.cumsum([0, *lengths(rows)])]
         # The first space belongs to the encoding.
         return [found[a + 1 : b].decode("utf-8", "replace") for a, b in zip(edges, edges[1:])]
 
@@ -202,10 +214,13 @@ def decode(encoded: DataFrame, pieces: Pieces, ids: str = "ids") -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 rows = batch.slice(start, 500)
+                column = rows.column(ids)
+                found = pa.array(texts(column.flatten() if several else column), pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [*(rows.column(c) for c in others), pa.array(texts(rows.column(ids)), pa.string())], names=[f.name for f in schema])
+                    [*(rows.column(c) for c in others), lists(found, lengths(column)) if several else found], names=[f.name for f in schema])
 
-    schema = T.StructType([encoded.schema[c] for c in others]).add("text", "string")
+    several = isinstance(encoded.schema[ids].dataType.elementType, T.ArrayType)
+    schema = T.StructType([encoded.schema[c] for c in others]).add("text", T.ArrayType(T.StringType()) if several else T.StringType())
     return encoded.select(*others, ids).mapInArrow(run, schema)
 
 
@@ -213,8 +228,8 @@ def document_segmentations(spark: SparkSession, folder: str, model: str | None =
     """The two best segmentations of every document.
 
     Token count, score and digest of the best one, score and digest of the
-    runner-up (null if there is none), and whether decoding the best one gives
-    the text back.  Null texts count as empty.
+    runner-up (null if there is none), and for both whether decoding gives the
+    text back.  Null texts count as empty.
     """
     pieces = Pieces.load(model or default_model())
     docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -222,7 +237,9 @@ def document_segmentations(spark: SparkSession, folder: str, model: str | None =
     best, other = F.col("segmentations")[0], F.get("segmentations", F.lit(1))
     found = encoded.select(
         "doc_id", "origin", F.size(best).cast("long").alias("n_tokens"), F.col("scores")[0].alias("score"), F.hash(best).alias("ids_hash"),
-        F.get("scores", F.lit(1)).alias("next_score"), F.when(other.isNotNull(), F.hash(other)).alias("next_ids_hash"), best.alias("ids"))
+        F.get("scores", F.lit(1)).alias("next_score"), F.when(other.isNotNull(), F.hash(other)).alias("next_ids_hash"), F.col("segmentations").alias("ids"))
     decoded = decode(found, pieces)
+    text, next_text = F.col("text")[0], F.get("text", F.lit(1))
     return decoded.select("doc_id", "n_tokens", "score", "ids_hash", "next_score", "next_ids_hash",
-                          (F.xxhash64("text") == F.col("origin")).alias("round_trip"))
+                          (F.xxhash64(text) == F.col("origin")).alias("round_trip"),
+                          F.when(next_text.isNotNull(), F.xxhash64(next_text) == F.col("origin")).alias("next_round_trip"))

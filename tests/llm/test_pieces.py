@@ -3,7 +3,7 @@ import time
 import pytest
 
 from sortfloor.llm.pieces import SPACE, Pieces, default_model, tries
-from sortfloor.llm.segmentation import Encoder, decode, encode
+from sortfloor.llm.segmentation import Encoder, decode, document_segmentations, encode
 from sortfloor.llm.token_counts import count_tokens
 
 TEXTS = ["the cat", "a é\U0001d4b3\n b", "on to it", "x", "", " ", "aaa a", "  b", "the the"]
@@ -63,6 +63,14 @@ def test_round_trip(spark, pieces):
     assert {r["id"]: r["text"] for r in decoded} == dict(enumerate(TEXTS))
 
 
+def test_runner_up_is_decoded_too(spark, tmp_path):
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in document_segmentations(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(TEXTS):
+        assert rows[i]["round_trip"] and rows[i]["next_round_trip"] is (None if rows[i]["next_score"] is None else True), text
+    assert sum(r["next_round_trip"] is True for r in rows.values()) > 5
+
+
 @pytest.mark.parametrize("letter", ["a", "\u00e9"])
 def test_runs_of_one_letter_take_seconds(pieces, letter):
     for size in (2001, 100_000):
