@@ -159,3 +159,17 @@ def test_projections_of_a_large_map():
 def test_hull_works_on_plain_numbers():
     grid = np.argwhere(np.ones((5, 7))) * 1.0
     assert sorted(map(tuple, I._hull(grid).tolist())) == [(0.0, 0.0), (0.0, 6.0), (4.0, 0.0), (4.0, 6.0)]
+
+
+def test_large_batches_are_measured_in_small_stacks():
+    import pandas as pd
+    from sortfloor.operators import image as I
+    rng = np.random.default_rng(4)
+    sides = pd.Series([40] * 900 + [7] * 5)
+    cells = pd.Series([rng.integers(0, 2, n * n) for n in sides])
+    seen = []
+    for pos, rows, cols, stack in I._by_shape(sides, sides, cells):
+        assert stack.size <= 1_000_000 and stack.shape == (len(pos), rows, cols)
+        assert all((m.ravel() == cells[p]).all() for p, m in zip(pos, stack))
+        seen += pos.tolist()
+    assert sorted(seen) == list(range(905))
