@@ -194,3 +194,16 @@ def test_large_labelled_sets_stay_off_the_driver(spark, monkeypatch):
     rows = spark.range(60_000).select(F.col("id").alias("row_id"), wide.alias("vec"), (F.col("id") % 2).alias("y"))
     got = knn_predict(rows.where("row_id < 3").select("row_id", "vec"), rows, 2).collect()
     assert sorted((r.row_id, r.prob[1]) for r in got) == [(0, 0.0), (1, 1.0), (2, 0.0)]
+
+
+def test_both_models_are_trained_side_by_side(spark, monkeypatch):
+    import threading
+    from sortfloor.plans import models as P
+    both = threading.Barrier(2, timeout=20)
+
+    def train(_spark, _folder, kind):
+        both.wait()
+        return {"path": kind}
+
+    monkeypatch.setattr(P, "_required", train)
+    assert P.both_required(spark, "/none") == {"pattern": {"path": "pattern"}, "retest": {"path": "retest"}}
