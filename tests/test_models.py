@@ -207,3 +207,14 @@ def test_both_models_are_trained_side_by_side(spark, monkeypatch):
 
     monkeypatch.setattr(P, "_required", train)
     assert P.both_required(spark, "/none") == {"pattern": {"path": "pattern"}, "retest": {"path": "retest"}}
+
+
+def test_few_query_rows_still_keep_all_cores_busy(spark, monkeypatch):
+    from sortfloor.operators import classifiers as C
+    monkeypatch.setattr(C, "KNN_LEAST_ROWS", 10)
+    rng = np.random.default_rng(6)
+    X, y, ids = rng.normal(size=(300, 4)), rng.integers(0, 2, 300), np.arange(300)
+    df = spark.createDataFrame([(int(i), x.tolist(), int(c)) for i, x, c in zip(ids, X, y)], "row_id long, vec array<double>, y long")
+    got = {r.row_id: r.prob[1] for r in knn_predict(df, df, 2, 5, exclude_self=True, max_bytes=5000).collect()}
+    want = _brute_knn(X, y, ids, 5)
+    assert all(math.isclose(got[i], want[i], abs_tol=1e-12) for i in want)
