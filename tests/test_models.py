@@ -177,6 +177,32 @@ def test_node_sums_equal_plain_counts():
         assert (histograms(paired(bins), rows, local, nodes, class_counts(y, 3))[:, :5] == want).all()
 
 
+def test_a_split_adds_up_its_smaller_side_only():
+    from sortfloor.operators.learners import BINS, class_counts, grow, purity
+    rng = np.random.default_rng(3)
+    bins, added = rng.integers(0, BINS, (4000, 5)).astype(np.uint8), []
+    y = ((bins[:, 0] > 11) ^ (bins[:, 1] > 6) ^ (rng.random(4000) < 0.1)).astype(int)
+
+    def sums(rows):
+        added.append(4000 if rows is None else len(rows))
+        return class_counts(y, 2)(rows)
+
+    quick, _ = grow(bins, sums, 4, purity)
+    plain, _ = grow(bins, class_counts(y, 2), 4, purity, exact=False)
+    assert len(added) == 5 and max(added[2:]) <= 2000
+    assert all((getattr(quick, part) == getattr(plain, part)).all() for part in ("feature", "cut", "left", "value"))
+
+
+def test_large_sets_boost_like_small_ones(monkeypatch):
+    from sortfloor.operators import learners
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 4))
+    y = (x[:, 0] * x[:, 1] > 0).astype(int) + (x[:, 2] > 1)
+    small = learners.Boosted.fit(x, y, 3, 5, 3).chances(x)
+    monkeypatch.setattr(learners, "LARGE", 100)
+    assert np.allclose(small, learners.Boosted.fit(x, y, 3, 5, 3).chances(x), atol=1e-6)
+
+
 def test_many_copies_need_no_exhaustive_search(monkeypatch):
     from sortfloor.operators import classifiers as C
     monkeypatch.setattr(C, "_exact_top", None)
