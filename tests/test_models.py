@@ -213,6 +213,26 @@ def test_many_copies_need_no_exhaustive_search(monkeypatch):
     assert near[31].tolist() == [1, 61, 91, 121, 151]
 
 
+def test_one_far_row_does_not_widen_the_search(monkeypatch):
+    from sortfloor.operators import classifiers as C
+    pairs, inner = [], C._near_pairs
+
+    def counted(*args):
+        found = inner(*args)
+        pairs.append(len(found[0]))
+        return found
+
+    monkeypatch.setattr(C, "_near_pairs", counted)
+    rng = np.random.default_rng(5)
+    vecs, ids = rng.normal(size=(2000, 4)), np.arange(2000)
+    vecs[7] = 1e9
+    distance, near, _ = C.nearest_rows(ids[:100], vecs[:100], ids, vecs, ids % 2, 5, True)
+    plain = np.sqrt(((vecs[:100, None] - vecs[None]) ** 2).sum(axis=2))
+    plain[ids[:100], ids[:100]] = np.inf
+    assert (near == plain.argsort(axis=1)[:, :5]).all() and np.allclose(distance, np.sort(plain, axis=1)[:, :5])
+    assert sum(pairs) < 100 * 200
+
+
 def test_large_labelled_sets_stay_off_the_driver(spark, monkeypatch):
     from sortfloor.operators import classifiers as C
     monkeypatch.setattr(C, "_shared_neighbours", None)
