@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sortfloor.operators import sampling
+from sortfloor.operators import classifiers, sampling
 from sortfloor.operators.classifiers import VoteModel, argmax, fit_scaler, knn_predict, scale, soft_vote
 from sortfloor.plans.models import confusion_of, per_class_of, report_of
 
@@ -264,3 +264,17 @@ def test_few_query_rows_still_keep_all_cores_busy(spark, monkeypatch):
     got = {r.row_id: r.prob[1] for r in knn_predict(df, df, 2, 5, exclude_self=True, max_bytes=5000).collect()}
     want = _brute_knn(X, y, ids, 5)
     assert all(math.isclose(got[i], want[i], abs_tol=1e-12) for i in want)
+
+
+def test_a_perceptron_shared_by_tasks_equals_one_of_a_single_task(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    x = random.normal(size=(240, 4))
+    y = (x[:, 0] > 0) + (x[:, 1] > 0)
+    df = spark.createDataFrame([(i, v.tolist(), int(c)) for i, (v, c) in enumerate(zip(x, y))], "row_id long, vec array<double>, y int")
+    params = {"rounds": 2, "depth": 2, "rate": 0.1, "hidden": [6, 5], "iterations": 12}
+    dealt = []
+    shared = classifiers.fit_shared_perceptron
+    monkeypatch.setattr(classifiers, "fit_shared_perceptron", lambda df, parts, *a: dealt.append(parts) or shared(df, parts, *a))
+    (_, one), (_, many) = (classifiers.fit_pattern(df, 3, params, task_rows=n) for n in (240, 70))
+    assert dealt == [4]
+    assert np.allclose(one.chances(x), many.chances(x), atol=1e-9)
