@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sortfloor.operators import classifiers, sampling
+from sortfloor.operators import classifiers, learners, sampling
 from sortfloor.operators.classifiers import VoteModel, argmax, fit_scaler, knn_predict, scale, soft_vote
 from sortfloor.plans.models import confusion_of, per_class_of, report_of
 
@@ -278,3 +278,15 @@ def test_a_perceptron_shared_by_tasks_equals_one_of_a_single_task(spark, monkeyp
     (_, one), (_, many) = (classifiers.fit_pattern(df, 3, params, task_rows=n) for n in (240, 70))
     assert dealt == [4]
     assert np.allclose(one.chances(x), many.chances(x), atol=1e-9)
+
+
+def test_a_forest_scores_only_the_features_that_it_drew():
+    random = np.random.default_rng(5)
+    bins, y, seen = random.integers(0, learners.BINS, (300, 7)).astype(np.uint8), random.integers(0, 3, 300), set()
+
+    def score(counts):
+        seen.add(counts.shape[1])
+        return learners.purity(counts)
+
+    tree, _ = learners.grow(bins, learners.class_counts(y, 3), 4, score, random)
+    assert seen == {3} and len(set(tree.feature[tree.feature >= 0])) > 3
